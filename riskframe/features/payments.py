@@ -53,6 +53,13 @@ def flag_payments(payments: DataFrame) -> DataFrame:
     ``partial_payment`` tells that the instalment was paid in pieces, and ``payment_diff`` what is still missing from
     it. ``payment_delta_days`` is negative for a late payment, ``dpd`` is its days past due, and ``ovr_payment`` marks
     it as overdue. ``recency_rank`` ranks a client's payments from the latest due day; ties share a rank.
+    """
+    recency_rank = F.when(F.col(DUE_DAY).isNotNull(), F.col("due_rank")).cast("bigint")
+    return _flagged(payments).withColumn("recency_rank", recency_rank).select(*payments.columns, *FLAGS)
+
+
+def _flagged(payments: DataFrame) -> DataFrame:
+    """The flags, with the plain ``due_rank``, a limit on which Spark can apply before it shuffles.
 
     Most clients take one shuffle and two windows. The few with too many rows for one task, such as a fleet account,
     get the same values from aggregates and joins, which spread over the cluster.
@@ -65,15 +72,15 @@ def flag_payments(payments: DataFrame) -> DataFrame:
     else:
         in_context = _context_by_window(payments)
     overdue_days = days_past_due(DUE_DAY, PAID_DAY)
-    flags = {
-        "partial_payment": flag(F.col("cnt_payments") > 1),
-        "payment_diff": difference("amt_instalment", "total_payment"),
-        "payment_delta_days": difference(DUE_DAY, PAID_DAY),
-        "dpd": overdue_days,
-        "ovr_payment": flag(overdue_days > 0),
-        "recency_rank": F.when(F.col(DUE_DAY).isNotNull(), F.col("due_rank")).cast("bigint"),
-    }
-    return in_context.withColumns(flags).select(*payments.columns, *FLAGS)
+    return in_context.withColumns(
+        {
+            "partial_payment": flag(F.col("cnt_payments") > 1),
+            "payment_diff": difference("amt_instalment", "total_payment"),
+            "payment_delta_days": difference(DUE_DAY, PAID_DAY),
+            "dpd": overdue_days,
+            "ovr_payment": flag(overdue_days > 0),
+        }
+    )
 
 
 def _context_by_window(payments: DataFrame) -> DataFrame:
@@ -108,13 +115,14 @@ def payment_history(payments: DataFrame) -> DataFrame:
 
     A loan that passed from one client to another counts in full for both.
     """
-    flagged = flag_payments(payments)
+    # Stating once what the joins below would each infer lets both uses of the flags share one shuffle.
+    flagged = _flagged(payments.where(F.col(CLIENT).isNotNull() & F.col(LOAN).isNotNull()))
     holdings = look_up(payments.select(CLIENT, LOAN).distinct(), loan_profiles(flagged), [LOAN])
     over_loans = holdings.groupBy(CLIENT).agg(*statistics(dict.fromkeys(LOAN_MEASURES, ROLL_UP), "inst_glob_{}"))
     aggregates = [
         aggregate
         for count in LATEST_PAYMENTS
-        for aggregate in statistics(PAYMENT_STATISTICS, SCOPE_PATTERNS[f"last{count}"], f"recency_rank <= {count}")
+        for aggregate in statistics(PAYMENT_STATISTICS, SCOPE_PATTERNS[f"last{count}"], f"due_rank <= {count}")
     ]
-    latest = flagged.where(F.col("recency_rank") <= max(LATEST_PAYMENTS)).groupBy(CLIENT).agg(*aggregates)
-    return over_loans.join(latest, CLIENT, "left")
+    latest = flagged.where(F.col("due_rank") <= max(LATEST_PAYMENTS)).where(F.col(DUE_DAY).isNotNull())
+    return over_loans.join(latest.groupBy(CLIENT).agg(*aggregates), CLIENT, "left")

@@ -31,14 +31,14 @@ def unquoted_sql(field: str) -> str:
     return f"""IF(startswith({field}, '"'), {inside}, {field})"""
 
 
-def present_sql(text: str) -> str:
-    """The text, or null if it spells a missing value."""
-    return f"IF({text} IN ({', '.join(map(text_literal, MISSING_SPELLINGS))}), NULL, {text})"
+def is_missing_sql(text: str) -> str:
+    """Whether the text is null or spells a missing value."""
+    return f"({text} IS NULL OR array_contains(array({', '.join(map(text_literal, MISSING_SPELLINGS))}), {text}))"
 
 
-def plain_integer_sql(text: str) -> str:
-    """The value of optionally signed digits within 64 bits; otherwise null."""
-    return f"IF({text} RLIKE {_DIGITS}, try_cast({text} AS BIGINT), NULL)"
+def present_sql(text: str) -> str:
+    """The text, or null if it spells a missing value."""
+    return f"IF({is_missing_sql(text)}, NULL, {text})"
 
 
 def real_number_sql(text: str) -> str:
@@ -55,7 +55,7 @@ def whole_number_sql(text: str) -> str:
     digits = f"replace({mantissa}, '.', '')"
     trailing_zeros = f"length({digits}) - length(trim(TRAILING '0' FROM {digits}))"
     decimals = rf"length(regexp_extract({text}, r'\.([0-9]*+)', 1))"
-    exponent = f"coalesce(try_cast(regexp_extract({text}, '[eE](.++)', 1) AS DOUBLE), 0)"
+    exponent = f"CAST(regexp_extract({text} || 'e0', '[eE]([+-]?[0-9]++)', 1) AS DOUBLE)"
     return f"""CASE
         WHEN {text} RLIKE {_DIGITS} THEN try_cast({text} AS BIGINT)
         WHEN {text} NOT RLIKE {_NUMBER} THEN NULL
@@ -74,3 +74,14 @@ def typed_sql(text: str, kind: str) -> str:
     if kind in ("float", "double"):
         return f"CAST({real_number_sql(text)} AS {kind})"
     raise ValueError(f"CSV fields cannot be read as {kind}")
+
+
+def inferred_type_sql(text: str) -> str:
+    """The aggregate that names the type of a column of texts, in which missing values are null.
+
+    Only a complete column of plain integers is ``bigint``. Other numbers make a ``double``, anything else a ``string``.
+    """
+    return f"""CASE
+        WHEN every(IF({text} RLIKE {_DIGITS}, try_cast({text} AS BIGINT), NULL) IS NOT NULL) THEN 'bigint'
+        WHEN every({text} IS NULL OR {text} RLIKE {_NUMBER} OR {text} IN ('inf', '-inf')) THEN 'double'
+        ELSE 'string' END"""

@@ -80,9 +80,9 @@ class DefaultModel:
 
     def first_trees(self, spark: SparkSession, count: int) -> "DefaultModel":
         """The model as it stood after ``count`` trees. PySpark does not wrap the constructor that this needs."""
-        whole, jvm = self.ensemble._java_obj, spark._jvm
-        trees, weights = (jvm.java.util.Arrays.copyOf(part, count) for part in (whole.trees(), whole.treeWeights()))
-        shorter = jvm.org.apache.spark.ml.classification.GBTClassificationModel(
+        whole = self.ensemble._java_obj
+        trees, weights = whole.trees()[:count], whole.treeWeights()[:count]
+        shorter = spark._jvm.org.apache.spark.ml.classification.GBTClassificationModel(
             f"{whole.uid()}_{count}", trees, weights, whole.numFeatures(), whole.numClasses()
         )
         ensemble = _probabilities_only(GBTClassificationModel(shorter))

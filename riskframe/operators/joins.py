@@ -6,15 +6,27 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.functions.identifiers import quoted
+
 _KEY_HASH = "_key_hash"
+_WIDE_TABLE_COLUMNS = 8
 
 
 def join_all(spine: DataFrame, tables: Iterable[DataFrame], key: str) -> DataFrame:
     """Attach tables of one row per ``key`` to a spine of the same grain.
 
-    Aggregates by that key are already partitioned by it, so at most the spine is shuffled.
+    Aggregates by that key are already partitioned by it, so at most the spine is shuffled. A wide table passes through
+    the joins as one struct, which each of them copies as a block of bytes instead of column by column.
     """
-    return reduce(lambda joined, table: joined.join(table, key, "left"), tables, spine)
+    joined, columns = spine, [quoted(name) for name in spine.columns]
+    for number, table in enumerate(tables):
+        values = [quoted(name) for name in table.columns if name != key]
+        if len(values) >= _WIDE_TABLE_COLUMNS:
+            table = table.selectExpr(quoted(key), f"struct({', '.join(values)}) AS _table_{number}")
+            values = [f"_table_{number}.*"]
+        joined = joined.join(table, key, "left")
+        columns += values
+    return joined.selectExpr(*columns)
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:

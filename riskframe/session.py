@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Spark deletes a checkpoint once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM compiles no method beyond 8,000 bytes, so wide stages are better off without whole-stage code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python line of every Column is the main cost of declaring a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,9 +1,11 @@
 """CSV with a header: lossless hand-over files, and source files that other tools wrote."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskframe.functions.csv_fields import present_sql, typed_sql
+from riskframe.functions.csv_fields import inferred_type_sql, is_missing_sql, present_sql
 from riskframe.functions.identifiers import quoted, text_literal
+from riskframe.operators.columns import melt
 from riskframe.sources.schemas import Schema, ddl
 
 # Standard quoting, in which a quote is doubled. White space belongs to the value.
@@ -31,21 +33,34 @@ def write_csv(frame: DataFrame, folder: str, name: str) -> DataFrame:
     return read_csv(frame.sparkSession, folder, name, dict(frame.dtypes))
 
 
-def read_source_csv(spark: SparkSession, path: str, schema: Schema, multi_line: bool = False) -> DataFrame:
-    """Read the declared columns of CSV files, finding them by header name in any order or letter case.
+def _source_texts(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
+    return spark.read.options(**_DIALECT, multiLine=multi_line, mode="FAILFAST", enforceSchema=False).csv(path)
+
+
+def infer_source_schema(spark: SparkSession, path: str, multi_line: bool = False) -> Schema:
+    """The columns of CSV files, named in lower case and typed by one pass over all of their rows."""
+    texts = _source_texts(spark, path, multi_line)
+    cells = melt(texts, [], texts.columns, "name", "text", "string").withColumn("text", F.expr(present_sql("text")))
+    kinds = dict(cells.groupBy("name").agg(F.expr(inferred_type_sql("text"))).collect())
+    return {name.lower(): kinds.get(name, "string") for name in texts.columns}
+
+
+def read_source_csv(spark: SparkSession, path: str, schema: Schema | None = None, multi_line: bool = False) -> DataFrame:
+    """Read the declared columns of CSV files by header name, in any order or letter case; without a schema, infer it.
 
     The usual spellings of a missing value become null, and an integer may be written ``2.0``. Any other value that
     does not fit its column stops the job. :mod:`riskframe.sources.intake` sets such lines aside instead.
     """
-    options = {**_DIALECT, "multiLine": multi_line, "mode": "FAILFAST", "enforceSchema": "false"}
-    texts = spark.read.options(**options).csv(path)
-    fields = texts.selectExpr(*(f"{present_sql(quoted(name))} AS {quoted(name)}" for name in schema))
-    return fields.selectExpr(*(_checked_sql(name, kind) for name, kind in schema.items()))
+    schema = schema or infer_source_schema(spark, path, multi_line)
+    columns = [f"{_value_sql(quoted(name), kind)} AS {quoted(name)}" for name, kind in schema.items()]
+    return _source_texts(spark, path, multi_line).selectExpr(*columns)
 
 
-def _checked_sql(name: str, kind: str) -> str:
-    field = quoted(name)
+def _value_sql(text: str, kind: str) -> str:
+    """A cast that fails throws inside the JVM, which is slow, so no ordinary value is left to fail one."""
     if kind == "string":
-        return field
-    complaint = f"raise_error({text_literal(f'column {name} holds a value that is no {kind}: ')} || {field})"
-    return f"CASE WHEN {field} IS NOT NULL THEN coalesce({typed_sql(field, kind)}, {complaint}) END AS {field}"
+        return present_sql(text)
+    without_decimals = rf"IF(contains({text}, '.'), regexp_replace({text}, r'\.0*\z', ''), {text})"
+    number = f"try_cast({text if kind in ('float', 'double') else without_decimals} AS {kind})"
+    complaint = text_literal(f"column {text} holds a value that is no {kind}: ")
+    return f"IF({is_missing_sql(text)}, NULL, coalesce({number}, raise_error({complaint} || {text})))"

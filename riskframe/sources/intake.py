@@ -3,17 +3,12 @@
 The input is a table of ``line_id``, ``file_name``, ``line_no`` and ``line_text``, in which a record never spans lines.
 """
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.csv_fields import (
-    plain_integer_sql,
-    present_sql,
-    real_number_sql,
-    split_fields,
-    typed_sql,
-    unquoted_sql,
-)
+from riskframe.functions.csv_fields import inferred_type_sql, present_sql, split_fields, typed_sql, unquoted_sql
 from riskframe.functions.identifiers import quoted, text_literal
 from riskframe.sources.quarantine import set_aside
 from riskframe.sources.schemas import SCHEMAS, Schema
@@ -35,13 +30,25 @@ def _records(lines: DataFrame, schema: Schema) -> DataFrame:
     )
 
 
+def _with_typed_fields(records: DataFrame, schema: Schema) -> DataFrame:
+    """Convert all fields of a type by one expression. One per column would be too much code for the JVM to compile."""
+    texts, columns = defaultdict(list), []
+    for at, (name, kind) in enumerate(schema.items()):
+        columns.append(f"_{kind}_values[{len(texts[kind])}] AS {quoted(name)}")
+        texts[kind].append(f"fields[{at}]")
+    conversions = [
+        f"transform(array({', '.join(fields)}), text -> {typed_sql('text', kind)}) AS _{kind}_values"
+        for kind, fields in texts.items()
+    ]
+    return records.selectExpr("*", *conversions).selectExpr(*records.columns, *columns)
+
+
 def check_lines(lines: DataFrame, schema: Schema) -> DataFrame:
     """Type each record's fields, and add the ``reason`` and ``bad_column`` for which it cannot be loaded, if any.
 
     The reason is the first that applies of ``shape`` (broken quoting or a wrong number of fields), ``number`` (a value
     that does not fit its column) and ``key`` (the first column is missing).
     """
-    values = [f"{typed_sql(f'fields[{at}]', kind)} AS {quoted(name)}" for at, (name, kind) in enumerate(schema.items())]
     faults = [
         ("fields IS NULL", "shape", "NULL"),
         *(
@@ -55,7 +62,7 @@ def check_lines(lines: DataFrame, schema: Schema) -> DataFrame:
         f"WHEN {condition} THEN struct('{reason}' AS reason, {column} AS bad_column)"
         for condition, reason, column in faults
     )
-    typed = _records(lines, schema).selectExpr(*_LINE_COLUMNS, "fields", *values)
+    typed = _with_typed_fields(_records(lines, schema), schema)
     # A filter on generated columns stays above the generator, so it does not parse each line over again.
     return typed.selectExpr(*_LINE_COLUMNS, *map(quoted, schema), f"inline_outer(array(CASE {cases} END))")
 
@@ -79,20 +86,13 @@ def ingest_lines(lines: DataFrame, schema: Schema, output_folder: str) -> DataFr
 
 
 def infer_column_types(lines: DataFrame, schema: Schema) -> DataFrame:
-    """The type that each file's column would be given without a declared schema, judged on all well-shaped lines.
-
-    Only complete columns of plain integers are ``bigint``; other numbers make a ``double``, anything else a ``string``.
-    """
+    """The type that each file's columns would get without a declared schema, judged on all its well-shaped lines."""
     cells = _records(lines, schema).selectExpr("file_name", "posexplode_outer(fields) AS (at, text)")
-    inferred = f"""CASE
-        WHEN every({plain_integer_sql("text")} IS NOT NULL) THEN 'bigint'
-        WHEN every(text IS NULL OR {real_number_sql("text")} IS NOT NULL) THEN 'double'
-        ELSE 'string' END"""
     return (
         cells.dropna(subset=["at"])
         .groupBy("file_name", "at")
         .agg(
-            F.expr(inferred).alias("inferred_type"),
+            F.expr(inferred_type_sql("text")).alias("inferred_type"),
             F.count("text").alias("n_values"),
             F.count_if(F.col("text").isNull()).alias("n_missing"),
         )

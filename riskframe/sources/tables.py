@@ -4,11 +4,13 @@ Writers replace only the table that they name, never the folder around it.
 """
 
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.sources.csv_files import read_source_csv
+from riskframe.names import TARGET
+from riskframe.operators.columns import nan_to_null
+from riskframe.sources.csv_files import infer_source_schema, read_source_csv
 from riskframe.sources.files import exists
 from riskframe.sources.schemas import SCHEMAS, Schema, ddl
 
@@ -30,23 +32,55 @@ class Tables(Mapping[str, DataFrame]):
     """The lender's source tables in one folder, opened on demand with their declared schemas.
 
     Jobs take any mapping from table name to DataFrame, so a plain ``dict`` of catalog tables serves as well.
-    A table is read from CSV if the folder has it in that form only. Set ``multi_line`` if quoted CSV values may
-    hold line breaks; Spark cannot split such files among tasks.
+    A table is read from CSV if the folder has it in that form only.
+
+    Attributes:
+        elsewhere: The folders of tables that do not lie in ``folder``.
+        multi_line: Whether quoted CSV values may hold line breaks. Spark cannot split such files among tasks.
+        nan_is_missing: Whether the writer of the Parquet files stored missing numbers as NaN.
     """
 
     spark: SparkSession
     folder: str
     schemas: Mapping[str, Schema] = field(default_factory=lambda: SCHEMAS)
+    elsewhere: Mapping[str, str] = field(default_factory=dict)
     multi_line: bool = False
+    nan_is_missing: bool = False
+
+    def with_own_form(self) -> "Tables":
+        """The same tables, with whatever columns the labelled applications have in place of the declared form."""
+        name = "application_train"
+        if csv_path := self._csv_path(name):
+            found = infer_source_schema(self.spark, csv_path, self.multi_line)
+        else:
+            found = {column.lower(): kind for column, kind in read_table(self.spark, self._home(name), name).dtypes}
+        unlabelled = {column: kind for column, kind in found.items() if column != TARGET}
+        return replace(self, schemas={**self.schemas, name: found, "application_test": unlabelled})
+
+    def _home(self, name: str) -> str:
+        return self.elsewhere.get(name, self.folder)
+
+    def _csv_path(self, name: str) -> str | None:
+        parquet, csv = (f"{self._home(name)}/{name}.{extension}" for extension in ("parquet", "csv"))
+        return csv if not exists(self.spark, parquet) and exists(self.spark, csv) else None
 
     def __getitem__(self, name: str) -> DataFrame:
-        schema, stem = self.schemas[name], f"{self.folder}/{name}"
-        if not exists(self.spark, f"{stem}.parquet") and exists(self.spark, f"{stem}.csv"):
-            return read_source_csv(self.spark, f"{stem}.csv", schema, self.multi_line)
-        return read_table(self.spark, self.folder, name, schema)
+        schema = self.schemas[name]
+        if csv_path := self._csv_path(name):
+            return read_source_csv(self.spark, csv_path, schema, self.multi_line)
+        table = read_table(self.spark, self._home(name), name, schema)
+        return nan_to_null(table) if self.nan_is_missing else table
 
     def __iter__(self) -> Iterator[str]:
         return iter(self.schemas)
 
     def __len__(self) -> int:
         return len(self.schemas)
+
+
+Sources = str | Mapping[str, DataFrame]
+
+
+def open_sources(spark: SparkSession, sources: Sources) -> Mapping[str, DataFrame]:
+    """The tables of a job, given as such or as the folder that holds them."""
+    return Tables(spark, sources) if isinstance(sources, str) else sources

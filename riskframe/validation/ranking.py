@@ -16,7 +16,7 @@ from riskframe.operators.joins import join_groups
 from riskframe.operators.ordered import OrderedGroups
 from riskframe.sources.workspace import materialize
 
-_BINS_PER_LOG_ODDS = 128
+_BINS_PER_LOG_ODDS = 512
 
 
 def _class_counts(score: str) -> list[Column]:
@@ -100,7 +100,7 @@ def curve_points(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 def binned_roc_auc(scored: DataFrame, keys: Sequence[str], tolerance: float = 0.001) -> DataFrame:
     """``n``, ``n_defaults`` and a ``roc_auc`` of probabilities that is within ``tolerance`` of the exact one.
 
-    One pass counts the classes in narrow bins of log-odds, of which doubles allow about 100,000. Only pairs that share
+    One pass counts the classes in narrow bins of log-odds, of which doubles allow about 400,000. Only pairs that share
     a bin without tying are in doubt, which bounds the error. A group whose bound is too wide is computed exactly.
     """
     score = F.col(SCORE)
@@ -127,8 +127,9 @@ def binned_roc_auc(scored: DataFrame, keys: Sequence[str], tolerance: float = 0.
 
 
 def _block_pairs(_: np.ndarray, defaults: np.ndarray, others: np.ndarray) -> list[np.ndarray]:
-    outranked = others.cumsum(axis=0) - others / 2
-    return [defaults.sum(axis=0), others.sum(axis=0), np.einsum("vr,vr->r", defaults, outranked)]
+    at_or_below = others.cumsum(axis=1)
+    pairs = np.einsum("rv,rv->r", defaults, at_or_below) - np.einsum("rv,rv->r", defaults, others) / 2
+    return [defaults.sum(axis=1), at_or_below[:, -1].copy(), pairs]
 
 
 def roc_auc_intervals(
