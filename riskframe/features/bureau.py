@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.arithmetic import age_in_years, clip_negative, ratio
 from riskframe.functions.statistics import statistic_names, statistics
 from riskframe.names import CLIENT, CREDIT
-from riskframe.operators.joins import look_up
+from riskframe.operators.joins import look_up_measured, text_table_bytes
 from riskframe.operators.ordered import first_rows, newest_first, with_row_number
 from riskframe.sources.workspace import materialize
 
@@ -77,7 +77,8 @@ def credit_history(bureau: DataFrame, exact_shares: bool = False) -> DataFrame:
     for name in STATUS_COUNTS.values():
         share = derived[f"{name}_pct"] = ratio(name, divisor)
         divisor = divisor if exact_shares else divisor + share
-    return whole.withColumns(derived).join(_latest_credits(credits), CLIENT, "left").selectExpr(CLIENT, *BUREAU_FEATURES)
+    history = whole.withColumns(derived).join(_latest_credits(credits), CLIENT, "left")
+    return history.selectExpr(CLIENT, *BUREAU_FEATURES)
 
 
 def _latest_credits(credits: DataFrame) -> DataFrame:
@@ -95,11 +96,12 @@ def status_shares(bureau: DataFrame) -> DataFrame:
     counts = materialize(bureau.dropna(subset=["credit_active"]).groupBy(CLIENT, "credit_active").count())
     distinct = materialize(counts.select("credit_active").distinct())
     statuses = with_row_number(distinct, [], ["credit_active"], "status_no")
-    slots = F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(distinct.count())))
+    n_statuses, status_bytes = distinct.agg(F.count("*"), text_table_bytes("credit_active")).first()
+    slots = F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(n_statuses)))
     clients = counts.groupBy(CLIENT).agg(F.sum("count").alias("all_credits")).withColumn("status_no", slots)
     n_credits = F.coalesce("count", F.lit(0))
     return (
-        look_up(clients, statuses, ["status_no"])
+        look_up_measured(clients, statuses, ["status_no"], status_bytes)
         .join(counts, [CLIENT, "credit_active"], "left")
         .select(CLIENT, "credit_active", n_credits.alias("n_credits"), ratio(n_credits, "all_credits").alias("share"))
     )

@@ -92,11 +92,6 @@ class FeatureEncoding:
 
     def vector(self, values: Column) -> Column:
         """The MLlib vector :data:`VECTOR`, whose metadata tells the trees which entries are categories."""
-        attributes, code_counts = {}, self.code_counts
-        for index, name in enumerate(self.features):
-            if name in code_counts:
-                attributes.setdefault("nominal", []).append({"idx": index, "num_vals": code_counts[name]})
-            else:
-                attributes.setdefault("numeric", []).append({"idx": index})
-        metadata = {"ml_attr": {"attrs": attributes, "num_attrs": len(self.features)}}
+        nominal = [{"idx": self.features.index(name), "num_vals": count} for name, count in self.code_counts.items()]
+        metadata = {"ml_attr": {"attrs": {"nominal": nominal} if nominal else {}, "num_attrs": len(self.features)}}
         return array_to_vector(values).alias(VECTOR, metadata=metadata)

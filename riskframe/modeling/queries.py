@@ -18,6 +18,7 @@ from riskframe.names import CLIENT, DATASET, OOS, SCORE, TARGET, TRAIN
 from riskframe.operators.concurrency import map_concurrently
 from riskframe.operators.dictionary import apply_dictionary, learn_dictionary
 from riskframe.sources.schemas import CATEGORICAL_FORM_COLUMNS, FORM_COLUMNS
+from riskframe.sources.small_tables import small_table
 from riskframe.sources.tables import Tables, write_table
 from riskframe.sources.workspace import materialize, new_folder, stage_table
 from riskframe.validation.calibration import reliability_with_overall_brier
@@ -114,7 +115,7 @@ def permutation_importance(
     """How far held-out ROC AUC falls when each short-list feature is shuffled: three times in each of two halves."""
     halves = _training_set(_train_mart(spark, data_dir)).refolded(2)
     falls = importance.Shuffles.draw(halves).importances(fit_fold_models(halves, settings))
-    ranked = importance.rank_features(spark.createDataFrame(list(falls.items()), "feature string, importance double"))
+    ranked = importance.rank_features(small_table(spark, "feature string, importance double", falls.items()))
     return ranked.select("feature", "importance", "feature_rank")
 
 
@@ -149,14 +150,16 @@ def feature_set_score(spark: SparkSession, data_dir: str, budget: Budget = QUICK
 def gain_elimination(spark: SparkSession, data_dir: str, budget: Budget = QUICK) -> DataFrame:
     """The whole mart thinned out in batches by split gain, with the scores of each smaller set."""
     mart = _train_mart(spark, data_dir, features=None)
-    candidates = selection.eliminate_by_gain(*train_and_oos(mart, feature_columns(mart)), budget.gain_model)
-    history = selection.history_table(spark, candidates).drop("weakest", "chosen")
+    training, oos = train_and_oos(mart, feature_columns(mart))
+    candidates = selection.eliminate_by_gain(training, oos, budget.gain_model, schedule=budget.gain_schedule)
+    history = selection.history_table(spark, candidates).drop("weakest")
     return write_table(history, new_folder(spark, "selection"), "gain_history")
 
 
 def permutation_elimination(spark: SparkSession, data_dir: str, budget: Budget = QUICK) -> DataFrame:
     """The short list thinned out one feature at a time by permutation importance, with the scores of each set."""
     training, oos = train_and_oos(_train_mart(spark, data_dir), SHORT_LIST)
-    candidates = selection.eliminate_by_permutation(training, oos, budget.permutation_model)
-    history = selection.history_table(spark, candidates).drop("n_positive", "chosen")
+    settings, step = budget.permutation_model, budget.permutation_step
+    candidates = selection.eliminate_by_permutation(training, oos, settings, step=step)
+    history = selection.history_table(spark, candidates).drop("n_positive")
     return write_table(history, new_folder(spark, "selection"), "permutation_history")

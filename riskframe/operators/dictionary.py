@@ -7,13 +7,10 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.identifiers import as_column
 from riskframe.operators.columns import melt
-from riskframe.operators.joins import look_up
+from riskframe.operators.joins import look_up_measured, text_table_bytes
 from riskframe.operators.ordered import with_row_number
 from riskframe.sources.workspace import materialize
 
-BROADCAST_BYTES = 8 << 20
-_BYTES_PER_ENTRY = 48
-
 
 def learn_dictionary(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``column_name``, ``category`` and ``code``: each column's non-null values, numbered from 0 by code point."""
@@ -22,22 +19,14 @@ def learn_dictionary(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return materialize(numbered.withColumn("code", (F.col("code") - 1).cast("int")))
 
 
-def apply_dictionary(
-    frame: DataFrame, dictionary: DataFrame, columns: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES
-) -> DataFrame:
-    """Add ``<column>_code`` for each column; it is -1 for null and for a value that the dictionary lacks.
-
-    A column's entries are broadcast if they measure at most ``broadcast_bytes``, and joined by shuffle otherwise.
-    """
-    sizes = dict(dictionary.groupBy("column_name").agg(F.sum(F.octet_length("category") + _BYTES_PER_ENTRY)).collect())
+def apply_dictionary(frame: DataFrame, dictionary: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``<column>_code`` for each column; it is -1 for null and for a value that the dictionary lacks."""
+    sizes = dict(dictionary.groupBy("column_name").agg(text_table_bytes("category")).collect())
     coded = frame
     for column in columns:
         entries = dictionary.where(F.col("column_name") == column).select(
             F.col("category").alias(column), F.col("code").alias(f"{column}_code")
         )
-        if sizes.get(column, 0) <= broadcast_bytes:
-            coded = coded.join(F.broadcast(entries), column, "left")
-        else:
-            coded = look_up(coded, entries, [column])
+        coded = look_up_measured(coded, entries, [column], sizes.get(column, 0))
     codes = [F.coalesce(as_column(f"{column}_code"), F.lit(-1)).alias(f"{column}_code") for column in columns]
     return coded.select(*map(as_column, frame.columns), *codes)

@@ -3,11 +3,14 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.identifiers import quoted
 
+BROADCAST_BYTES = 8 << 20
+
+_BYTES_PER_ROW = 48
 _KEY_HASH = "_key_hash"
 _WIDE_TABLE_COLUMNS = 8
 
@@ -42,6 +45,18 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame
     return joined.drop(_KEY_HASH)
 
 
+def look_up_measured(rows: DataFrame, table: DataFrame, keys: Sequence[str], table_bytes: int) -> DataFrame:
+    """:func:`look_up` in a table whose size was measured. It is broadcast if it has at most ``BROADCAST_BYTES``."""
+    if table_bytes <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), list(keys), "left")
+    return look_up(rows, table, keys)
+
+
+def text_table_bytes(text: str) -> Column:
+    """The aggregate that measures a table of one text and a few numbers per row."""
+    return F.coalesce(F.sum(F.octet_length(text) + _BYTES_PER_ROW), F.lit(0))
+
+
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left join on grouping columns, in which null is a group like any other."""
     aliases = {key: f"_right_{key}" for key in keys}

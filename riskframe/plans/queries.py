@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskframe.features.applications import all_applications, labelled_applications
 from riskframe.features.mart import pack_mart, pack_short_list
 from riskframe.features.short_list import SHORT_LIST
-from riskframe.modeling.budgets import QUICK, Budget
+from riskframe.modeling.budgets import QUICK, SKETCH, Budget
 from riskframe.modeling.settings import FINAL_MODEL, BoostingSettings
 from riskframe.names import CLIENT, DATASET, SAMPLE, SCORE, TARGET
 from riskframe.plans import backtest, development, marts, refresh, searches, training
@@ -78,9 +78,9 @@ def score_backtest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.backtest_report(with_legacy_scores(Tables(spark, data_dir)), new_folder(spark, "backtest"))
 
 
-def model_development_run(spark: SparkSession, data_dir: str, budget: Budget = QUICK, step: int = 8) -> DataFrame:
+def model_development_run(spark: SparkSession, data_dir: str, budget: Budget = SKETCH) -> DataFrame:
     """Develop a model from the raw sources, and return every figure of its report by section, item and measure."""
-    return development.develop_model(spark, data_dir, new_folder(spark, "development"), budget, step)
+    return development.develop_model(spark, data_dir, new_folder(spark, "development"), budget)
 
 
 def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

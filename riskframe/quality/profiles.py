@@ -90,6 +90,20 @@ def numeric_drift(applications: DataFrame, features: Sequence[str]) -> DataFrame
     return ranked.groupBy("feature").agg(*columns, F.max(gap).alias("max_cdf_gap"))
 
 
+def categorical_drift(applications: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Each ``category``'s count and share in the datasets ``train`` and ``test``; null is a category too.
+
+    ``share_change`` is the test share minus the train share, and ``is_new`` marks what only the test dataset has.
+    """
+    sides = ("train", "test")
+    counts = [F.count_if(F.col(DATASET) == side).alias(f"{side}_n") for side in sides]
+    sizes = applications.agg(*counts).first()
+    shares = {f"{side}_share": F.try_divide(f"{side}_n", F.lit(sizes[f"{side}_n"])) for side in sides}
+    changes = {"share_change": shares["test_share"] - shares["train_share"], "is_new": F.col("train_n") == 0}
+    values = melt(applications, [DATASET], features, "feature", "category", "string")
+    return values.groupBy("feature", "category").agg(*counts).withColumns(shares | changes)
+
+
 def ranking_power(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
     """The ROC AUC of each feature taken as a score, over its non-null rows. Below 0.5, higher values are safer."""
     values = melt(labelled, [TARGET], features, "feature", "value", "double")

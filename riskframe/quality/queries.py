@@ -9,7 +9,7 @@ from riskframe.features.short_list import SHORT_LIST
 from riskframe.names import DATASET, SAMPLE, TRAIN
 from riskframe.operators.columns import numeric_columns
 from riskframe.quality import keys, profiles
-from riskframe.sources.schemas import NUMERIC_FORM_COLUMNS
+from riskframe.sources.schemas import CATEGORICAL_FORM_COLUMNS, NUMERIC_FORM_COLUMNS
 from riskframe.sources.tables import Tables
 
 
@@ -49,6 +49,12 @@ def train_test_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.numeric_drift(applications, NUMERIC_FORM_COLUMNS)
 
 
+def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the share of each form category differs between labelled and new applications, and which ones are new."""
+    applications = clean_form(all_applications(Tables(spark, data_dir), marked=False))
+    return profiles.categorical_drift(applications, CATEGORICAL_FORM_COLUMNS)
+
+
 def single_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each numeric form column alone ranks the defaults of the TRAIN sample."""
     applications = clean_form(labelled_applications(Tables(spark, data_dir)))

@@ -91,6 +91,17 @@ FROM (
     FROM (SELECT dataset, {_AS_CELLS} AS value FROM ({CLEAN_FORMS})))
 GROUP BY feature"""
 
+CATEGORY_DRIFT = f"""
+SELECT feature, category,
+    count(*) FILTER (WHERE dataset = 'train') AS train_n, count(*) FILTER (WHERE dataset = 'test') AS test_n,
+    train_n / nullif((SELECT count(*) FROM application_train), 0) AS train_share,
+    test_n / nullif((SELECT count(*) FROM application_test), 0) AS test_share,
+    test_n / nullif((SELECT count(*) FROM application_test), 0)
+        - train_n / nullif((SELECT count(*) FROM application_train), 0) AS share_change,
+    train_n = 0 AS is_new
+FROM (SELECT dataset, {_TEXTS} FROM ({CLEAN_FORMS})) UNPIVOT INCLUDE NULLS (category FOR feature IN ({_TEXTS}))
+GROUP BY feature, category"""
+
 _TRAIN_VALUES = f"""
 SELECT target, {_AS_CELLS} AS pd
 FROM (SELECT * {CORRECTED_FORM} FROM application_train) JOIN train_markup USING (sk_id_curr) WHERE "sample" = 'TRAIN'"""

@@ -45,7 +45,9 @@ def infer_source_schema(spark: SparkSession, path: str, multi_line: bool = False
     return {name.lower(): kinds.get(name, "string") for name in texts.columns}
 
 
-def read_source_csv(spark: SparkSession, path: str, schema: Schema | None = None, multi_line: bool = False) -> DataFrame:
+def read_source_csv(
+    spark: SparkSession, path: str, schema: Schema | None = None, multi_line: bool = False
+) -> DataFrame:
     """Read the declared columns of CSV files by header name, in any order or letter case; without a schema, infer it.
 
     The usual spellings of a missing value become null, and an integer may be written ``2.0``. Any other value that

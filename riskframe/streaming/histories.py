@@ -7,6 +7,7 @@ from riskframe.features.delinquency import LATE_CODE, SEVERE_CODE, coded_reports
 from riskframe.features.payments import DUE_DAY, PAID_DAY, instalment_aggregates, rank_due_days
 from riskframe.functions.arithmetic import days_past_due, flag
 from riskframe.names import CLIENT, CREDIT, INSTALMENT
+from riskframe.sources.small_tables import small_table
 from riskframe.sources.versions import KeyedTable
 from riskframe.streaming.runtime import RunningStream, append_rows, for_each_batch, upsert_aggregate
 
@@ -99,7 +100,7 @@ def track_latest_payments(payments: DataFrame, folder: str, every: str | None =
     is stored beside the features and merged by ordinary aggregates, which reduce a large client's rows in every task.
     """
     spark = payments.sparkSession
-    schema = dict(_latest_per_client(_as_day_summaries(spark.createDataFrame([], payments.schema))).dtypes)
+    schema = dict(_latest_per_client(_as_day_summaries(small_table(spark, payments.schema))).dtypes)
     table = KeyedTable(spark, folder, [CLIENT], schema)
 
     def merge(batch: DataFrame, number: int) -> None:

@@ -80,6 +80,11 @@ def bootstrap_mean_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtests.mean_difference_test(_by_sample(spark, data_dir), [SAMPLE])
 
 
+def paired_mean_difference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test of mean score against default rate with each score kept beside its outcome, which is more sensitive."""
+    return backtests.mean_difference_test(_by_sample(spark, data_dir), [SAMPLE], paired=True)
+
+
 def age_terciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled applicants in three equally frequent age groups."""
     return backtests.with_age_groups(Tables(spark, data_dir)["application_train"].select(CLIENT, "days_birth"))

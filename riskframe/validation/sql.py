@@ -61,7 +61,8 @@ SELECT target, bin::INT AS bin, lo + bin * r / k AS bin_lower, lo + (bin + 1) *
 FROM slots LEFT JOIN (SELECT target, bin, count(*) AS members FROM binned GROUP BY ALL) USING (target, bin)"""
 
 AGE_TERCILES = """
-WITH ages AS (SELECT list(days_birth::DOUBLE ORDER BY days_birth) AS v FROM application_train WHERE days_birth NOT NULL),
+WITH ages AS (
+    SELECT list(days_birth::DOUBLE ORDER BY days_birth) AS v FROM application_train WHERE days_birth NOT NULL),
 edges AS (
     SELECT [v[p // 3 + 1] + (v[(p + 2) // 3 + 1] - v[p // 3 + 1]) * (p % 3) / 3 FOR p IN [len(v) - 1, 2 * len(v) - 2]]
     FROM ages)

@@ -8,10 +8,9 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from riskframe.sources.schemas import SCHEMAS, ddl
+from riskframe.sources.small_tables import small_table
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
@@ -22,16 +21,9 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def frame_of(spark: SparkSession, schema: str, rows: Iterable[Sequence | Mapping]) -> DataFrame:
-    """A DataFrame from tuples, or from dicts in which absent columns are null."""
-    struct = StructType.fromDDL(schema)
-    records = [row if isinstance(row, Mapping) else dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
 def table_of(spark: SparkSession, name: str, rows: Iterable[Sequence | Mapping] = ()) -> DataFrame:
     """A DataFrame with the schema of the source table ``name``."""
-    return frame_of(spark, ddl(SCHEMAS[name]), rows)
+    return small_table(spark, ddl(SCHEMAS[name]), rows)
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:

@@ -52,7 +52,8 @@ def test_debt_to_income_clips_the_total_but_repayment_clips_each_credit(spark):
 
 
 def test_status_percentages_compound_unless_exact_shares_are_asked_for(spark):
-    bureau = credits_of(spark, *({"credit_active": status} for status in ("Active", "Closed", "Closed", "Closed", None)))
+    statuses = ("Active", "Closed", "Closed", "Closed", None)
+    bureau = credits_of(spark, *({"credit_active": status} for status in statuses))
     columns = ("bki_cred_active_pct", "bki_cred_closed_pct")
     assert rows_of(credit_history(bureau), *columns) == [(0.25, 3 / 4.25)]
     assert rows_of(credit_history(bureau, exact_shares=True), *columns) == [(0.25, 0.75)]
@@ -94,7 +95,8 @@ def test_tied_payments_all_count_as_latest(spark):
     payments = payments_of(
         spark, *((1, 1, at, day, None, 10.0**at, None) for at, day in enumerate([-10, -20, -20, -30, None]))
     )
-    assert [rank for _, rank in rows_of(flag_payments(payments), "amt_instalment", "recency_rank")] == [1, 2, 2, 4, None]
+    ranked = rows_of(flag_payments(payments), "amt_instalment", "recency_rank")
+    assert [rank for _, rank in ranked] == [1, 2, 2, 4, None]
     means = ("inst_last2_amt_instalment_mean", "inst_last6_amt_instalment_mean")
     assert rows_of(payment_history(payments), *means) == [(111 / 3, 1111 / 4)]
 

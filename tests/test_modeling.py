@@ -13,9 +13,10 @@ from riskframe.modeling.encoding import MISSING_CODE, MISSING_NUMBER, OTHER_CODE
 from riskframe.modeling.folds import TrainingSet, assign_folds, in_sample, train_and_oos
 from riskframe.modeling.model import fit_fold_models, fit_model
 from riskframe.modeling.settings import FINAL_MODEL, BoostingSettings
+from riskframe.sources.small_tables import small_table
 from riskframe.sources.tables import Tables
 from riskframe.sources.workspace import stage_table
-from tests.helpers import assert_same_table, frame_of, pairwise_auc, rows_of
+from tests.helpers import assert_same_table, pairwise_auc, rows_of
 from tests.toy_mart import FEATURES, SMALL_MODEL, toy_mart
 
 FEATURE_SCHEMA = "strong double, weak double, gappy double, kind string, noise double, constant int"
@@ -81,7 +82,7 @@ def test_folds_are_balanced_shuffled_and_independent_of_the_layout(spark, any_sl
 def test_encoding_keeps_odd_values_apart(spark, training):
     assert training.encoding.categories == {"kind": ("a", "b", "c", "it's")}
     rows = [(math.nan, -math.inf, None, kind, -1e308, 1) for kind in (None, "rare", "never seen", "it's")]
-    values = [row[VALUES] for row in training.encoding.encode(frame_of(spark, FEATURE_SCHEMA, rows)).collect()]
+    values = [row[VALUES] for row in training.encoding.encode(small_table(spark, FEATURE_SCHEMA, rows)).collect()]
     assert [row[3] for row in values] == [MISSING_CODE, OTHER_CODE, OTHER_CODE, 5]
     assert values[0][0] == values[0][2] == MISSING_NUMBER < values[0][1] == values[0][4]
 
@@ -117,7 +118,7 @@ def test_a_fit_depends_on_neither_row_order_nor_labels_outside_train(mart, model
 
 def test_scoring_finds_features_by_name_and_loses_no_row(spark, mart, model):
     assert scores_of(model, mart.select(mart.columns[::-1])) == scores_of(model, mart)
-    strangers = frame_of(spark, FEATURE_SCHEMA, [(None,) * 6, (math.inf, math.nan, 0.0, "never seen", 1e308, 0)])
+    strangers = small_table(spark, FEATURE_SCHEMA, [(None,) * 6, (math.inf, math.nan, 0.0, "never seen", 1e308, 0)])
     assert [0 < row.pd < 1 for row in model.score(strangers).collect()] == [True, True]
     with pytest.raises(ValueError, match="lacks these features of the model: weak"):
         model.score(mart.drop("weak"))
@@ -178,7 +179,7 @@ def test_gains_add_up_as_mllib_reports_them(spark, model):
 
 
 def test_features_are_needed_until_their_running_share_exceeds_the_threshold(spark):
-    gains = frame_of(spark, "feature string, importance double", [("d", 0.5), ("c", 0.5), ("b", 3.0), ("a", 6.0)])
+    gains = small_table(spark, "feature string, importance double", [("d", 0.5), ("c", 0.5), ("b", 3.0), ("a", 6.0)])
     assert rows_of(importance.rank_features(gains, top=2)) == [
         ("a", 6.0, 1, 0.6, 0.6, True, True),
         ("b", 3.0, 2, 0.3, 0.9, True, True),
@@ -200,7 +201,7 @@ def test_permutation_importance_equals_rescoring_shuffled_columns(spark, trainin
         assert sorted(own.tolist()) == sorted(donated.tolist()) == members
         assert np.mean(own[:, 0] == donated[:, 0]) < 0.02
         variants = [np.where(np.arange(6) == at, donated, own) for at in (None, *range(6))]
-        rows = frame_of(spark, f"{VALUES} array<double>", zip(np.concatenate(variants).tolist()))
+        rows = small_table(spark, f"{VALUES} array<double>", zip(np.concatenate(variants).tolist()))
         scores = np.reshape([row.pd for row in models[half].score_encoded(rows, halves.encoding).collect()], (7, -1))
         before, *after = (pairwise_auc(pairs.target, variant) for variant in scores)
         falls.update({name: (before - auc) / 4 for name, auc in zip(FEATURES, after, strict=True)})
@@ -227,15 +228,16 @@ def test_shapley_values_equal_the_sum_over_all_coalitions(spark, mart, model):
     assert len(explained) == 6 * len(totals) == 6 * applications.count()
     assert list(totals.base_value + totals.contribution) == pytest.approx(list(np.log(totals.pd / (1 - totals.pd))))
 
+    roots = [node for node in nodes.values() if node.node == 0]
     coalitions = [frozenset(known) for size in range(7) for known in itertools.combinations(range(6), size)]
     for key, values in model.encoding.encode(applications).select("sk_id_curr", VALUES).take(12):
-        worth = {known: sum(expected_log_odds(nodes[tree, 0], values, known) for tree in range(6)) for known in coalitions}
-        expected = {
-            name: sum((worth[known | {at}] - worth[known]) / math.comb(5, len(known)) for known in worth if at not in known)
-            for at, name in enumerate(FEATURES)
-        }
+        worth = {known: sum(expected_log_odds(root, values, known) for root in roots) for known in coalitions}
+        expected = Counter()
+        for (at, name), known in itertools.product(enumerate(FEATURES), coalitions):
+            if at not in known:
+                expected[name] += (worth[known | {at}] - worth[known]) / (6 * math.comb(5, len(known)))
         found = explained[explained.sk_id_curr == key]
-        assert dict(zip(found.feature, 6 * found.contribution, strict=True)) == pytest.approx(expected, abs=1e-9)
+        assert dict(zip(found.feature, found.contribution, strict=True)) == pytest.approx(dict(expected), abs=1e-9)
         assert found.base_value.iloc[0] == pytest.approx(worth[frozenset()])
 
     sizes = explained.contribution.abs().groupby(explained.feature).mean().sort_values(ascending=False)
@@ -312,7 +314,8 @@ def test_the_shortest_list_near_the_best_is_chosen():
         selection.Candidate(FEATURES[:size], cross_validation.FeatureSetScore(score, 0.0, 0.0), size, "")
         for size, score in ((6, 0.79), (5, 0.80), (4, 0.797), (3, 0.78))
     ]
-    assert selection.choose_candidate(candidates) is candidates[2]
+    assert selection.choose_candidate(candidates, tolerance=0.005) is candidates[2]
+    assert selection.choose_candidate(candidates, tolerance=0.002) is candidates[1]
 
 
 def test_proposals_cover_every_range_evenly():

@@ -15,7 +15,8 @@ from riskframe.operators.joins import join_all, look_up
 from riskframe.operators.ordered import OrderedGroups, first_rows, newest_first, with_row_number
 from riskframe.operators.quantiles import exact_quantiles
 from riskframe.operators.skew import hot_keys
-from tests.helpers import assert_same_table, frame_of, plan_of, rows_of, session_settings
+from riskframe.sources.small_tables import small_table
+from tests.helpers import assert_same_table, plan_of, rows_of, session_settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -30,7 +31,7 @@ def lopsided_rows(count=3000):
 
 def test_running_totals_equal_a_plain_loop(spark, any_slices):
     rows = lopsided_rows()
-    frame = frame_of(spark, "key string, day int, id int, amount int", rows)
+    frame = small_table(spark, "key string, day int, id int, amount int", rows)
     groups = OrderedGroups.of(frame, ["key"], [*newest_first("day"), "id"])
     result = groups.accumulate({"amount": F.col("amount")}).accumulate({"twice": F.col("amount_running")}).rows
 
@@ -56,7 +57,7 @@ def test_one_huge_group_is_numbered_by_many_tasks(spark, small_slices, day):
 
 
 def test_first_rows_are_limited_before_the_shuffle(spark):
-    frame = frame_of(spark, "key int, day int", [(1, -3), (1, None), (1, -1), (1, -2), (2, None)]).repartition(3)
+    frame = small_table(spark, "key int, day int", [(1, -3), (1, None), (1, -1), (1, -2), (2, None)]).repartition(3)
     latest = first_rows(frame, ["key"], newest_first("day"), 2, "n")
     assert rows_of(latest) == [(1, -2, 2), (1, -1, 1), (2, None, 1)]
     assert "2, Partial" in plan_of(latest)
@@ -86,13 +87,18 @@ def test_joined_tables_keep_their_columns_and_types_whatever_their_width(spark):
     narrow = spark.range(1, 5).selectExpr("id", "'x' AS text")
     joined = join_all(spark.range(3).selectExpr("'row' AS label", "id"), [wide, narrow], "id")
     assert joined.dtypes == [("label", "string"), *wide.dtypes, ("text", "string")]
-    assert rows_of(joined) == [("row", 0, *range(9), None), ("row", 1, *range(1, 10), "x"), ("row", 2, *[None] * 9, "x")]
+    assert rows_of(joined) == [
+        ("row", 0, *range(9), None),
+        ("row", 1, *range(1, 10), "x"),
+        ("row", 2, *[None] * 9, "x"),
+    ]
 
 
 def test_quantiles_equal_numpys(spark, any_slices):
     rows = [*lopsided_rows(), ("single", -4, 0, 0)]
     shares = {"low": Fraction(0), "third": Fraction(1, 3), "tail": Fraction(99, 100), "top": Fraction(1)}
-    result = exact_quantiles(frame_of(spark, "key string, day int, id int, amount int", rows), "day", shares, ["key"])
+    frame = small_table(spark, "key string, day int, id int, amount int", rows)
+    result = exact_quantiles(frame, "day", shares, ["key"])
     days = defaultdict(list)
     for key, day, _, _ in rows:
         days[key] += [] if day is None else [day]
@@ -103,18 +109,19 @@ def test_quantiles_equal_numpys(spark, any_slices):
 
 
 @pytest.mark.parametrize(("broadcast_bytes", "fits"), [(10_000, False), (20_000, True)])
-def test_dictionary_codes_follow_code_points(spark, any_slices, broadcast_bytes, fits):
+def test_dictionary_codes_follow_code_points(spark, any_slices, monkeypatch, broadcast_bytes, fits):
+    monkeypatch.setattr("riskframe.operators.joins.BROADCAST_BYTES", broadcast_bytes)
     known = ["b", "B", "a ", "a", "é", "～", "🙂", *(f"value {number}" for number in range(200))]
-    dictionary = learn_dictionary(frame_of(spark, "kind string", zip([*known, *known, None])), ["kind"])
+    dictionary = learn_dictionary(small_table(spark, "kind string", zip([*known, *known, None])), ["kind"])
     with session_settings(spark, NO_BROADCAST):
-        new = frame_of(spark, "kind string", zip([*known, "unseen", None]))
-        coded = apply_dictionary(new, dictionary, ["kind"], broadcast_bytes)
+        new = small_table(spark, "kind string", zip([*known, "unseen", None]))
+        coded = apply_dictionary(new, dictionary, ["kind"])
         assert dict(coded.collect()) == {**{text: at for at, text in enumerate(sorted(known))}, "unseen": -1, None: -1}
         assert ("BroadcastHashJoin" in plan_of(coded)) == fits
 
 
 def test_column_operators(spark):
-    frame = frame_of(spark, "id bigint, n bigint, x double, s string", [(1, 2, math.nan, "a"), (2, 3, 1e60, None)])
+    frame = small_table(spark, "id bigint, n bigint, x double, s string", [(1, 2, math.nan, "a"), (2, 3, 1e60, None)])
     assert rows_of(recode(frame, {"n": {2: 3, 3: None}, "s": {"A": "b"}}), "n", "s") == [(None, None), (3, "a")]
     assert rows_of(one_hot(frame, "s", ["a", "B"]), "s_a", "s_b") == [(0, 0), (1, 0)]
     narrow = narrow_numbers(nan_to_null(frame), keep=["id"])
@@ -138,7 +145,7 @@ def test_resampled_counts_are_independent_poisson_draws():
 def test_replicates_have_the_right_spread_and_ignore_partitioning(spark, request):
     values = np.random.default_rng(3).exponential(size=2 * BLOCK_VALUES + 100)
     rows = [("many", value) for value in values] + [(None, 1.0), (None, 3.0), (None, None)]
-    frame = frame_of(spark, "key string, x double", rows)
+    frame = small_table(spark, "key string, x double", rows)
     means = replicate_means(frame, ["key"], "x", 2000)
     few, many = rows_of(percentile_intervals(means, ["key"], "x", [95]))
     error = values.std() / math.sqrt(len(values))

@@ -4,7 +4,8 @@ import pytest
 from riskframe.features.sql import MART_WITHOUT_MONTHLY_REPORTS
 from riskframe.quality import keys, profiles, queries
 from riskframe.sources.schemas import MART_SOURCES
-from tests.helpers import frame_of, rows_of, table_of
+from riskframe.sources.small_tables import small_table
+from tests.helpers import rows_of, table_of
 
 
 def test_key_counts_of_the_sample_tables(spark, data_dir, database):
@@ -12,7 +13,8 @@ def test_key_counts_of_the_sample_tables(spark, data_dir, database):
     assert len(result) == 8
     for row in result:
         columns = ", ".join(keys.GRAINS[row.table_name][row.grain])
-        [(rows, distinct)] = database.sql(f"SELECT count(*), count(DISTINCT ({columns})) FROM {row.table_name}").fetchall()
+        counts = f"SELECT count(*), count(DISTINCT ({columns})) FROM {row.table_name}"
+        [(rows, distinct)] = database.sql(counts).fetchall()
         assert (row.n_rows, row.n_keys) == (rows, pytest.approx(distinct, rel=0.03))
 
 
@@ -47,12 +49,13 @@ def test_percentiles_are_close_in_rank(spark, data_dir, database):
 def test_percentiles_stay_close_when_many_sketches_are_merged(spark):
     rows = spark.range(0, 1_000_003, 1, 64).selectExpr("id * 7919 % 1000003 AS x", "CAST(NULL AS INT) AS absent")
     for feature, pct, count, estimate in profiles.sketch_percentiles(rows, [], ["x", "absent"]).collect():
-        assert (count, estimate) == ((1_000_003, pytest.approx(pct * 10_000, abs=1000)) if feature == "x" else (0, None))
+        expected = (1_000_003, pytest.approx(pct * 10_000, abs=1000)) if feature == "x" else (0, None)
+        assert (count, estimate) == expected
 
 
 def test_drift_of_a_case_worked_by_hand(spark):
     rows = [("train", x, None) for x in (1, 2, 3, 4, None)] + [("test", x, 5) for x in (3, 4)]
-    drift = profiles.numeric_drift(frame_of(spark, "dataset string, x int, y int", rows), ["x", "y"])
+    drift = profiles.numeric_drift(small_table(spark, "dataset string, x int, y int", rows), ["x", "y"])
     assert rows_of(drift) == [
         pytest.approx(("x", 4, 2.5, 3.97, 4.0, 2, 3.5, 3.99, 4.0, 0.5)),
         ("y", 0, None, None, None, 2, 5.0, 5.0, 5.0, None),

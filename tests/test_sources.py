@@ -8,10 +8,11 @@ from hypothesis import strategies as st
 
 from riskframe.sources import intake
 from riskframe.sources.csv_files import read_csv, read_source_csv, write_csv
+from riskframe.sources.small_tables import small_table
 from riskframe.sources.tables import Tables, read_table, write_table
 from riskframe.sources.versions import KeyedTable, VersionedTable
 from riskframe.sources.workspace import CHECKPOINT_SETTING, new_folder, shared_folder
-from tests.helpers import frame_of, rows_of, table_of
+from tests.helpers import rows_of, table_of
 
 RECORD = {"id": "bigint", "name": "string", "size": "int", "amount": "double"}
 
@@ -20,7 +21,7 @@ def test_csv_files_read_back_without_loss(spark, tmp_path):
     texts = [None, "", " ", ' a, "b" ', "x\ny", "x\r\ny", "x\r", "NA", "null", "#1", "\\", '\\"', "茶園", "z" * 70_000]
     amounts = [None, 0.1 + 0.2, -0.0, 5e-324, 1.7976931348623157e308, math.inf, -math.inf] * 2
     rows = [(2**62 + at, text, -at, amount) for at, (text, amount) in enumerate(zip(texts, amounts, strict=True))]
-    frame = frame_of(spark, "id bigint, name string, size int, amount double", rows)
+    frame = small_table(spark, "id bigint, name string, size int, amount double", rows)
     assert rows_of(write_csv(frame, str(tmp_path), "table")) == rows
 
     names = {}
@@ -34,7 +35,7 @@ def test_csv_files_read_back_without_loss(spark, tmp_path):
 @given(st.lists(st.tuples(st.none() | st.text(), st.none() | st.floats(allow_nan=False)), min_size=60, max_size=80))
 def test_arbitrary_texts_and_numbers_survive_csv(spark, values):
     rows = [(at, *pair) for at, pair in enumerate(values)]
-    frame = frame_of(spark, "id int, text string, number double", rows)
+    frame = small_table(spark, "id int, text string, number double", rows)
     assert rows_of(write_csv(frame, new_folder(spark, "csv"), "table")) == rows
 
 
@@ -126,7 +127,7 @@ def test_upserts_behave_like_a_dictionary_across_snapshots(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], {"key": "int", "value": "string"}, snapshot_every=3)
     states = [{}]
     for version, change in enumerate([{1: "a", 2: "b"}, {2: None}, {3: "c"}, {}, {1: "d", 4: "e"}]):
-        table.upsert(frame_of(spark, "key int, value string", change.items()), version)
+        table.upsert(small_table(spark, "key int, value string", change.items()), version)
         states.append(states[-1] | change)
     assert table.snapshots.versions() == [2]
     assert [rows_of(table.read(before=version)) for version in range(6)] == [sorted(state.items()) for state in states]

@@ -4,14 +4,15 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from riskframe.sources.small_tables import small_table
 from riskframe.validation import backtests, calibration, fold_reports, queries, ranking, sql
-from tests.helpers import assert_same_table, frame_of, pairwise_auc, rows_of, table_of
+from tests.helpers import assert_same_table, pairwise_auc, rows_of, table_of
 
 Z = {95: 1.960, 99: 2.576}
 
 
 def scores_of(spark, rows):
-    return frame_of(spark, "sample string, target int, pd double", rows)
+    return small_table(spark, "sample string, target int, pd double", rows)
 
 
 @pytest.fixture(scope="module")
@@ -75,14 +76,17 @@ def test_auc_interval_agrees_with_delongs_standard_error(spark, any_slices):
     assert pair == ("pair", 2, 1.0, 1.0, 1.0)
 
 
-def test_mean_difference_intervals_agree_with_the_normal_limit(spark, data_dir, scored):
-    result = queries.bootstrap_mean_difference(spark, data_dir)
-    assert_same_table(queries.bootstrap_mean_difference(spark, data_dir), result)
+@pytest.mark.parametrize("paired", [False, True])
+def test_mean_difference_intervals_agree_with_the_normal_limit(spark, data_dir, scored, paired):
+    query = queries.paired_mean_difference if paired else queries.bootstrap_mean_difference
+    result = query(spark, data_dir)
+    assert_same_table(query(spark, data_dir), result)
     assert result.count() == 6
     for row in result.collect():
         rows = sample_of(scored, row.sample)
         difference = rows.pd.mean() - rows.target.mean()
-        error = math.sqrt((rows.pd.var(ddof=0) + rows.target.var(ddof=0)) / len(rows))
+        variance = (rows.pd - rows.target).var(ddof=0) if paired else rows.pd.var(ddof=0) + rows.target.var(ddof=0)
+        error = math.sqrt(variance / len(rows))
         margin = Z[row.confidence_level] * error
         assert (row.n, row.observed_diff) == (len(rows), pytest.approx(difference))
         assert [row.ci_lower, row.ci_upper] == pytest.approx([difference - margin, difference + margin], abs=error / 3)
@@ -115,10 +119,11 @@ def test_segment_backtests(spark, data_dir, scored, query, key):
 
 
 def test_terciles_of_one_to_seven(spark):
-    groups = backtests.with_age_groups(frame_of(spark, "days_birth int", zip([*range(1, 8), None])))
-    assert [group for _, group, _, _ in rows_of(groups)] == [None, *["SENIOR"] * 3, *["ADULT"] * 2, *["YOUNG ADULT"] * 2]
+    groups = backtests.with_age_groups(small_table(spark, "days_birth int", zip([*range(1, 8), None])))
+    names = [None, *["SENIOR"] * 3, *["ADULT"] * 2, *["YOUNG ADULT"] * 2]
+    assert [group for _, group, _, _ in rows_of(groups)] == names
     assert set(rows_of(groups, "lower_edge", "upper_edge")) == {(3.0, 5.0)}
-    assert rows_of(backtests.with_age_groups(frame_of(spark, "days_birth int", [(None,)]))) == [(None,) * 4]
+    assert rows_of(backtests.with_age_groups(small_table(spark, "days_birth int", [(None,)]))) == [(None,) * 4]
 
 
 def test_densities_of_degenerate_scores(spark):
@@ -153,8 +158,9 @@ def test_separated_classes_cannot_be_recalibrated(spark):
 
 def test_fold_summaries_skip_folds_that_lack_a_class(spark):
     rows = [(0, 0, 0, 0.1), (1, 0, 1, 0.2), (2, 1, 0, 0.5), (3, 1, 1, 0.5), (4, 2, 1, 0.9)]
-    run = frame_of(spark, "sk_id_curr int, fold int, target int, pd double", rows).selectExpr("*", "'valid' AS split")
-    assert rows_of(fold_reports.metrics_table(run), "fold", "valid_roc_auc", "oos_roc_auc") == [
+    run = small_table(spark, "sk_id_curr int, fold int, target int, pd double", rows)
+    metrics = fold_reports.metrics_table(run.selectExpr("*", "'valid' AS split"))
+    assert rows_of(metrics, "fold", "valid_roc_auc", "oos_roc_auc") == [
         ("0", 1.0, None),
         ("1", 0.5, None),
         ("2", None, None),

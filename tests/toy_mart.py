@@ -5,7 +5,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.modeling.settings import BoostingSettings
-from tests.helpers import frame_of
+from riskframe.sources.small_tables import small_table
 
 FEATURES = ("strong", "weak", "gappy", "kind", "noise", "constant")
 SMALL_MODEL = BoostingSettings(
@@ -28,4 +28,4 @@ def toy_mart(spark: SparkSession, rows: int = 1500) -> DataFrame:
         "dataset string, sk_id_curr bigint, target int, sample string, "
         "strong double, weak double, gappy double, kind string, noise double, constant int"
     )
-    return frame_of(spark, schema, mart.where(mart.notna(), None).to_dict("records"))
+    return small_table(spark, schema, mart.where(mart.notna(), None).to_dict("records"))
