@@ -15,7 +15,7 @@ from riskframe.features.applications import (
     clean_form,
     with_affordability,
 )
-from riskframe.features.bureau import BUREAU_FEATURES, credit_history
+from riskframe.features.bureau import BUREAU_FEATURES, STATUS_COUNTS, credit_history
 from riskframe.features.delinquency import DELINQUENCY_FEATURES, delinquency_history
 from riskframe.features.payments import PAYMENT_FEATURES, payment_history
 from riskframe.features.previous import (
@@ -30,6 +30,7 @@ from riskframe.functions.identifiers import quoted
 from riskframe.names import CLIENT, IDENTITY_COLUMNS
 from riskframe.operators.columns import pack_columns
 from riskframe.operators.joins import join_all
+from riskframe.sources.schemas import SCHEMAS, Schema
 
 DERIVED_FEATURES = (
     *AFFORDABILITY_FEATURES,
@@ -55,6 +56,19 @@ def feature_columns(mart: DataFrame) -> list[str]:
     return [name for name in mart.columns if name not in IDENTITY_COLUMNS]
 
 
+def mart_schema(columns: Sequence[str]) -> Schema:
+    """The declared types of these columns of the mart."""
+    declared = {
+        **SCHEMAS["application_train"],
+        **SCHEMAS["train_markup"],
+        **dict.fromkeys(DERIVED_FEATURES, "double"),
+        **dict.fromkeys(STATUS_COUNTS.values(), "bigint"),
+    }
+    if unknown := [name for name in columns if name not in declared]:
+        raise ValueError(f"the mart declares no columns named {', '.join(unknown)}")
+    return {name: declared[name] for name in columns}
+
+
 def client_histories(tables: Mapping[str, DataFrame], features: Sequence[str] | None = None) -> list[DataFrame]:
     """The per-client tables behind ``features``, by default all. A source that none of them needs is not opened."""
     wanted = {*(DERIVED_FEATURES if features is None else features), ACTIVE_DEBT, *HISTORY_RATIO_DIVISORS}

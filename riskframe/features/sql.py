@@ -1,22 +1,28 @@
 """The features stated in plain SQL, in DuckDB's dialect, over views named after the source tables.
 
-These statements share no logic with the Spark jobs, so the tests use them as an independent definition.
+They share lists of columns with the Spark jobs but no logic, so the tests use them as an independent definition.
 """
 
+from riskframe.features.bureau import CREDIT_STATISTICS
+from riskframe.features.payments import PAYMENT_STATISTICS
+from riskframe.features.previous import SCHEDULE_STATISTICS, TERMS_STATISTICS
 from riskframe.features.short_list import SHORT_LIST
+from riskframe.functions.statistics import Specification
 from riskframe.sources.schemas import FORM_COLUMNS
 
-_FUNCTIONS = {"min": "min({})", "max": "max({})", "mean": "avg({})", "std": "stddev_samp({})"}
+_FUNCTIONS = {
+    "min": "min({})",
+    "max": "max({})",
+    "mean": "avg({})",
+    "std": "stddev_samp({})",
+    "sum": "sum(coalesce({}, 0))",
+}
 _OVER_CHILDREN = ("min", "max", "mean")
 
 
-def _measures(listing: str) -> dict[str, str]:
-    """``{"x_min": "min(x)", ...}`` from lines of the form ``x min max``."""
-    lines = [line.split() for line in listing.strip().splitlines() if line.strip()]
+def _measures(specification: Specification) -> dict[str, str]:
     return {
-        f"{column}_{name}": _FUNCTIONS.get(name, "sum(coalesce({}, 0))").format(column)
-        for column, *names in lines
-        for name in names
+        f"{column}_{name}": _FUNCTIONS[name].format(column) for column, names in specification.items() for name in names
     }
 
 
@@ -104,20 +110,8 @@ FROM (
         nullif(days_termination, 365243) AS days_termination)
     FROM previous_application)"""
 
-_TERMS = _measures("""
-    amt_annuity min max mean
-    amt_application min max mean
-    amt_credit min max mean std
-    amt_credit_to_amt_application min mean
-    amt_goods_price mean
-    amt_credit_diff_amt_goods_price max mean
-    days_decision min max mean
-    cnt_payment min max mean""")
-_SCHEDULE = _measures("""
-    days_first_due max mean
-    days_first_due_diff_days_last_due_v1 max mean
-    days_last_due_1st_version max mean
-    days_termination max mean""")
+_TERMS = _measures(TERMS_STATISTICS)
+_SCHEDULE = _measures(SCHEDULE_STATISTICS)
 _PREVIOUS = {
     **_segment(_TERMS | _SCHEDULE, "prev_app_{}_approved", "name_contract_status = 'Approved'"),
     **_segment(_TERMS, "prev_app_{}_refused", "name_contract_status = 'Refused'"),
@@ -141,14 +135,7 @@ SELECT * REPLACE (CASE WHEN amt_credit_sum_debt < 0 THEN 0 ELSE amt_credit_sum_d
     row_number() OVER (PARTITION BY sk_id_curr ORDER BY days_credit DESC NULLS LAST, sk_id_bureau) AS row_num
 FROM bureau"""
 
-_CREDIT = _measures("""
-    days_credit min max mean
-    credit_age min max mean
-    credit_day_overdue max mean
-    amt_credit_max_overdue max mean std
-    cnt_credit_prolong sum
-    amt_credit_sum min max mean std
-    amt_credit_sum_debt max mean std""")
+_CREDIT = _measures(CREDIT_STATISTICS)
 _CREDIT_SEGMENTS = {
     "glob": "true",
     "active": "credit_active = 'Active'",
@@ -234,17 +221,7 @@ SELECT payments.*,
         THEN rank() OVER (PARTITION BY sk_id_curr ORDER BY days_instalment DESC NULLS LAST) END AS recency_rank
 FROM installments_payments payments JOIN ({INSTALMENT_TOTALS}) USING (sk_id_curr, sk_id_prev, num_instalment_number)"""
 
-_PAYMENT = _measures("""
-    num_instalment_number max mean
-    days_instalment min max mean
-    days_entry_payment min max mean
-    amt_instalment max mean
-    amt_payment max mean
-    payment_diff max mean std
-    payment_delta_days max mean std
-    dpd max mean
-    ovr_payment sum mean
-    partial_payment sum mean""")
+_PAYMENT = _measures(PAYMENT_STATISTICS)
 LOAN_PAYMENT_PROFILE = f"SELECT sk_id_prev, {_select(_segment(_PAYMENT, '{}'))} FROM ({PAYMENT_FLAGS}) GROUP BY 1"
 
 _OVER_LOANS = _over_children(_PAYMENT, "inst_glob")

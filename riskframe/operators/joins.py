@@ -1,4 +1,4 @@
-"""Left joins that keep the row count, and unions."""
+"""Joins that never multiply rows, and unions."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -32,17 +32,24 @@ def join_all(spine: DataFrame, tables: Iterable[DataFrame], key: str) -> DataFra
     return joined.selectExpr(*columns)
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Attach a table of one row per key to ``rows``, among which one key may be very frequent.
+def _splittable_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A join whose hot partitions adaptive execution is free to split.
 
-    Adaptive execution splits a hot partition only if both sides of the join come straight from a shuffle, which an
-    aggregate on the join keys does not. Joining on the keys' hash as well gives ``table`` a shuffle of its own.
+    It does so only if both sides come straight from a shuffle, which an aggregate on the join keys does not, and if
+    no later step relies on the join's partitioning. Joining on the keys' hash as well ensures both.
     """
-    key_hash = F.xxhash64(*keys)
-    joined = rows.withColumn(_KEY_HASH, key_hash).join(
-        table.withColumn(_KEY_HASH, key_hash), [*keys, _KEY_HASH], "left"
-    )
-    return joined.drop(_KEY_HASH)
+    left, right = (side.withColumn(_KEY_HASH, F.xxhash64(*keys)) for side in (rows, table))
+    return left.join(right, [*keys, _KEY_HASH], how).drop(_KEY_HASH)
+
+
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Attach a table of one row per key to ``rows``, among which one key may be very frequent."""
+    return _splittable_join(rows, table, keys, "left")
+
+
+def having_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``rows`` whose keys are in the table ``wanted``. One key may be very frequent among them."""
+    return _splittable_join(rows, wanted, wanted.columns, "left_semi")
 
 
 def look_up_measured(rows: DataFrame, table: DataFrame, keys: Sequence[str], table_bytes: int) -> DataFrame:

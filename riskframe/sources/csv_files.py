@@ -27,6 +27,11 @@ def read_csv(spark: SparkSession, folder: str, name: str, schema: Schema) -> Dat
     return spark.read.options(**_HAND_OVER, **strict).schema(ddl(schema)).csv(f"{folder}/{name}.csv")
 
 
+def read_header(spark: SparkSession, folder: str, name: str) -> list[str]:
+    """The column names of what :func:`write_csv` wrote."""
+    return spark.read.options(**_HAND_OVER).csv(f"{folder}/{name}.csv").columns
+
+
 def write_csv(frame: DataFrame, folder: str, name: str) -> DataFrame:
     """Write a folder of CSV files in place of any earlier one of that name, and return what the files hold."""
     frame.write.mode("overwrite").options(**_HAND_OVER).csv(f"{folder}/{name}.csv")

@@ -1,8 +1,12 @@
 """Shared scratch space, and lineage cuts that survive the loss of executors."""
 
+import posixpath
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,13 +22,14 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _SETUP:
-        if context.getCheckpointDir() is None:
-            root = spark.conf.get(CHECKPOINT_SETTING, None)
-            if not root:
-                if not context.master.startswith("local"):
-                    raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-                root = tempfile.mkdtemp(prefix="riskframe-")
-            context.setCheckpointDir(root)
+        named, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+        if named:
+            if not in_use or posixpath.normpath(urlsplit(named).path) not in in_use:
+                context.setCheckpointDir(named)
+        elif not in_use:
+            if not context.master.startswith("local"):
+                raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="riskframe-"))
         return context.getCheckpointDir()
 
 
@@ -44,3 +49,12 @@ def stage_table(frame: DataFrame, purpose: str) -> DataFrame:
     path = new_folder(frame.sparkSession, purpose)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``frame`` on the executors for the length of a block. Its lineage stays, so lost parts are recomputed."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()

@@ -14,7 +14,7 @@ from riskframe.names import SCORE, SEED, TARGET
 from riskframe.operators.bootstrap import BLOCK, REPLICATE, percentile_intervals, summarise_blocks
 from riskframe.operators.joins import join_groups
 from riskframe.operators.ordered import OrderedGroups
-from riskframe.sources.workspace import materialize
+from riskframe.sources.workspace import cached, materialize
 
 _BINS_PER_LOG_ODDS = 512
 
@@ -27,11 +27,11 @@ def _class_counts(score: str) -> list[Column]:
 
 
 def tally_scores(scored: DataFrame, keys: Sequence[str], score: str = SCORE) -> DataFrame:
-    """``defaults`` and ``others`` per group and distinct score, which is named ``threshold``; computed at once.
+    """``defaults`` and ``others`` per group and distinct score, which is named ``threshold``.
 
     Rows without a score count for neither class, but keep their group in the result.
     """
-    return materialize(scored.groupBy(*keys, F.col(score).alias("threshold")).agg(*_class_counts(score)))
+    return scored.groupBy(*keys, F.col(score).alias("threshold")).agg(*_class_counts(score))
 
 
 def _from_the_top(tallies: DataFrame, keys: Sequence[str]) -> OrderedGroups:
@@ -69,9 +69,11 @@ def _metrics(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
 def ranking_metrics(scored: DataFrame, keys: Sequence[str] = (), score: str = SCORE) -> DataFrame:
     """``n``, ``n_defaults``, and the exact ``roc_auc`` and step-wise ``average_precision`` of each group.
 
-    Both measures are null for a group that lacks a class.
+    Both measures are null for a group that lacks a class. The result is computed at once, so that searches which call
+    this hundreds of times leave no tallies behind.
     """
-    return _metrics(tally_scores(scored, keys, score), keys)
+    with cached(tally_scores(scored, keys, score)) as tallies:
+        return materialize(_metrics(tallies, keys))
 
 
 def curve_points(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -80,7 +82,7 @@ def curve_points(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     Points are numbered by descending ``threshold``, one per distinct score, after a point 0 that flags nothing. Each
     has ``fpr``, ``tpr``, ``precision``, ``recall``, and the ``area`` under the ROC curve up to it.
     """
-    tallies = tally_scores(scored.where(F.col(SCORE).isNotNull()), keys)
+    tallies = materialize(tally_scores(scored.where(F.col(SCORE).isNotNull()), keys))
     steps = _from_the_top(tallies, keys).accumulate({"pairs": _ordered_pairs()}).rows
     point = """struct(
         points_running AS point,
@@ -140,7 +142,7 @@ def roc_auc_intervals(
     A replicate's ordered pairs are those inside each block of scores, plus each block's defaults times the
     non-defaults of all lower blocks.
     """
-    tallies = tally_scores(scored.where(F.col(SCORE).isNotNull()), keys)
+    tallies = materialize(tally_scores(scored.where(F.col(SCORE).isNotNull()), keys))
     classes = ["defaults", "others"]
     blocks = summarise_blocks(tallies, keys, "threshold", classes, _block_pairs, [*classes, "pairs"], replicates, seed)
     others_below = F.sum("others").over(Window.partitionBy(*keys, REPLICATE).orderBy(BLOCK)) - F.col("others")

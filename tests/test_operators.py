@@ -11,7 +11,7 @@ from riskframe.operators.bootstrap import BLOCK_VALUES, percentile_intervals, re
 from riskframe.operators.columns import melt, nan_to_null, narrow_numbers, one_hot, recode
 from riskframe.operators.concurrency import map_concurrently
 from riskframe.operators.dictionary import apply_dictionary, learn_dictionary
-from riskframe.operators.joins import join_all, look_up
+from riskframe.operators.joins import having_keys, join_all, look_up
 from riskframe.operators.ordered import OrderedGroups, first_rows, newest_first, with_row_number
 from riskframe.operators.quantiles import exact_quantiles
 from riskframe.operators.skew import hot_keys
@@ -70,7 +70,7 @@ def test_hot_keys_are_sought_only_in_large_tables(spark, request):
     assert hot_keys(frame, "key") == [-1]
 
 
-def test_adaptive_execution_splits_the_hot_key_of_a_look_up(spark):
+def test_adaptive_execution_splits_the_hot_key_of_a_join(spark):
     rows = spark.range(0, 60_000, 1, 8).selectExpr("id", "IF(id % 10 = 0, id, 1) AS key")
     tiny_partitions = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10kb",
@@ -80,6 +80,9 @@ def test_adaptive_execution_splits_the_hot_key_of_a_look_up(spark):
         joined = look_up(rows, rows.groupBy("key").count(), ["key"])
         assert Counter(row["count"] for row in joined.collect()) == {1: 6000, 54_000: 54_000}
         assert "skew=true" in plan_of(joined)
+        counted = having_keys(rows, spark.range(20_000).toDF("key")).groupBy("key").count()
+        assert len(counted.collect()) == 2001
+        assert "skew=true" in plan_of(counted)
 
 
 def test_joined_tables_keep_their_columns_and_types_whatever_their_width(spark):

@@ -133,7 +133,9 @@ def test_upserts_behave_like_a_dictionary_across_snapshots(spark, tmp_path):
     assert [rows_of(table.read(before=version)) for version in range(6)] == [sorted(state.items()) for state in states]
 
 
-def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
+def test_scratch_space_follows_the_sessions_checkpoint_folder(spark, tmp_path):
+    other = SimpleNamespace(sparkContext=spark.sparkContext, conf={CHECKPOINT_SETTING: f"file://{tmp_path}/"})
+    assert str(tmp_path) in shared_folder(other) == shared_folder(other)
     assert spark.conf.get(CHECKPOINT_SETTING) in new_folder(spark, "purpose")
 
 
