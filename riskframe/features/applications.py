@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.arithmetic import clip_negative, difference, ratio, smoothed_ratio
+from riskframe.functions.identifiers import quoted
 from riskframe.names import CLIENT, DATASET, IDENTITY_COLUMNS, SAMPLE
 from riskframe.operators.columns import recode
 
@@ -43,7 +44,7 @@ def identity_first(applications: DataFrame) -> DataFrame:
     """Move whichever identity columns the table has to the front."""
     columns = applications.columns
     identity = [name for name in IDENTITY_COLUMNS if name in columns]
-    return applications.selectExpr(*identity, *(f"`{name}`" for name in columns if name not in identity))
+    return applications.selectExpr(*identity, *(quoted(name) for name in columns if name not in identity))
 
 
 def mark_samples(labelled: DataFrame, markup: DataFrame) -> DataFrame:

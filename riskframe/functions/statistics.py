@@ -29,14 +29,16 @@ def statistic_names(specification: Specification, pattern: str = "{}") -> list[s
 
 
 def statistics(specification: Specification, pattern: str = "{}", where: str | None = None) -> list[Column]:
-    """The aggregates, as doubles under their :func:`statistic_names`.
+    """The aggregates under their :func:`statistic_names`. All but counts are doubles.
 
     ``where`` is an SQL condition that restricts them to a segment of each group, so that one ``groupBy`` serves any
     number of segments.
     """
     segment = f" FILTER (WHERE {where})" if where else ""
-    calls = [_AGGREGATES[name].format(quoted(column)) for column, names in specification.items() for name in names]
-    return [
-        F.expr(f"CAST({call}{segment} AS DOUBLE) AS {quoted(name)}")
-        for call, name in zip(calls, statistic_names(specification, pattern), strict=True)
+    calls = [
+        _AGGREGATES[name].format(f"CAST({quoted(column)} AS DOUBLE)") + segment
+        for column, names in specification.items()
+        for name in names
     ]
+    aliases = statistic_names(specification, pattern)
+    return [F.expr(f"{call} AS {quoted(alias)}") for call, alias in zip(calls, aliases, strict=True)]

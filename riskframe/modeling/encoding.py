@@ -1,7 +1,10 @@
-"""Features as the trees take them: one array of doubles per row, with nothing imputed.
+"""Features as the trees take them: one array of floats per row, with nothing imputed.
 
 MLlib's trees accept neither nulls nor text. A missing number becomes a value below all others, so that a split can
 set the missing apart. A text becomes the code of an unordered category, with codes for "missing" and "other".
+
+The last bits of a distributed sum depend on the order of its terms. Narrowing to 32 bits, and taking what is nearly
+zero as zero, keeps that noise out of the splits, so a rebuilt mart gives the same model.
 """
 
 import math
@@ -23,8 +26,9 @@ VECTOR = "_vector"
 MISSING_CODE = 0
 OTHER_CODE = 1
 MAX_CATEGORIES = 126
-MISSING_NUMBER = -2e300
-_LARGEST_NUMBER = 1e300
+MISSING_NUMBER = -(2.0**127)
+_LARGEST_NUMBER = 2.0**126
+_SMALLEST_NUMBER = 1e-9
 
 
 @dataclass(frozen=True)
@@ -73,16 +77,19 @@ class FeatureEncoding:
         mistyped = [name for name in self.features if (name in texts) != (name in self.categories)]
         if mistyped:
             raise ValueError(f"these features changed between text and number: {', '.join(mistyped)}")
-        return frame.withColumn(VALUES, F.expr(f"array({', '.join(map(self._value_sql, self.features))})"))
-
-    def _value_sql(self, feature: str) -> str:
-        column = quoted(feature)
-        if feature in self.categories:
-            known = f"CAST(array({', '.join(map(text_literal, self.categories[feature]))}) AS ARRAY<STRING>)"
-            return f"CAST(coalesce({OTHER_CODE} + array_position({known}, {column}), {MISSING_CODE}) AS DOUBLE)"
-        number = f"CAST({column} AS DOUBLE)"
-        finite = f"greatest(least({number}, {_LARGEST_NUMBER}), {-_LARGEST_NUMBER})"
-        return f"IF({column} IS NULL OR isnan({number}), {MISSING_NUMBER}, {finite})"
+        narrowed = f"""CAST(CASE
+            WHEN x IS NULL OR isnan(x) THEN {MISSING_NUMBER}
+            WHEN abs(x) < {_SMALLEST_NUMBER} THEN 0
+            ELSE greatest(least(x, {_LARGEST_NUMBER}), {-_LARGEST_NUMBER})
+            END AS FLOAT)"""
+        numbers = ", ".join(f"CAST({self._number_sql(feature)} AS DOUBLE)" for feature in self.features)
+        return frame.withColumn(VALUES, F.expr(f"transform(array({numbers}), x -> {narrowed})"))
+
+    def _number_sql(self, feature: str) -> str:
+        if feature not in self.categories:
+            return quoted(feature)
+        known = f"CAST(array({', '.join(map(text_literal, self.categories[feature]))}) AS ARRAY<STRING>)"
+        return f"coalesce({OTHER_CODE} + array_position({known}, {quoted(feature)}), {MISSING_CODE})"
 
     def picked_from(self, layout: "FeatureEncoding", column: str = VALUES) -> Column:
         """These features' values, out of an array that the wider encoding ``layout`` made."""

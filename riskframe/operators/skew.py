@@ -58,16 +58,11 @@ def cut_points(frame: DataFrame, position: Column) -> CutPoints | None:
     every_slice = F.filter(
         F.sort_array(F.collect_list("position")), lambda _, index: (index + 1) % _SAMPLES_PER_SLICE == 0
     )
-    text, count, distinct = (
-        sample.agg(every_slice.alias("cuts"))
-        .select(F.to_json("cuts"), F.size("cuts"), F.size(F.array_distinct(F.transform("cuts", _fingerprint))))
-        .first()
-    )
+    cuts = sample.agg(every_slice.alias("cuts"))
+    distinct_cuts = "size(array_distinct(transform(cuts, cut -> xxhash64(cut))))"
+    text, count, distinct = cuts.selectExpr("to_json(cuts)", "size(cuts)", distinct_cuts).first()
     if not count:
         return None
+    # Spark folds this into one literal, which spares building thousands of structs call by call.
     values = F.from_json(F.lit(text), ArrayType(positions.schema["position"].dataType))
     return CutPoints(values, count, repeat=distinct < count)
-
-
-def _fingerprint(value: Column) -> Column:
-    return F.xxhash64(value)

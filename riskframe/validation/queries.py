@@ -77,12 +77,12 @@ def recalibration_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bootstrap_mean_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the mean score differs from the default rate, per sample, by 10,000 resamples at 95% and 99%."""
-    return backtests.mean_difference_test(_by_sample(spark, data_dir), [SAMPLE])
+    return backtests.mean_difference_test(_scored(spark, data_dir))
 
 
 def paired_mean_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test of mean score against default rate with each score kept beside its outcome, which is more sensitive."""
-    return backtests.mean_difference_test(_by_sample(spark, data_dir), [SAMPLE], paired=True)
+    return backtests.mean_difference_test(_scored(spark, data_dir), paired=True)
 
 
 def age_terciles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,9 +95,7 @@ def test_mean_difference_intervals_agree_with_the_normal_limit(spark, data_dir,
 
 def test_pairing_cancels_what_scores_and_outcomes_share(spark):
     rows = scores_of(spark, [("ALL", at % 2, 0.98 * (at % 2) + 0.02) for at in range(200)])
-    unpaired, paired = (
-        backtests.mean_difference_test(rows, ["sample"], [95], 500, paired=paired).first() for paired in (False, True)
-    )
+    unpaired, paired = (backtests.mean_difference_test(rows, [95], 500, paired).first() for paired in (False, True))
     assert paired.significant and not unpaired.significant
     assert paired.ci_lower < paired.observed_diff < paired.ci_upper < 0.02
 
