@@ -51,8 +51,14 @@ class OrderedGroups:
             frame = materialize(frame.withColumn(_COPY, F.monotonically_increasing_id()))
             columns.append(F.col(_COPY))
             cuts = cut_points(frame, _position(keys, columns))
-        sliced = _with_slice(frame, _position(keys, columns), cuts) if cuts else frame.withColumn(_SLICE, F.lit(0))
-        return cls(sliced, tuple(keys), tuple(columns), is_cut=cuts is not None)
+        if not cuts:
+            return cls.uncut(frame, keys, columns)
+        return cls(_with_slice(frame, _position(keys, columns), cuts), tuple(keys), tuple(columns), is_cut=True)
+
+    @classmethod
+    def uncut(cls, frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> "OrderedGroups":
+        """Groups that are known to be small enough for one task each. Nothing is counted or sampled."""
+        return cls(frame.withColumn(_SLICE, F.lit(0)), tuple(keys), tuple(map(as_column, order)), is_cut=False)
 
     def accumulate(self, measures: Mapping[str, Column]) -> "OrderedGroups":
         """Add ``<name>_running``, the sum up to and including each row, and ``<name>_total``, its group's sum."""

@@ -7,7 +7,7 @@ never depend on it, and its size is bounded by ``MAX_SLICES`` however large the
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -21,12 +21,16 @@ _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 32
 
 
+def slice_count(spark: SparkSession, rows: int) -> int:
+    """How many slices this many rows make; 1 if a single task handles them with ease."""
+    smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
+    return max(1, min(rows // smallest, _SLICES_PER_PARTITION * shuffle_width(spark), MAX_SLICES))
+
+
 def _slice_sample(frame: DataFrame) -> DataFrame | None:
-    spark = frame.sparkSession
     rows = frame.count()
-    smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-    slices = min(rows // smallest, _SLICES_PER_PARTITION * shuffle_width(spark), MAX_SLICES)
-    if slices < 2:
+    slices = slice_count(frame.sparkSession, rows)
+    if slices == 1:
         return None
     return frame.sample(fraction=min(1.0, _SAMPLES_PER_SLICE * slices / rows), seed=0)
 
@@ -50,15 +54,18 @@ class CutPoints:
 
 
 def cut_points(frame: DataFrame, position: Column) -> CutPoints | None:
-    """Where to cut ``frame`` when it is ordered by the struct ``position``; ``None`` if it is too small to need it."""
-    positions = frame.select(position.alias("position"))
-    sample = _slice_sample(positions)
+    """Where to cut the large groups of ``frame``; ``None`` if it has none.
+
+    ``position`` is a struct that orders the table, and whose first field ``group`` tells the groups apart. A group is
+    large if it holds two successive slice boundaries. All other groups stay whole.
+    """
+    sample = _slice_sample(frame)
     if sample is None:
         return None
-    every_slice = F.filter(
-        F.sort_array(F.collect_list("position")), lambda _, index: (index + 1) % _SAMPLES_PER_SLICE == 0
-    )
-    cuts = sample.agg(every_slice.alias("cuts"))
+    positions = sample.select(position.alias("position"))
+    boundaries = f"filter(sort_array(collect_list(position)), (_, at) -> (at + 1) % {_SAMPLES_PER_SLICE} = 0)"
+    in_large_groups = "filter(cuts, (cut, at) -> cut.group IN (get(cuts, at - 1).group, get(cuts, at + 1).group))"
+    cuts = positions.selectExpr(f"{boundaries} AS cuts").selectExpr(f"{in_large_groups} AS cuts")
     distinct_cuts = "size(array_distinct(transform(cuts, cut -> xxhash64(cut))))"
     text, count, distinct = cuts.selectExpr("to_json(cuts)", "size(cuts)", distinct_cuts).first()
     if not count:

@@ -14,6 +14,7 @@ from riskframe.names import SCORE, SEED, TARGET
 from riskframe.operators.bootstrap import BLOCK, REPLICATE, percentile_intervals, summarise_blocks
 from riskframe.operators.joins import join_groups
 from riskframe.operators.ordered import OrderedGroups
+from riskframe.operators.skew import slice_count
 from riskframe.sources.workspace import cached, materialize
 
 _BINS_PER_LOG_ODDS = 512
@@ -34,8 +35,8 @@ def tally_scores(scored: DataFrame, keys: Sequence[str], score: str = SCORE) ->
     return scored.groupBy(*keys, F.col(score).alias("threshold")).agg(*_class_counts(score))
 
 
-def _from_the_top(tallies: DataFrame, keys: Sequence[str]) -> OrderedGroups:
-    ordered = OrderedGroups.of(tallies, keys, [-F.col("threshold")])
+def _from_the_top(tallies: DataFrame, keys: Sequence[str], are_small: bool = False) -> OrderedGroups:
+    ordered = (OrderedGroups.uncut if are_small else OrderedGroups.of)(tallies, keys, [-F.col("threshold")])
     return ordered.accumulate({"defaults": F.col("defaults"), "others": F.col("others"), "points": F.lit(1)})
 
 
@@ -52,28 +53,30 @@ def _sizes() -> list[Column]:
     return [F.sum(F.col("defaults") + F.col("others")).alias("n"), F.sum("defaults").alias("n_defaults")]
 
 
-def _metrics(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _metrics(steps: OrderedGroups) -> DataFrame:
     precision = F.try_divide("defaults_running", F.col("defaults_running") + F.col("others_running"))
     average_precision = F.try_divide(F.sum(precision * F.col("defaults")), F.sum("defaults"))
-    return (
-        _from_the_top(tallies, keys)
-        .rows.groupBy(*keys)
-        .agg(
-            *_sizes(),
-            _share_of_pairs(_ordered_pairs()).alias("roc_auc"),
-            F.when(F.sum("others") > 0, average_precision).alias("average_precision"),
-        )
+    return steps.rows.groupBy(*steps.keys).agg(
+        *_sizes(),
+        _share_of_pairs(_ordered_pairs()).alias("roc_auc"),
+        F.when(F.sum("others") > 0, average_precision).alias("average_precision"),
     )
 
 
-def ranking_metrics(scored: DataFrame, keys: Sequence[str] = (), score: str = SCORE) -> DataFrame:
+def ranking_metrics(
+    scored: DataFrame, keys: Sequence[str] = (), score: str = SCORE, largest_group: int | None = None
+) -> DataFrame:
     """``n``, ``n_defaults``, and the exact ``roc_auc`` and step-wise ``average_precision`` of each group.
 
-    Both measures are null for a group that lacks a class. The result is computed at once, so that searches which call
-    this hundreds of times leave no tallies behind.
+    Both measures are null for a group that lacks a class. Finding the large groups takes passes of its own over the
+    tallies, so those are cached and the result is computed at once. A caller who knows the number of rows in the
+    ``largest_group`` is spared all that if it is small.
     """
-    with cached(tally_scores(scored, keys, score)) as tallies:
-        return materialize(_metrics(tallies, keys))
+    tallies = tally_scores(scored, keys, score)
+    if largest_group is not None and slice_count(scored.sparkSession, largest_group) == 1:
+        return _metrics(_from_the_top(tallies, keys, are_small=True))
+    with cached(tallies):
+        return materialize(_metrics(_from_the_top(tallies, keys)))
 
 
 def curve_points(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -151,6 +154,6 @@ def roc_auc_intervals(
         .groupBy(*keys, REPLICATE)
         .agg(_share_of_pairs(F.col("pairs")).alias("roc_auc"))
     )
-    observed = _metrics(tallies, keys).where(F.col("roc_auc").isNotNull())
+    observed = _metrics(_from_the_top(tallies, keys)).where(F.col("roc_auc").isNotNull())
     intervals = percentile_intervals(resampled, keys, "roc_auc", [level])
     return join_groups(observed, intervals, keys).select(*keys, "n", "roc_auc", "ci_lower", "ci_upper")
