@@ -124,6 +124,11 @@ class TrainingSet:
         """The number of rows."""
         return sum(self.sizes.values())
 
+    @property
+    def fold_size(self) -> int:
+        """The number of rows in the largest fold."""
+        return math.ceil(self.size / self.n_folds)
+
     @property
     def partitions(self) -> int:
         """The number of tasks that suits one pass over these rows."""

@@ -1,7 +1,7 @@
 """Finding the groups that are too large for one task.
 
 A table is thought of as equal *slices*, a few for each shuffle partition. A sample of about 32 rows per slice shows
-which keys fill a slice by themselves and where to cut them. The sample steers only where rows are processed: results
+which keys fill two slices or more, and where to cut them. The sample steers only where rows are processed: results
 never depend on it, and its size is bounded by ``MAX_SLICES`` however large the table is.
 """
 
@@ -15,32 +15,37 @@ from riskframe.session import shuffle_width
 
 # Session setting: the number of rows that one task handles with ease, below which nothing is split.
 MIN_SLICE_ROWS_SETTING = "spark.riskframe.minSliceRows"
-MIN_SLICE_ROWS = 100_000
+MIN_SLICE_ROWS = 40_000
 MAX_SLICES = 16_384
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 32
 
 
-def slice_count(spark: SparkSession, rows: int) -> int:
+def _slice_count(spark: SparkSession, rows: int) -> int:
     """How many slices this many rows make; 1 if a single task handles them with ease."""
     smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
     return max(1, min(rows // smallest, _SLICES_PER_PARTITION * shuffle_width(spark), MAX_SLICES))
 
 
+def are_small_groups(spark: SparkSession, groups: int, rows_each: int) -> bool:
+    """Whether so many groups of at most ``rows_each`` rows all stay under two slices, so that none needs cutting."""
+    return _slice_count(spark, groups * rows_each) < 2 * groups
+
+
 def _slice_sample(frame: DataFrame) -> DataFrame | None:
     rows = frame.count()
-    slices = slice_count(frame.sparkSession, rows)
+    slices = _slice_count(frame.sparkSession, rows)
     if slices == 1:
         return None
     return frame.sample(fraction=min(1.0, _SAMPLES_PER_SLICE * slices / rows), seed=0)
 
 
 def hot_keys(frame: DataFrame, key: str) -> list:
-    """The non-null values of ``key`` that fill a slice or more. There are at most as many as there are slices."""
+    """The non-null values of ``key`` that fill two slices or more. There are fewer of them than slices."""
     sample = _slice_sample(frame.select(key))
     if sample is None:
         return []
-    frequent = sample.dropna().groupBy(key).count().where(F.col("count") >= _SAMPLES_PER_SLICE)
+    frequent = sample.dropna().groupBy(key).count().where(F.col("count") >= 2 * _SAMPLES_PER_SLICE)
     return sorted(row[key] for row in frequent.collect())
 
 

@@ -14,6 +14,10 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM compiles no method beyond 8,000 bytes, so wide stages are better off without whole-stage code.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The mart generates nearly 200 classes. In the default cache of 100, its tasks would keep compiling them anew.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # A task of the mart's last stage holds some 20 sorters and hash maps, and each reserves at least one page.
+    "spark.buffer.pageSize": "4m",
     # Recording the Python line of every Column is the main cost of declaring a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -5,11 +5,12 @@ The input is a table of ``line_id``, ``file_name``, ``line_no`` and ``line_text`
 
 from collections import defaultdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.csv_fields import inferred_type_sql, present_sql, split_fields, typed_sql, unquoted_sql
 from riskframe.functions.identifiers import quoted, text_literal
+from riskframe.operators.ordered import with_row_number
 from riskframe.sources.quarantine import set_aside
 from riskframe.sources.schemas import SCHEMAS, Schema
 from riskframe.sources.tables import write_table
@@ -18,6 +19,18 @@ from riskframe.sources.workspace import stage_table
 _LINE_COLUMNS = tuple(SCHEMAS["application_lines"])
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The table of lines of the text files under ``path``. A large file is read and numbered by many tasks."""
+    lines = spark.read.text(path).selectExpr(
+        "monotonically_increasing_id() AS line_id",
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS block_start",
+        "value AS line_text",
+    )
+    numbered = with_row_number(stage_table(lines, "raw-lines"), ["file_name"], ["block_start", "line_id"], "line_no")
+    return numbered.select(*_LINE_COLUMNS)
+
+
 def _records(lines: DataFrame, schema: Schema) -> DataFrame:
     """The lines other than empty ones and headers, with their ``fields``: null unless the line has the right shape."""
     line, first_name = F.col("line_text"), next(iter(schema))

@@ -14,7 +14,6 @@ from riskframe.names import SCORE, SEED, TARGET
 from riskframe.operators.bootstrap import BLOCK, REPLICATE, percentile_intervals, summarise_blocks
 from riskframe.operators.joins import join_groups
 from riskframe.operators.ordered import OrderedGroups
-from riskframe.operators.skew import slice_count
 from riskframe.sources.workspace import cached, materialize
 
 _BINS_PER_LOG_ODDS = 512
@@ -35,8 +34,8 @@ def tally_scores(scored: DataFrame, keys: Sequence[str], score: str = SCORE) ->
     return scored.groupBy(*keys, F.col(score).alias("threshold")).agg(*_class_counts(score))
 
 
-def _from_the_top(tallies: DataFrame, keys: Sequence[str], are_small: bool = False) -> OrderedGroups:
-    ordered = (OrderedGroups.uncut if are_small else OrderedGroups.of)(tallies, keys, [-F.col("threshold")])
+def _from_the_top(tallies: DataFrame, keys: Sequence[str], small_groups: bool = False) -> OrderedGroups:
+    ordered = (OrderedGroups.uncut if small_groups else OrderedGroups.of)(tallies, keys, [-F.col("threshold")])
     return ordered.accumulate({"defaults": F.col("defaults"), "others": F.col("others"), "points": F.lit(1)})
 
 
@@ -64,17 +63,17 @@ def _metrics(steps: OrderedGroups) -> DataFrame:
 
 
 def ranking_metrics(
-    scored: DataFrame, keys: Sequence[str] = (), score: str = SCORE, largest_group: int | None = None
+    scored: DataFrame, keys: Sequence[str] = (), score: str = SCORE, small_groups: bool = False
 ) -> DataFrame:
     """``n``, ``n_defaults``, and the exact ``roc_auc`` and step-wise ``average_precision`` of each group.
 
     Both measures are null for a group that lacks a class. Finding the large groups takes passes of its own over the
-    tallies, so those are cached and the result is computed at once. A caller who knows the number of rows in the
-    ``largest_group`` is spared all that if it is small.
+    tallies, so those are cached and the result is computed at once. A caller who knows that there are only
+    ``small_groups`` is spared all that.
     """
     tallies = tally_scores(scored, keys, score)
-    if largest_group is not None and slice_count(scored.sparkSession, largest_group) == 1:
-        return _metrics(_from_the_top(tallies, keys, are_small=True))
+    if small_groups:
+        return _metrics(_from_the_top(tallies, keys, small_groups))
     with cached(tallies):
         return materialize(_metrics(_from_the_top(tallies, keys)))
 

@@ -11,6 +11,7 @@ from riskframe.modeling import cross_validation, curves, importance, queries, se
 from riskframe.modeling.adversarial import OriginScores
 from riskframe.modeling.encoding import MISSING_CODE, MISSING_NUMBER, OTHER_CODE, VALUES
 from riskframe.modeling.folds import TrainingSet, assign_folds, in_sample, train_and_oos
+from riskframe.modeling.journal import open_journal
 from riskframe.modeling.model import fit_fold_models, fit_model
 from riskframe.modeling.settings import FINAL_MODEL, BoostingSettings
 from riskframe.sources.small_tables import small_table
@@ -315,6 +316,40 @@ def test_permutation_elimination_scores_as_if_every_model_were_fitted_anew(spark
     assert_same_table(selection.history_table(spark, candidates).select(afresh.columns), afresh)
 
 
+def test_a_journal_answers_only_the_same_question_on_the_same_rows(spark, tmp_path):
+    folder, rows = str(tmp_path), spark.range(50).selectExpr("id", "array(id / 7, NULL) AS values")
+    first = [0.1 + 0.2, None, {"it's": 3}]
+    assert open_journal(folder, rows)("question", lambda: first) == first
+    assert open_journal(folder, rows.repartition(3))("question", lambda: "again") == first
+    for marker in tmp_path.rglob("_SUCCESS"):
+        marker.unlink()
+    assert open_journal(folder, rows)("question", lambda: "redone") == "redone"
+    assert open_journal(folder, rows)("another question", lambda: "new") == "new"
+    assert open_journal(folder, rows.withColumn("id", -F.col("id")))("question", lambda: "other rows") == "other rows"
+
+
+def test_a_stopped_elimination_goes_on_where_it_was(prepared, training, tmp_path, monkeypatch):
+    journal, fitted = open_journal(str(tmp_path), training.rows, prepared[1]), []
+    settings = replace(SMALL_MODEL, n_estimators=2, colsample_bytree=0.9)
+
+    def eliminate(stop_at=None, **options):
+        def fit(part, settings, features):
+            if len(features) == stop_at:
+                raise InterruptedError
+            fitted.append(len(features))
+            return fit_model(part, settings, features)
+
+        fitted.clear()
+        monkeypatch.setattr(selection, "fit_model", fit)
+        return selection.eliminate_by_permutation(*prepared, settings, min_features=5, **options)
+
+    with pytest.raises(InterruptedError):
+        eliminate(stop_at=5, journal=journal)
+    resumed = eliminate(journal=journal)
+    assert set(fitted) == {5}
+    assert resumed == eliminate()
+
+
 def test_the_shortest_list_near_the_best_is_chosen():
     candidates = [
         selection.Candidate(FEATURES[:size], cross_validation.FeatureSetScore(score, 0.0, 0.0), size, "")
@@ -333,6 +368,35 @@ def test_proposals_cover_every_range_evenly():
     assert all(200 <= each.n_estimators <= 600 and 20 <= each.min_child_samples <= 2000 for each in proposals)
 
 
+def test_later_waves_close_in_on_the_best_settings():
+    def score(settings):
+        return 0.8 - abs(settings.colsample_bytree - 0.6) - 0.1 * settings.is_unbalance
+
+    search, trials, sizes = tuning.Search(n_trials=130), [], []
+    while len(trials) < search.n_trials:
+        wave = search.next_wave(trials)
+        sizes.append(len(wave))
+        trials += [tuning.Trial(settings, score(settings), 1) for settings in wave]
+    assert sizes == [40, 40, 40, 10]
+    assert all(abs(settings.colsample_bytree - 0.6) < 0.02 and not settings.is_unbalance for settings in wave)
+    assert all(200 <= trial.settings.n_estimators <= 600 for trial in trials)
+
+
+def test_a_restarted_search_fits_only_its_remaining_trials(training, tmp_path, monkeypatch):
+    halves, fitted = training.refolded(2), []
+    journal = open_journal(str(tmp_path), halves.rows)
+    search = tuning.Search(3, n_estimators=(1, 2), num_leaves=(2, 4), base=SMALL_MODEL, wave_size=2)
+    first_wave = tuning.run_trials(halves, replace(search, n_trials=2), journal)
+
+    def fit(training, fold, settings, patience):
+        fitted.append(settings)
+        return curves.fit_with_early_stop(training, fold, settings, patience)
+
+    monkeypatch.setattr(tuning, "fit_with_early_stop", fit)
+    *recalled, last = tuning.run_trials(halves, search, journal)
+    assert recalled == first_wave and fitted == [last.settings] * 2
+
+
 def test_a_trials_score_is_that_of_its_stopped_fold_models(training):
     halves = training.refolded(2)
     search = tuning.Search(2, n_estimators=(3, 6), num_leaves=(2, 8), base=SMALL_MODEL, patience=2)

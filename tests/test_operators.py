@@ -14,7 +14,7 @@ from riskframe.operators.dictionary import apply_dictionary, learn_dictionary
 from riskframe.operators.joins import having_keys, join_all, look_up
 from riskframe.operators.ordered import OrderedGroups, first_rows, newest_first, with_row_number
 from riskframe.operators.quantiles import exact_quantiles
-from riskframe.operators.skew import hot_keys
+from riskframe.operators.skew import are_small_groups, hot_keys
 from riskframe.sources.small_tables import small_table
 from tests.helpers import assert_same_table, plan_of, rows_of, session_settings
 
@@ -56,6 +56,19 @@ def test_one_huge_group_is_numbered_by_many_tasks(spark, small_slices, day):
     assert max(Counter(tasks).values()) < 20_000 / 3
 
 
+def test_a_large_table_of_small_groups_takes_a_plain_window(spark, small_slices):
+    numbered = with_row_number(spark.range(20_000).selectExpr("id", "id DIV 4 AS key"), ["key"], ["id"], "n")
+    assert all(row.n == row.id % 4 + 1 for row in numbered.collect())
+    assert "Join" not in plan_of(numbered)
+
+
+def test_groups_are_small_if_they_have_few_rows_or_a_small_share(spark):
+    assert are_small_groups(spark, 1, 1000) and are_small_groups(spark, 10_000, 10**6)
+    assert not are_small_groups(spark, 3, 10**9)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "20000"}):
+        assert not are_small_groups(spark, 500, 10**9)
+
+
 def test_first_rows_are_limited_before_the_shuffle(spark):
     frame = small_table(spark, "key int, day int", [(1, -3), (1, None), (1, -1), (1, -2), (2, None)]).repartition(3)
     latest = first_rows(frame, ["key"], newest_first("day"), 2, "n")
