@@ -7,7 +7,7 @@ from riskframe.functions.arithmetic import days_past_due, difference, flag
 from riskframe.functions.statistics import ROLL_UP, statistic_names, statistics
 from riskframe.names import CLIENT, INSTALMENT, LOAN
 from riskframe.operators.joins import look_up
-from riskframe.operators.skew import hot_keys
+from riskframe.operators.skew import hot_groups, hot_keys
 
 DUE_DAY = "days_instalment"
 PAID_DAY = "days_entry_payment"
@@ -91,9 +91,10 @@ def _context_by_window(payments: DataFrame) -> DataFrame:
 
 
 def _context_by_join(payments: DataFrame) -> DataFrame:
+    hot_days, hot_instalments = hot_groups(payments, [CLIENT, DUE_DAY], INSTALMENT)
     due_days = rank_due_days(payments.groupBy(CLIENT, DUE_DAY).agg(F.count("*").alias("n_rows")))
-    ranked = look_up(payments, due_days.drop("n_rows"), [CLIENT, DUE_DAY])
-    return look_up(ranked, reconcile_instalments(payments).drop("amt_due"), INSTALMENT)
+    ranked = look_up(payments, due_days.drop("n_rows"), [CLIENT, DUE_DAY], hot_days)
+    return look_up(ranked, reconcile_instalments(payments).drop("amt_due"), INSTALMENT, hot_instalments)
 
 
 def rank_due_days(days: DataFrame) -> DataFrame:
@@ -117,7 +118,8 @@ def payment_history(payments: DataFrame) -> DataFrame:
     """
     # Stating once what the joins below would each infer lets both uses of the flags share one shuffle.
     flagged = _flagged(payments.where(F.col(CLIENT).isNotNull() & F.col(LOAN).isNotNull()))
-    holdings = look_up(payments.select(CLIENT, LOAN).distinct(), loan_profiles(flagged), [LOAN])
+    (hot_loans,) = hot_groups(payments, [LOAN])
+    holdings = look_up(payments.select(CLIENT, LOAN).distinct(), loan_profiles(flagged), [LOAN], hot_loans)
     over_loans = holdings.groupBy(CLIENT).agg(*statistics(dict.fromkeys(LOAN_MEASURES, ROLL_UP), "inst_glob_{}"))
     aggregates = [
         aggregate

@@ -7,11 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.identifiers import quoted
+from riskframe.operators.skew import HotGroups, hot_groups
 
 BROADCAST_BYTES = 8 << 20
 
 _BYTES_PER_ROW = 48
 _KEY_HASH = "_key_hash"
+_SALT = "_salt"
 _WIDE_TABLE_COLUMNS = 8
 
 
@@ -32,24 +34,40 @@ def join_all(spine: DataFrame, tables: Iterable[DataFrame], key: str) -> DataFra
     return joined.selectExpr(*columns)
 
 
-def _splittable_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """A join whose hot partitions adaptive execution is free to split.
+def _balanced_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: HotGroups | None = None
+) -> DataFrame:
+    """A join in which no frequent key of ``rows`` is left to one task.
 
-    It does so only if both sides come straight from a shuffle, which an aggregate on the join keys does not, and if
-    no later step relies on the join's partitioning. Joining on the keys' hash as well ensures both.
+    Hot keys are salted with the partition that a row comes from, which stays the same when a lost task runs again.
+    They are found by counting rows: adaptive execution goes by compressed bytes, and so overlooks a group of copies.
+    It does split what skew remains, because joining on the keys' hash too keeps other steps from relying on the join's
+    partitioning.
     """
     left, right = (side.withColumn(_KEY_HASH, F.xxhash64(*keys)) for side in (rows, table))
-    return left.join(right, [*keys, _KEY_HASH], how).drop(_KEY_HASH)
-
-
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Attach a table of one row per key to ``rows``, among which one key may be very frequent."""
-    return _splittable_join(rows, table, keys, "left")
+    added = [_KEY_HASH]
+    if hot is None:
+        (hot,) = hot_groups(rows, keys)
+    if hot:
+        hashes, slices = ", ".join(f"{key}L" for key in hot), ", ".join(map(str, hot.values()))
+        salts = f"IF({_KEY_HASH} IN ({hashes}), map_from_arrays(array({hashes}), array({slices}))[{_KEY_HASH}], 1)"
+        left = left.withColumn(_SALT, F.expr(f"spark_partition_id() % {salts}"))
+        right = right.withColumn(_SALT, F.expr(f"explode(sequence(0, {salts} - 1))"))
+        added.append(_SALT)
+    return left.join(right, [*keys, *added], how).drop(*added)
+
+
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: HotGroups | None = None) -> DataFrame:
+    """Attach a table of one row per key to ``rows``, among which one key may be very frequent.
+
+    ``rows`` is counted and sampled to find such keys. If it is costly to compute, pass those of its source as ``hot``.
+    """
+    return _balanced_join(rows, table, keys, "left", hot)
 
 
 def having_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The ``rows`` whose keys are in the table ``wanted``. One key may be very frequent among them."""
-    return _splittable_join(rows, wanted, wanted.columns, "left_semi")
+    return _balanced_join(rows, wanted, wanted.columns, "left_semi")
 
 
 def look_up_measured(rows: DataFrame, table: DataFrame, keys: Sequence[str], table_bytes: int) -> DataFrame:

@@ -5,6 +5,7 @@ which keys fill two slices or more, and where to cut them. The sample steers onl
 never depend on it, and its size is bounded by ``MAX_SLICES`` however large the table is.
 """
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,9 @@ MAX_SLICES = 16_384
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 32
 
+# The number of slices that each large group fills, by the xxhash64 of its keys.
+HotGroups = Mapping[int, int]
+
 
 def _slice_count(spark: SparkSession, rows: int) -> int:
     """How many slices this many rows make; 1 if a single task handles them with ease."""
@@ -40,13 +44,24 @@ def _slice_sample(frame: DataFrame) -> DataFrame | None:
     return frame.sample(fraction=min(1.0, _SAMPLES_PER_SLICE * slices / rows), seed=0)
 
 
+def _slices_filled(frame: DataFrame, keys: Sequence[Column]) -> list[dict]:
+    """For each of some expressions of one type, the slices that each value fills, if that is two or more."""
+    filled = [{} for _ in keys]
+    if (sample := _slice_sample(frame)) is not None:
+        counts = sample.select(F.posexplode(F.array(*keys)).alias("at", "key")).dropna().groupBy("at", "key").count()
+        for at, key, count in counts.where(F.col("count") >= 2 * _SAMPLES_PER_SLICE).collect():
+            filled[at][key] = count // _SAMPLES_PER_SLICE
+    return filled
+
+
 def hot_keys(frame: DataFrame, key: str) -> list:
     """The non-null values of ``key`` that fill two slices or more. There are fewer of them than slices."""
-    sample = _slice_sample(frame.select(key))
-    if sample is None:
-        return []
-    frequent = sample.dropna().groupBy(key).count().where(F.col("count") >= 2 * _SAMPLES_PER_SLICE)
-    return sorted(row[key] for row in frequent.collect())
+    return sorted(_slices_filled(frame, [F.col(key)])[0])
+
+
+def hot_groups(frame: DataFrame, *groupings: Sequence[str]) -> list[HotGroups]:
+    """The groups that fill two slices or more under each list of key columns, from one sample."""
+    return _slices_filled(frame, [F.xxhash64(*keys) for keys in groupings])
 
 
 @dataclass(frozen=True)

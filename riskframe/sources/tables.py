@@ -3,6 +3,7 @@
 Writers replace only the table that they name, never the folder around it.
 """
 
+import threading
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field, replace
 
@@ -13,6 +14,7 @@ from riskframe.operators.columns import nan_to_null
 from riskframe.sources.csv_files import infer_source_schema, read_source_csv
 from riskframe.sources.files import exists
 from riskframe.sources.schemas import SCHEMAS, Schema, ddl
+from riskframe.sources.workspace import stage_table
 
 
 def read_table(spark: SparkSession, folder: str, name: str, schema: Schema | None = None) -> DataFrame:
@@ -32,7 +34,8 @@ class Tables(Mapping[str, DataFrame]):
     """The lender's source tables in one folder, opened on demand with their declared schemas.
 
     Jobs take any mapping from table name to DataFrame, so a plain ``dict`` of catalog tables serves as well.
-    A table is read from CSV if the folder has it in that form only.
+    A table is read from CSV if the folder has it in that form only. Jobs scan a table several times, so its text is
+    parsed once, when it is first opened, into Parquet in shared scratch space.
 
     Attributes:
         elsewhere: The folders of tables that do not lie in ``folder``.
@@ -46,6 +49,8 @@ class Tables(Mapping[str, DataFrame]):
     elsewhere: Mapping[str, str] = field(default_factory=dict)
     multi_line: bool = False
     nan_is_missing: bool = False
+    _parsed: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
+    _parsing: threading.Lock = field(default_factory=threading.Lock, init=False, repr=False, compare=False)
 
     def with_own_form(self) -> "Tables":
         """The same tables, with whatever columns the labelled applications have in place of the declared form."""
@@ -67,7 +72,11 @@ class Tables(Mapping[str, DataFrame]):
     def __getitem__(self, name: str) -> DataFrame:
         schema = self.schemas[name]
         if csv_path := self._csv_path(name):
-            return read_source_csv(self.spark, csv_path, schema, self.multi_line)
+            with self._parsing:
+                if name not in self._parsed:
+                    rows = read_source_csv(self.spark, csv_path, schema, self.multi_line)
+                    self._parsed[name] = stage_table(rows, name)
+            return self._parsed[name]
         table = read_table(self.spark, self._home(name), name, schema)
         return nan_to_null(table) if self.nan_is_missing else table
 

@@ -139,12 +139,13 @@ def test_a_saved_model_loads_unchanged(spark, mart, model, tmp_path):
         store.load_model(spark, folder)
     shorter = model.first_trees(spark, 2)
     for saved in (shorter, model):
-        store.save_model(spark, saved, folder, store.Provenance("risk team", cv_score=0.75))
+        store.save_model(spark, saved, folder, store.Provenance("risk team", cv_score=0.75, notes={"use": "pilot"}))
         loaded = store.load_model(spark, folder)
         assert (loaded.encoding, loaded.settings) == (saved.encoding, saved.settings)
         assert scores_of(loaded, mart) == scores_of(saved, mart)
     described = store.read_metadata(spark, folder).drop("created_at", "data_sources").first()
     assert tuple(described) == ("risk team", in_sample(mart, "TRAIN").count(), 6, list(FEATURES), 0.75, None)
+    assert store.read_notes(spark, folder) == {"use": "pilot"}
 
     shorter.ensemble.write().overwrite().save(f"{folder}/trees")
     with pytest.raises(ValueError, match="different models"):

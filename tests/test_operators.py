@@ -93,9 +93,20 @@ def test_adaptive_execution_splits_the_hot_key_of_a_join(spark):
         joined = look_up(rows, rows.groupBy("key").count(), ["key"])
         assert Counter(row["count"] for row in joined.collect()) == {1: 6000, 54_000: 54_000}
         assert "skew=true" in plan_of(joined)
-        counted = having_keys(rows, spark.range(20_000).toDF("key")).groupBy("key").count()
-        assert len(counted.collect()) == 2001
-        assert "skew=true" in plan_of(counted)
+        summed = having_keys(rows, spark.range(20_000).toDF("key")).groupBy("key").sum("id")
+        assert len(summed.collect()) == 2001
+        assert "skew=true" in plan_of(summed)
+
+
+def test_a_join_spreads_copies_that_adaptive_execution_overlooks(spark, small_slices):
+    rows = spark.range(0, 60_000, 1, 24).selectExpr("CASE id % 10 WHEN 0 THEN id WHEN 1 THEN NULL ELSE 1 END AS key")
+    with session_settings(spark, NO_BROADCAST | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        joined = look_up(rows, rows.groupBy("key").count(), ["key"]).select("count", F.spark_partition_id()).collect()
+        kept = having_keys(rows, spark.range(20).toDF("key")).select("key", F.spark_partition_id()).collect()
+    assert Counter(count for count, _ in joined) == {1: 6000, None: 6000, 48_000: 48_000}
+    assert Counter(key for key, _ in kept) == {0: 1, 10: 1, 1: 48_000}
+    for result in (joined, kept):
+        assert max(Counter(task for _, task in result).values()) < len(result) / 3
 
 
 def test_joined_tables_keep_their_columns_and_types_whatever_their_width(spark):

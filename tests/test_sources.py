@@ -155,3 +155,11 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_pieces(spark, any_slice
     expected = {(name, number): line for name, lines in files.items() for number, line in enumerate(lines, start=1)}
     assert {(row.file_name.split("/")[-1], row.line_no): row.line_text for row in found} == expected
     assert len({row.line_id for row in found}) == len(expected)
+
+
+def test_a_csv_source_is_parsed_once(spark, tmp_path):
+    (tmp_path / "train_markup.csv").write_text("SK_ID_CURR,SAMPLE\n1,OOS\n")
+    tables = Tables(spark, str(tmp_path))
+    first, second = tables["train_markup"], tables["train_markup"]
+    assert rows_of(second) == [(1, "OOS")]
+    assert first.inputFiles() == second.inputFiles() and all(path.endswith(".parquet") for path in first.inputFiles())
