@@ -93,6 +93,12 @@ def shapley_summary(spark: SparkSession, data_dir: str, settings: BoostingSettin
     return shapley.strongest_contributors(shapley_contributions(spark, data_dir, settings))
 
 
+def shapley_directions(spark: SparkSession, data_dir: str, settings: BoostingSettings = FINAL_MODEL) -> DataFrame:
+    """Whether higher and missing values of each feature raise or lower the OOS scores."""
+    model, mart = _model_and_mart(spark, data_dir, settings)
+    return shapley.effect_directions(model, in_sample(mart, OOS))
+
+
 def oof_predictions(spark: SparkSession, data_dir: str, settings: BoostingSettings = FINAL_MODEL) -> DataFrame:
     """Every TRAIN, OOS and test application, scored only by fold models that never saw it."""
     tables = Tables(spark, data_dir)

@@ -12,7 +12,6 @@ from riskframe.operators.skew import HotGroups, hot_groups
 BROADCAST_BYTES = 8 << 20
 
 _BYTES_PER_ROW = 48
-_KEY_HASH = "_key_hash"
 _SALT = "_salt"
 _WIDE_TABLE_COLUMNS = 8
 
@@ -41,20 +40,19 @@ def _balanced_join(
 
     Hot keys are salted with the partition that a row comes from, which stays the same when a lost task runs again.
     They are found by counting rows: adaptive execution goes by compressed bytes, and so overlooks a group of copies.
-    It does split what skew remains, because joining on the keys' hash too keeps other steps from relying on the join's
-    partitioning.
     """
-    left, right = (side.withColumn(_KEY_HASH, F.xxhash64(*keys)) for side in (rows, table))
-    added = [_KEY_HASH]
     if hot is None:
         (hot,) = hot_groups(rows, keys)
-    if hot:
-        hashes, slices = ", ".join(f"{key}L" for key in hot), ", ".join(map(str, hot.values()))
-        salts = f"IF({_KEY_HASH} IN ({hashes}), map_from_arrays(array({hashes}), array({slices}))[{_KEY_HASH}], 1)"
-        left = left.withColumn(_SALT, F.expr(f"spark_partition_id() % {salts}"))
-        right = right.withColumn(_SALT, F.expr(f"explode(sequence(0, {salts} - 1))"))
-        added.append(_SALT)
-    return left.join(right, [*keys, *added], how).drop(*added)
+    if not hot:
+        return rows.join(table, list(keys), how)
+    own = f"xxhash64({', '.join(map(quoted, keys))})"
+    hashes, slices = ", ".join(f"{key}L" for key in hot), ", ".join(map(str, hot.values()))
+    salts = f"IF({own} IN ({hashes}), map_from_arrays(array({hashes}), array({slices}))[{own}], 1)"
+    salted = rows.withColumn(_SALT, F.expr(f"spark_partition_id() % {salts}"))
+    # Equal keys have equal hashes only if they are of one type.
+    alike = table.withColumns({key: F.col(quoted(key)).try_cast(rows.schema[key].dataType) for key in keys})
+    copies = alike.withColumn(_SALT, F.expr(f"explode(sequence(0, {salts} - 1))"))
+    return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: HotGroups | None = None) -> DataFrame:

@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # The mart generates nearly 200 classes. In the default cache of 100, its tasks would keep compiling them anew.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Equal stages of different queries then share one class, which the JVM has to optimise only once.
+    "spark.sql.codegen.useIdInClassName": "false",
     # A task of the mart's last stage holds some 20 sorters and hash maps, and each reserves at least one page.
     "spark.buffer.pageSize": "4m",
     # Recording the Python line of every Column is the main cost of declaring a wide plan.

@@ -253,6 +253,20 @@ def test_shapley_values_equal_the_sum_over_all_coalitions(spark, mart, model):
     assert rows_of(top, "feature_rank", "feature") == list(enumerate(sizes.index[:3], start=1))
 
 
+def test_effect_directions_follow_from_the_contributions(mart, model):
+    directions = {row.feature: row for row in shapley.effect_directions(model, mart).collect()}
+    values = mart.toPandas().set_index("sk_id_curr")
+    explained = shapley.explain_scores(model, mart).toPandas()
+    contributions = explained.pivot(index="sk_id_curr", columns="feature", values="contribution")
+    for name in ("strong", "weak"):
+        assert 0.5 < directions[name].value_correlation == pytest.approx(values[name].corr(contributions[name]))
+    for name in ("gappy", "kind"):
+        of_missing = contributions[name][values[name].isna()]
+        assert directions[name][-2:] == pytest.approx((len(of_missing), of_missing.mean()))
+    assert directions["gappy"].missing_contribution > 0 and directions["kind"].value_correlation is None
+    assert directions["constant"][1:] == (0.0, None, 0, None)
+
+
 def test_a_model_without_splits_explains_nothing(mart, training):
     explained = shapley.explain_scores(fit_model(training, SMALL_MODEL, ["constant"]), mart)
     assert set(rows_of(explained, "contribution")) == {(0.0,)}

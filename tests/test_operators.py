@@ -56,6 +56,13 @@ def test_one_huge_group_is_numbered_by_many_tasks(spark, small_slices, day):
     assert max(Counter(tasks).values()) < 20_000 / 3
 
 
+def test_results_hold_when_a_recomputed_partition_comes_in_another_order(spark, small_slices):
+    rows = spark.range(0, 9000, 1, 6).selectExpr("IF(id % 3 = 0, id, -1) AS key", "IF(id % 2 = 0, id, 7) AS day")
+    unsteady = rows.sortWithinPartitions(F.expr("java_method('java.lang.Math', 'random')"))
+    expected = rows.selectExpr("*", "CAST(row_number() OVER (PARTITION BY key ORDER BY day) AS BIGINT) AS n")
+    assert_same_table(with_row_number(unsteady, ["key"], ["day"], "n"), expected)
+
+
 def test_a_large_table_of_small_groups_takes_a_plain_window(spark, small_slices):
     numbered = with_row_number(spark.range(20_000).selectExpr("id", "id DIV 4 AS key"), ["key"], ["id"], "n")
     assert all(row.n == row.id % 4 + 1 for row in numbered.collect())
@@ -83,23 +90,18 @@ def test_hot_keys_are_sought_only_in_large_tables(spark, request):
     assert hot_keys(frame, "key") == [-1]
 
 
-def test_adaptive_execution_splits_the_hot_key_of_a_join(spark):
-    rows = spark.range(0, 60_000, 1, 8).selectExpr("id", "IF(id % 10 = 0, id, 1) AS key")
-    tiny_partitions = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10kb",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10kb",
-    }
-    with session_settings(spark, NO_BROADCAST | tiny_partitions):
+def test_a_look_up_without_hot_keys_reuses_the_partitioning_of_an_aggregate(spark, small_slices):
+    rows = spark.range(0, 60_000, 1, 8).selectExpr("id", "id % 1000 AS key")
+    with session_settings(spark, NO_BROADCAST):
         joined = look_up(rows, rows.groupBy("key").count(), ["key"])
-        assert Counter(row["count"] for row in joined.collect()) == {1: 6000, 54_000: 54_000}
-        assert "skew=true" in plan_of(joined)
-        summed = having_keys(rows, spark.range(20_000).toDF("key")).groupBy("key").sum("id")
-        assert len(summed.collect()) == 2001
-        assert "skew=true" in plan_of(summed)
+        assert Counter(row["count"] for row in joined.collect()) == {60: 60_000}
+        assert plan_of(joined).count("Exchange") == 2
 
 
-def test_a_join_spreads_copies_that_adaptive_execution_overlooks(spark, small_slices):
-    rows = spark.range(0, 60_000, 1, 24).selectExpr("CASE id % 10 WHEN 0 THEN id WHEN 1 THEN NULL ELSE 1 END AS key")
+@pytest.mark.parametrize("key_type", ["bigint", "int"])
+def test_a_join_spreads_a_hot_key_even_if_its_rows_are_copies(spark, small_slices, key_type):
+    key = f"CAST(CASE id % 10 WHEN 0 THEN id WHEN 1 THEN NULL ELSE 1 END AS {key_type}) AS key"
+    rows = spark.range(0, 60_000, 1, 24).selectExpr(key)
     with session_settings(spark, NO_BROADCAST | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         joined = look_up(rows, rows.groupBy("key").count(), ["key"]).select("count", F.spark_partition_id()).collect()
         kept = having_keys(rows, spark.range(20).toDF("key")).select("key", F.spark_partition_id()).collect()
