@@ -33,8 +33,8 @@ def join_all(spine: DataFrame, tables: Iterable[DataFrame], key: str) -> DataFra
     return joined.selectExpr(*columns)
 
 
-def _balanced_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot: HotGroups | None = None
+def balanced_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotGroups | None = None
 ) -> DataFrame:
     """A join in which no frequent key of ``rows`` is left to one task.
 
@@ -60,12 +60,12 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: HotGrou
 
     ``rows`` is counted and sampled to find such keys. If it is costly to compute, pass those of its source as ``hot``.
     """
-    return _balanced_join(rows, table, keys, "left", hot)
+    return balanced_join(rows, table, keys, "left", hot)
 
 
 def having_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The ``rows`` whose keys are in the table ``wanted``. One key may be very frequent among them."""
-    return _balanced_join(rows, wanted, wanted.columns, "left_semi")
+    return balanced_join(rows, wanted, wanted.columns, "left_semi")
 
 
 def look_up_measured(rows: DataFrame, table: DataFrame, keys: Sequence[str], table_bytes: int) -> DataFrame:

@@ -5,14 +5,15 @@ from pyspark.sql import SparkSession
 COMMIT_MARKER = "_SUCCESS"
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
@@ -23,7 +24,7 @@ def is_committed(spark: SparkSession, path: str) -> bool:
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if the folder is absent."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))

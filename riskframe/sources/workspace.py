@@ -4,14 +4,20 @@ import posixpath
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskframe.sources.files import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Stores a DataFrame, and returns the stored copy.
+Stage = Callable[[DataFrame], DataFrame]
+
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SETUP = threading.Lock()
 
 
@@ -51,6 +57,40 @@ def stage_table(frame: DataFrame, purpose: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Stage]:
+    """A function that stages tables for the length of a block, in a new folder that is deleted afterwards.
+
+    Whatever is to outlive the block has to be materialized or written inside it.
+    """
+    folder = new_folder(spark, "scratch")
+
+    def stage(frame: DataFrame) -> DataFrame:
+        path = f"{folder}/{uuid.uuid4().hex}"
+        with _shuffles_released(spark):
+            frame.write.parquet(path, compression="zstd")
+        return spark.read.schema(frame.schema).parquet(path)
+
+    try:
+        yield stage
+    finally:
+        file_system, location = locate(spark, folder)
+        file_system.delete(location, True)
+
+
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a job's shuffle files when the job ends, not at some later garbage collection."""
+    if spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors for the length of a block. Its lineage stays, so lost parts are recomputed."""
