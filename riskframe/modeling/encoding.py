@@ -1,15 +1,15 @@
 """Features as the trees take them: one array of floats per row, with nothing imputed.
 
-MLlib's trees accept neither nulls nor text. A missing number becomes a value below all others, so that a split can
-set the missing apart. A text becomes the code of an unordered category, with codes for "missing" and "other".
+MLlib's trees accept neither nulls nor text. A missing number becomes a value below all others. Rare ones would share
+their bin with the lowest numbers, so the trees also get a marker by which one split sets the missing apart. A text
+becomes the code of an unordered category: one for each value seen in training, and two for "missing" and "other".
 
 The last bits of a distributed sum depend on the order of its terms. Narrowing to 32 bits, and taking what is nearly
 zero as zero, keeps that noise out of the splits, so a rebuilt mart gives the same model.
 """
 
-import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -18,14 +18,16 @@ from pyspark.sql import functions as F
 from riskframe.functions.identifiers import quoted, text_literal
 from riskframe.names import IDENTITY_COLUMNS
 from riskframe.operators.columns import categorical_columns, melt
-from riskframe.operators.ordered import first_rows
+from riskframe.sources.workspace import cached
 
 VALUES = "_values"
 VECTOR = "_vector"
 
 MISSING_CODE = 0
 OTHER_CODE = 1
-MAX_CATEGORIES = 126
+# The trees keep a histogram bin for each category, and the model carries all of their texts.
+MAX_CATEGORIES = 4096
+MAX_CATEGORY_BYTES = 1 << 20
 MISSING_NUMBER = -(2.0**127)
 _LARGEST_NUMBER = 2.0**126
 _SMALLEST_NUMBER = 1e-9
@@ -33,27 +35,30 @@ _SMALLEST_NUMBER = 1e-9
 
 @dataclass(frozen=True)
 class FeatureEncoding:
-    """A model's features in order, and for each categorical one the values that have a code of their own."""
+    """A model's features in order, the known values of the categorical ones, and the ``marked`` numbers.
+
+    A number is marked if it was missing in some row of the training data.
+    """
 
     features: tuple[str, ...]
     categories: Mapping[str, tuple[str, ...]]
+    marked: tuple[str, ...] = ()
 
     @classmethod
-    def learn(cls, rows: DataFrame, features: Sequence[str], max_categories: int = MAX_CATEGORIES) -> "FeatureEncoding":
-        """Give codes to the most frequent values of the text features. Labels play no part.
-
-        Trees overfit small categories, so those under twice the square root of the row count share the code "other".
-        """
+    def learn(cls, rows: DataFrame, features: Sequence[str]) -> "FeatureEncoding":
+        """Give a code to every value of the text features, and mark the numbers with gaps. Labels play no part."""
         if not features or len(set(features) - set(IDENTITY_COLUMNS)) < len(features):
             raise ValueError(f"features must be one or more distinct columns other than {', '.join(IDENTITY_COLUMNS)}")
-        categories = {name: [] for name in categorical_columns(rows) if name in features}
-        if categories:
-            texts = melt(rows, [], list(categories), "feature", "category", "string").dropna()
-            counts = texts.groupBy("feature", "category").count().where(F.col("count") >= 2 * math.sqrt(rows.count()))
-            frequent = first_rows(counts, ["feature"], [-F.col("count"), "category"], max_categories, "place")
-            for feature, category in sorted(frequent.select("feature", "category").collect()):
-                categories[feature].append(category)
-        return cls(tuple(features), {name: tuple(values) for name, values in categories.items()})
+        texts = [name for name in categorical_columns(rows) if name in features]
+        unmarked = cls(tuple(features), _categories(rows, texts) if texts else {})
+        cells = unmarked.encode(rows).select(F.posexplode(VALUES).alias("place", "value"))
+        gaps = cells.where(F.col("value") == MISSING_NUMBER).select("place").distinct().collect()
+        return replace(unmarked, marked=tuple(features[place] for (place,) in sorted(gaps)))
+
+    @property
+    def sources(self) -> list[int]:
+        """For each entry of :meth:`vector`, the place of the feature that it comes from."""
+        return [*range(len(self.features)), *map(self.features.index, self.marked)]
 
     @property
     def code_counts(self) -> dict[str, int]:
@@ -66,7 +71,8 @@ class FeatureEncoding:
         if unknown:
             raise ValueError(f"not among the encoded features: {', '.join(sorted(unknown))}")
         kept = tuple(name for name in self.features if name in features)
-        return FeatureEncoding(kept, {name: self.categories[name] for name in kept if name in self.categories})
+        categories = {name: self.categories[name] for name in kept if name in self.categories}
+        return FeatureEncoding(kept, categories, tuple(name for name in self.marked if name in features))
 
     def encode(self, frame: DataFrame) -> DataFrame:
         """Add the column :data:`VALUES`, finding the features by name. Input that lacks one is refused."""
@@ -97,8 +103,24 @@ class FeatureEncoding:
             return F.col(column)
         return F.expr(f"array({', '.join(f'{column}[{layout.features.index(name)}]' for name in self.features)})")
 
-    def vector(self, values: Column) -> Column:
-        """The MLlib vector :data:`VECTOR`, whose metadata tells the trees which entries are categories."""
+    def vector(self, layout: "FeatureEncoding") -> Column:
+        """The MLlib vector :data:`VECTOR` for rows encoded by ``layout``: the features, then the markers.
+
+        A marker is 0 for a missing number and 1 otherwise. The metadata tells the trees which entries are categories.
+        """
+        places = f"CAST(array({', '.join(str(layout.features.index(name)) for name in self.marked)}) AS ARRAY<INT>)"
+        markers = F.expr(f"transform({places}, at -> CAST({VALUES}[at] > {MISSING_NUMBER} AS FLOAT))")
         nominal = [{"idx": self.features.index(name), "num_vals": count} for name, count in self.code_counts.items()]
-        metadata = {"ml_attr": {"attrs": {"nominal": nominal} if nominal else {}, "num_attrs": len(self.features)}}
-        return array_to_vector(values).alias(VECTOR, metadata=metadata)
+        metadata = {"ml_attr": {"attrs": {"nominal": nominal} if nominal else {}, "num_attrs": len(self.sources)}}
+        return array_to_vector(F.concat(self.picked_from(layout), markers)).alias(VECTOR, metadata=metadata)
+
+
+def _categories(rows: DataFrame, features: Sequence[str]) -> dict[str, tuple[str, ...]]:
+    """All values of each text feature, sorted. They are measured before they are collected."""
+    with cached(melt(rows, [], features, "feature", "category", "string").dropna().distinct()) as values:
+        sizes = values.groupBy("feature").agg(F.count("*"), F.sum(F.octet_length("category"))).collect()
+        if excess := sorted(name for name, count, size in sizes if count > MAX_CATEGORIES or size > MAX_CATEGORY_BYTES):
+            limits = f"{MAX_CATEGORIES} categories of {MAX_CATEGORY_BYTES} bytes in all"
+            raise ValueError(f"a feature may have {limits}; group the values of {', '.join(excess)} or leave them out")
+        found = sorted(values.collect())
+    return {name: tuple(category for feature, category in found if feature == name) for name in features}

@@ -4,17 +4,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
+import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.modeling.encoding import VALUES, VECTOR, FeatureEncoding
+from riskframe.modeling.encoding import MISSING_NUMBER, VALUES, VECTOR, FeatureEncoding
 from riskframe.modeling.folds import TrainingSet, balancing_weight
 from riskframe.modeling.settings import FINAL_MODEL, BoostingSettings
 from riskframe.names import SCORE, TARGET
 from riskframe.operators.concurrency import map_concurrently
-from riskframe.sources.workspace import new_folder
+from riskframe.sources.workspace import scratch_folder
 
 _PROBABILITIES = "_probabilities"
 _WEIGHT = "_weight"
@@ -43,13 +44,14 @@ class DefaultModel:
 
     def score_encoded(self, rows: DataFrame, layout: FeatureEncoding, output: str = SCORE) -> DataFrame:
         """:meth:`score` for rows that are already encoded by ``layout``, which may hold further features."""
-        scored = self.ensemble.transform(rows.select("*", self.encoding.vector(self.encoding.picked_from(layout))))
+        scored = self.ensemble.transform(rows.select("*", self.encoding.vector(layout)))
         return scored.withColumn(output, vector_to_array(_PROBABILITIES)[1]).drop(VECTOR, _PROBABILITIES)
 
     @cached_property
     def gain_shares(self) -> dict[str, float]:
-        """Each feature's share of the gain of all splits; 0 for a feature that no tree uses."""
-        return dict(zip(self.features, self.ensemble.featureImportances.toArray().tolist(), strict=True))
+        """Each feature's share of the gain of all splits, those on its marker too; 0 if no tree uses it."""
+        shares = np.bincount(self.encoding.sources, self.ensemble.featureImportances.toArray())
+        return dict(zip(self.features, shares.tolist(), strict=True))
 
     @property
     def used_features(self) -> list[str]:
@@ -60,21 +62,25 @@ class DefaultModel:
         """The trees as a table, read from MLlib's saved form. Within a ``tree``, ``node`` counts depth first.
 
         A leaf has its ``log_odds``. A split has its ``left`` and ``right`` children, ``feature_index`` and total
-        ``gain``; ``left_of`` holds its threshold, or the codes that go left if it ``is_categorical``.
+        ``gain``; ``left_of`` holds its threshold, or the codes that go left if it ``is_categorical``. A split on a
+        marker is given as the split of its feature between the missing and all numbers.
         """
-        path = new_folder(spark, "trees")
-        self.ensemble.write().session(spark).save(path)
+        with scratch_folder(spark) as folder:
+            self.ensemble.write().session(spark).save(folder)
+            saved = spark.createDataFrame(spark.read.parquet(f"{folder}/data").toArrow())
+        entry, sources = "nodeData.split.featureIndex", ", ".join(map(str, self.encoding.sources))
+        is_marker = f"{entry} >= {len(self.features)}"
         weights = ", ".join(f"{_LOG_ODDS_PER_MARGIN * weight!r}D" for weight in self.ensemble.treeWeights)
-        return spark.read.parquet(f"{path}/data").selectExpr(
+        return saved.selectExpr(
             "treeID AS tree",
             "nodeData.id AS node",
             "nodeData.rawCount AS n_rows",
             f"IF(nodeData.leftChild < 0, array({weights})[treeID] * nodeData.prediction, NULL) AS log_odds",
             "nullif(nodeData.leftChild, -1) AS left",
             "nullif(nodeData.rightChild, -1) AS right",
-            "nullif(nodeData.split.featureIndex, -1) AS feature_index",
+            f"get(array({sources}), {entry}) AS feature_index",
             "IF(nodeData.leftChild < 0, NULL, nodeData.gain * nodeData.impurityStats[0]) AS gain",
-            "nodeData.split.leftCategoriesOrThreshold AS left_of",
+            f"IF({is_marker}, array({MISSING_NUMBER}), nodeData.split.leftCategoriesOrThreshold) AS left_of",
             "nodeData.split.numCategories > 0 AS is_categorical",
         )
 
@@ -98,7 +104,10 @@ def _probabilities_only(ensemble: GBTClassificationModel) -> GBTClassificationMo
 def fit_model(
     training: TrainingSet, settings: BoostingSettings = FINAL_MODEL, features: Sequence[str] | None = None
 ) -> DefaultModel:
-    """Fit on all rows of ``training``, with all of its features or the given ones."""
+    """Fit on all rows of ``training``, with all of its features or the given ones.
+
+    Numbers are binned alike whichever features are given, so leaving out an unused feature changes nothing.
+    """
     encoding = training.encoding if features is None else training.encoding.only(features)
     weight = balancing_weight(training.class_sizes) if settings.is_unbalance else F.lit(1.0)
     learner = GBTClassifier(
@@ -111,10 +120,10 @@ def fit_model(
         minInstancesPerNode=settings.rows_per_leaf(training.size),
         featureSubsetStrategy="all" if settings.colsample_bytree == 1 else str(settings.colsample_bytree),
         subsamplingRate=settings.subsample,
-        maxBins=max([settings.max_bins, *encoding.code_counts.values()]),
+        maxBins=max([settings.max_bins, *training.encoding.code_counts.values()]),
         seed=settings.seed,
     )
-    rows = training.rows.select(TARGET, weight.alias(_WEIGHT), encoding.vector(encoding.picked_from(training.encoding)))
+    rows = training.rows.select(TARGET, weight.alias(_WEIGHT), encoding.vector(training.encoding))
     return DefaultModel(encoding, settings, _probabilities_only(learner.fit(rows)), training.size)
 
 

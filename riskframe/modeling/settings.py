@@ -21,7 +21,7 @@ class BoostingSettings:
         colsample_bytree: The share of the features that each split may choose from.
         subsample: The share of the rows that is drawn afresh for each tree.
         is_unbalance: Whether rows are weighted so that both classes count equally.
-        max_bins: How finely numbers are binned.
+        max_bins: How finely numbers are binned. MLlib needs at least as many bins as any feature has category codes.
     """
 
     n_estimators: int = 250
@@ -32,7 +32,7 @@ class BoostingSettings:
     colsample_bytree: float = 0.5
     subsample: float = 1.0
     is_unbalance: bool = False
-    max_bins: int = 32
+    max_bins: int = 64
     seed: int = SEED
 
     def __post_init__(self) -> None:

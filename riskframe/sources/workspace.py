@@ -57,25 +57,32 @@ def stage_table(frame: DataFrame, purpose: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new path in the shared folder for the length of a block. What is written there is deleted afterwards."""
+    folder = new_folder(spark, "scratch")
+    try:
+        yield folder
+    finally:
+        file_system, location = locate(spark, folder)
+        file_system.delete(location, True)
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Stage]:
-    """A function that stages tables for the length of a block, in a new folder that is deleted afterwards.
+    """A function that stages tables in a :func:`scratch_folder`.
 
     Whatever is to outlive the block has to be materialized or written inside it.
     """
-    folder = new_folder(spark, "scratch")
+    with scratch_folder(spark) as folder:
 
-    def stage(frame: DataFrame) -> DataFrame:
-        path = f"{folder}/{uuid.uuid4().hex}"
-        with _shuffles_released(spark):
-            frame.write.parquet(path, compression="zstd")
-        return spark.read.schema(frame.schema).parquet(path)
+        def stage(frame: DataFrame) -> DataFrame:
+            path = f"{folder}/{uuid.uuid4().hex}"
+            with _shuffles_released(spark):
+                frame.write.parquet(path, compression="zstd")
+            return spark.read.schema(frame.schema).parquet(path)
 
-    try:
         yield stage
-    finally:
-        file_system, location = locate(spark, folder)
-        file_system.delete(location, True)
 
 
 @contextmanager

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskframe.modeling import cross_validation, curves, importance, queries, selection, shapley, store, tuning
 from riskframe.modeling.adversarial import OriginScores
-from riskframe.modeling.encoding import MISSING_CODE, MISSING_NUMBER, OTHER_CODE, VALUES
+from riskframe.modeling.encoding import MISSING_CODE, MISSING_NUMBER, OTHER_CODE, VALUES, FeatureEncoding
 from riskframe.modeling.folds import TrainingSet, assign_folds, in_sample, train_and_oos
 from riskframe.modeling.journal import open_journal
 from riskframe.modeling.model import fit_fold_models, fit_model
@@ -81,13 +81,49 @@ def test_folds_are_balanced_shuffled_and_independent_of_the_layout(spark, any_sl
 
 
 def test_encoding_keeps_odd_values_apart(spark, training):
-    assert training.encoding.categories == {"kind": ("a", "b", "c", "it's")}
+    assert training.encoding.categories == {"kind": ("a", "b", "c", "it's", "rare")}
+    assert training.encoding.marked == ("gappy",)
     rows = [(math.nan, -math.inf, None, kind, -1e308, 1) for kind in (None, "rare", "never seen", "it's")]
     values = [row[VALUES] for row in training.encoding.encode(small_table(spark, FEATURE_SCHEMA, rows)).collect()]
-    assert [row[3] for row in values] == [MISSING_CODE, OTHER_CODE, OTHER_CODE, 5]
+    assert [row[3] for row in values] == [MISSING_CODE, 6, OTHER_CODE, 5]
     assert values[0][0] == values[0][2] == MISSING_NUMBER < values[0][1] == values[0][4]
 
 
+def test_a_column_with_too_many_categories_is_refused(spark):
+    with pytest.raises(ValueError, match="group the values of name"):
+        FeatureEncoding.learn(spark.range(5000).selectExpr("string(id) AS name"), ["name"])
+
+
+def test_small_categories_of_opposite_risk_are_told_apart(spark):
+    kind = "CASE WHEN id < 190 THEN 'bad' WHEN id < 380 THEN 'good' ELSE 'usual' END AS kind"
+    target = "int(id < 190 OR id >= 380 AND id % 10 = 0) AS target"
+    rows = spark.range(10_000).selectExpr("id AS sk_id_curr", kind, target)
+    scored = fit_model(TrainingSet.prepare(rows, ["kind"]), SMALL_MODEL).score(rows)
+    scores = dict(scored.select("kind", "pd").distinct().collect())
+    assert scores["good"] < 0.05 < scores["usual"] < 0.9 < scores["bad"]
+
+
+def test_rare_missing_values_are_scored_apart_from_the_lowest_and_count_towards_their_feature(spark):
+    target = "int(id % 250 = 0 OR id % 70 = 1) AS target"
+    rows = spark.range(10_000).selectExpr("id AS sk_id_curr", "1 AS one", "IF(id % 250 = 0, NULL, id) AS x", target)
+    model = fit_model(TrainingSet.prepare(rows, ["one", "x"]), replace(SMALL_MODEL, min_child_samples=30))
+    scores = scores_of(model, rows)
+    assert scores[0] > 0.9 and scores[2] < 0.1
+    assert model.gain_shares == pytest.approx({"one": 0, "x": 1})
+    assert [gain > 0 for _, gain in rows_of(importance.gain_importances(spark, [model]))] == [False, True]
+    for row in shapley.explain_scores(model, rows.limit(3)).where("feature = 'x'").collect():
+        assert row.base_value + row.contribution == pytest.approx(math.log(row.pd / (1 - row.pd)))
+
+
+def test_leaving_out_an_unused_column_of_many_categories_changes_no_score(mart):
+    branched = mart.withColumn("branch", F.expr("IF(sk_id_curr % 1500 < 90, string(sk_id_curr % 1500), 'main')"))
+    training, _ = train_and_oos(branched, [*FEATURES, "branch"])
+    settings = replace(SMALL_MODEL, max_child_share=0.1, max_bins=32)
+    wide = fit_model(training, settings)
+    assert training.encoding.code_counts["branch"] > 50 and "branch" not in wide.used_features
+    assert scores_of(fit_model(training, settings, FEATURES), branched) == scores_of(wide, branched)
+
+
 @pytest.mark.parametrize("features", [["sk_id_curr"], ["strong", "target"], ["sample"], ["weak", "weak"], []])
 def test_ids_and_labels_are_never_features(mart, features):
     with pytest.raises(ValueError, match="features must be"):
