@@ -118,6 +118,7 @@ def fit_model(
         stepSize=settings.learning_rate,
         maxDepth=settings.depth,
         minInstancesPerNode=settings.rows_per_leaf(training.size),
+        minInfoGain=settings.min_split_gain,
         featureSubsetStrategy="all" if settings.colsample_bytree == 1 else str(settings.colsample_bytree),
         subsamplingRate=settings.subsample,
         maxBins=max([settings.max_bins, *training.encoding.code_counts.values()]),

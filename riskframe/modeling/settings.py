@@ -16,8 +16,9 @@ class BoostingSettings:
     Attributes:
         n_estimators: The number of trees.
         learning_rate: The weight of each tree after the first.
-        num_leaves: About how many leaves a tree has. Trees grow level by level, to the depth that comes nearest.
+        num_leaves: The leaves of a tree. Trees grow level by level, to the least depth that allows so many.
         min_child_samples: The rows that a leaf needs, unless that is more than ``max_child_share`` of the fitted rows.
+        min_split_gain: The gain per row below which a node is not split. It stands in for L1 and L2 penalties.
         colsample_bytree: The share of the features that each split may choose from.
         subsample: The share of the rows that is drawn afresh for each tree.
         is_unbalance: Whether rows are weighted so that both classes count equally.
@@ -29,6 +30,7 @@ class BoostingSettings:
     num_leaves: int = 27
     min_child_samples: int = 1857
     max_child_share: float = 0.01
+    min_split_gain: float = 0.0
     colsample_bytree: float = 0.5
     subsample: float = 1.0
     is_unbalance: bool = False
@@ -45,8 +47,8 @@ class BoostingSettings:
 
     @property
     def depth(self) -> int:
-        """The depth of a full tree with about ``num_leaves`` leaves."""
-        return round(math.log2(self.num_leaves))
+        """The least depth at which a tree can have ``num_leaves`` leaves."""
+        return math.ceil(math.log2(self.num_leaves))
 
     def rows_per_leaf(self, fitted_rows: int) -> int:
         """The fewest rows that a leaf may have in a fit of this size."""

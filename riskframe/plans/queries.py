@@ -70,7 +70,7 @@ def feature_selection(spark: SparkSession, data_dir: str, budget: Budget = QUICK
 def hyperparameter_search(spark: SparkSession, data_dir: str, budget: Budget = QUICK) -> DataFrame:
     """The log of a search for the settings with the best cross-validated ROC AUC."""
     folder = _folder_with_train_mart(spark, data_dir, SHORT_LIST)
-    return searches.tune_model(spark, folder, folder, search=budget.search)
+    return searches.tune_model(spark, folder, folder, search=budget.search).drop("min_split_gain")
 
 
 def score_backtest_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -457,6 +457,18 @@ def test_a_trials_score_is_that_of_its_stopped_fold_models(training):
         assert trial.training_settings.n_estimators == round(np.mean([fit.best_trees for fit in fits]))
 
 
+def test_a_trial_and_the_training_after_it_apply_the_logged_settings(spark, training):
+    halves = training.refolded(2)
+    search = tuning.Search(1, (2, 3), (5, 7), min_child_samples=(90, 120), base=SMALL_MODEL, patience=2)
+    (trial,) = tuning.run_trials(halves, search)
+    logged = tuning.trial_log(spark, [trial]).first()
+    in_trial = curves.fit_with_early_stop(halves, 0, trial.settings).model
+    for fitted in (in_trial, fit_model(training, trial.training_settings)):
+        assert fitted.nodes(spark).agg(F.min("n_rows")).first()[0] >= logged.min_child_samples
+    applied = fitted.ensemble.getMinInstancesPerNode(), fitted.ensemble.getMinInfoGain(), fitted.ensemble.getMaxDepth()
+    assert applied == (logged.min_child_samples, logged.min_split_gain, 3)
+
+
 def test_the_trial_log_marks_the_earliest_best(spark):
     log = tuning.trial_log(spark, [tuning.Trial(FINAL_MODEL, score, 9) for score in (0.7, 0.8, 0.6, 0.8)])
     assert rows_of(log, "trial", "best_so_far", "is_best") == [(0, 0.7, 0), (1, 0.8, 1), (2, 0.8, 0), (3, 0.8, 0)]
