@@ -14,10 +14,9 @@ from riskframe.operators.ordered import with_row_number
 from riskframe.sources.workspace import materialize
 
 N_FOLDS = 5
+ROWS_PER_FIT_TASK = 8192
 
 _DRAW = "_draw"
-_SMALL_PARTITION_CELLS = 125_000
-_LARGE_PARTITION_CELLS = 16_000_000
 
 
 def _with_draw(labelled: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:
@@ -55,12 +54,12 @@ def in_sample(mart: DataFrame, sample: str) -> DataFrame:
     return mart.where(F.col(SAMPLE) == sample)
 
 
-def _fit_partitions(cells: int) -> int:
-    """A fit runs a job for every level of every tree, so tasks must not be too small; nor may they outgrow memory.
+def fit_partitions(rows: int) -> int:
+    """The number of tasks in a fit. Each sends a histogram per tree level, which must stay smaller than its rows.
 
     The count depends on the data alone, because MLlib samples by partition: equal rows then give equal models.
     """
-    return math.ceil(max(math.sqrt(cells / _SMALL_PARTITION_CELLS), cells / _LARGE_PARTITION_CELLS))
+    return math.ceil(rows / ROWS_PER_FIT_TASK)
 
 
 @dataclass(frozen=True)
@@ -93,7 +92,7 @@ class TrainingSet:
             raise ValueError(f"training needs at least one row, and a {TARGET} of 0 or 1 in each")
         encoding = FeatureEncoding.learn(labelled, features)
         drawn = _with_draw(encoding.encode(labelled).select(*keys, TARGET, VALUES), keys, seed)
-        rows = materialize(drawn.repartition(_fit_partitions(count * len(features)), _DRAW).sortWithinPartitions(*keys))
+        rows = materialize(drawn.repartition(fit_partitions(count), _DRAW).sortWithinPartitions(*keys))
         return cls(rows, tuple(keys), encoding, n_folds, {}).refolded(n_folds)
 
     def refolded(self, n_folds: int) -> "TrainingSet":
@@ -132,7 +131,7 @@ class TrainingSet:
     @property
     def partitions(self) -> int:
         """The number of tasks that suits one pass over these rows."""
-        return _fit_partitions(self.size * len(self.encoding.features))
+        return fit_partitions(self.size)
 
 
 def train_and_oos(mart: DataFrame, features: Sequence[str], n_folds: int = N_FOLDS) -> tuple[TrainingSet, DataFrame]:

@@ -18,6 +18,8 @@ from riskframe.session import shuffle_width
 MIN_SLICE_ROWS_SETTING = "spark.riskframe.minSliceRows"
 MIN_SLICE_ROWS = 40_000
 MAX_SLICES = 16_384
+# The most narrow rows, such as scores, that one task should have to sort.
+MAX_TASK_ROWS = 2_000_000
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 32
 
@@ -32,8 +34,14 @@ def _slice_count(spark: SparkSession, rows: int) -> int:
 
 
 def are_small_groups(spark: SparkSession, groups: int, rows_each: int) -> bool:
-    """Whether so many groups of at most ``rows_each`` rows all stay under two slices, so that none needs cutting."""
-    return _slice_count(spark, groups * rows_each) < 2 * groups
+    """Whether so many groups of at most ``rows_each`` rows all suit one task and stay under two slices."""
+    return rows_each <= MAX_TASK_ROWS and _slice_count(spark, groups * rows_each) < 2 * groups
+
+
+def in_passes[Item](spark: SparkSession, items: Sequence[Item], rows_each: int) -> list[Sequence[Item]]:
+    """``items`` that each make ``rows_each`` rows, in batches whose rows the tasks of one shuffle can sort."""
+    size = max(1, shuffle_width(spark) * MAX_TASK_ROWS // max(rows_each, 1))
+    return [items[start : start + size] for start in range(0, len(items), size)]
 
 
 def _slice_sample(frame: DataFrame) -> DataFrame | None:

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from riskframe.modeling import cross_validation, curves, importance, queries, selection, shapley, store, tuning
 from riskframe.modeling.adversarial import OriginScores
 from riskframe.modeling.encoding import MISSING_CODE, MISSING_NUMBER, OTHER_CODE, VALUES, FeatureEncoding
-from riskframe.modeling.folds import TrainingSet, assign_folds, in_sample, train_and_oos
+from riskframe.modeling.folds import TrainingSet, assign_folds, fit_partitions, in_sample, train_and_oos
 from riskframe.modeling.journal import open_journal
 from riskframe.modeling.model import fit_fold_models, fit_model
 from riskframe.modeling.settings import FINAL_MODEL, BoostingSettings
+from riskframe.operators import skew
 from riskframe.sources.small_tables import small_table
 from riskframe.sources.tables import Tables
 from riskframe.sources.workspace import stage_table
@@ -318,6 +319,19 @@ def test_the_learning_curve_equals_fits_with_fewer_trees(prepared, training):
         assert aucs == pytest.approx(expected)
 
 
+def test_measuring_a_few_trees_or_features_at_a_time_changes_nothing(prepared, training, model, monkeypatch):
+    shuffles = importance.Shuffles.draw(training, repeats=1)
+    curve, (falls,) = curves.trace_learning(model, *prepared), shuffles.falls({0: model})
+    monkeypatch.setattr(skew, "MAX_TASK_ROWS", 400)
+    assert_same_table(curves.trace_learning(model, *prepared), curve)
+    monkeypatch.setattr(skew, "MAX_TASK_ROWS", 80)
+    assert shuffles.falls({0: model}) == [pytest.approx(falls)]
+
+
+def test_the_tasks_of_a_fit_grow_in_proportion_to_its_rows():
+    assert fit_partitions(1) == 1 and fit_partitions(10**9) == pytest.approx(1000 * fit_partitions(10**6), rel=0.01)
+
+
 def test_patience_runs_out_before_a_later_gain():
     assert curves.best_tree_count([0.6, 0.7, 0.7, 0.65, 0.9], patience=2) == 2
     assert curves.best_tree_count([0.6, 0.7, 0.7, 0.75, 0.9], patience=2) == 5

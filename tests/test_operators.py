@@ -14,7 +14,7 @@ from riskframe.operators.dictionary import apply_dictionary, learn_dictionary
 from riskframe.operators.joins import having_keys, join_all, look_up
 from riskframe.operators.ordered import OrderedGroups, first_rows, newest_first, with_row_number
 from riskframe.operators.quantiles import exact_quantiles
-from riskframe.operators.skew import are_small_groups, hot_keys
+from riskframe.operators.skew import are_small_groups, hot_keys, in_passes
 from riskframe.sources.small_tables import small_table
 from tests.helpers import assert_same_table, plan_of, rows_of, session_settings
 
@@ -72,6 +72,9 @@ def test_a_large_table_of_small_groups_takes_a_plain_window(spark, small_slices)
 def test_groups_are_small_if_they_have_few_rows_or_a_small_share(spark):
     assert are_small_groups(spark, 1, 1000) and are_small_groups(spark, 10_000, 10**6)
     assert not are_small_groups(spark, 3, 10**9)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        assert not are_small_groups(spark, 540, 10**8)
+        assert in_passes(spark, range(10), 10**8) == [range(4), range(4, 8), range(8, 10)]
     with session_settings(spark, {"spark.sql.shuffle.partitions": "20000"}):
         assert not are_small_groups(spark, 500, 10**9)
 
