@@ -1,5 +1,7 @@
 """Payments on earlier loans, rolled up from payment to loan to client. This is the largest source."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,7 +9,8 @@ from riskframe.functions.arithmetic import days_past_due, difference, flag
 from riskframe.functions.statistics import ROLL_UP, statistic_names, statistics
 from riskframe.names import CLIENT, INSTALMENT, LOAN
 from riskframe.operators.joins import look_up
-from riskframe.operators.skew import hot_groups, hot_keys
+from riskframe.operators.skew import HotGroups, hot_groups
+from riskframe.sources.workspace import materialize
 
 DUE_DAY = "days_instalment"
 PAID_DAY = "days_entry_payment"
@@ -36,6 +39,20 @@ SCOPE_PATTERNS = {
 PAYMENT_FEATURES = tuple(pattern.format(measure) for pattern in SCOPE_PATTERNS.values() for measure in LOAN_MEASURES)
 
 
+class _Skew(NamedTuple):
+    """The groups of payments that are too large for one task."""
+
+    clients: HotGroups
+    due_days: HotGroups
+    instalments: HotGroups
+    loans: HotGroups
+
+    @classmethod
+    def of(cls, payments: DataFrame) -> "_Skew":
+        """All of them from one count and one sample."""
+        return cls(*hot_groups(payments, [CLIENT], [CLIENT, DUE_DAY], INSTALMENT, [LOAN]))
+
+
 def instalment_aggregates() -> dict[str, Column]:
     """How many payments state an amount due, and how much they paid in all."""
     return {"cnt_payments": F.count("amt_instalment"), "total_payment": F.sum(F.coalesce("amt_payment", F.lit(0.0)))}
@@ -55,20 +72,20 @@ def flag_payments(payments: DataFrame) -> DataFrame:
     it as overdue. ``recency_rank`` ranks a client's payments from the latest due day; ties share a rank.
     """
     recency_rank = F.when(F.col(DUE_DAY).isNotNull(), F.col("due_rank")).cast("bigint")
-    return _flagged(payments).withColumn("recency_rank", recency_rank).select(*payments.columns, *FLAGS)
+    flagged = _flagged(payments, _Skew.of(payments))
+    return flagged.withColumn("recency_rank", recency_rank).select(*payments.columns, *FLAGS)
 
 
-def _flagged(payments: DataFrame) -> DataFrame:
+def _flagged(payments: DataFrame, skew: _Skew) -> DataFrame:
     """The flags, with the plain ``due_rank``, a limit on which Spark can apply before it shuffles.
 
     Most clients take one shuffle and two windows. The few with too many rows for one task, such as a fleet account,
-    get the same values from aggregates and joins, which spread over the cluster.
+    are copied out once and get the same values from aggregates and joins, which spread over the cluster.
     """
-    large_clients = hot_keys(payments, CLIENT)
-    if large_clients:
-        is_large = F.col(CLIENT).isin(large_clients)
-        ordinary = _context_by_window(payments.where(~is_large | F.col(CLIENT).isNull()))
-        in_context = ordinary.unionByName(_context_by_join(payments.where(is_large)))
+    if skew.clients:
+        is_large = F.col(CLIENT).isNotNull() & F.xxhash64(CLIENT).isin(*skew.clients)
+        of_large = _context_by_join(materialize(payments.where(is_large)), skew)
+        in_context = _context_by_window(payments.where(~is_large)).unionByName(of_large)
     else:
         in_context = _context_by_window(payments)
     overdue_days = days_past_due(DUE_DAY, PAID_DAY)
@@ -90,11 +107,10 @@ def _context_by_window(payments: DataFrame) -> DataFrame:
     return payments.withColumns(totals).withColumn("due_rank", F.rank().over(client.orderBy(F.desc(DUE_DAY))))
 
 
-def _context_by_join(payments: DataFrame) -> DataFrame:
-    hot_days, hot_instalments = hot_groups(payments, [CLIENT, DUE_DAY], INSTALMENT)
+def _context_by_join(payments: DataFrame, skew: _Skew) -> DataFrame:
     due_days = rank_due_days(payments.groupBy(CLIENT, DUE_DAY).agg(F.count("*").alias("n_rows")))
-    ranked = look_up(payments, due_days.drop("n_rows"), [CLIENT, DUE_DAY], hot_days)
-    return look_up(ranked, reconcile_instalments(payments).drop("amt_due"), INSTALMENT, hot_instalments)
+    ranked = look_up(payments, due_days.drop("n_rows"), [CLIENT, DUE_DAY], skew.due_days)
+    return look_up(ranked, reconcile_instalments(payments).drop("amt_due"), INSTALMENT, skew.instalments)
 
 
 def rank_due_days(days: DataFrame) -> DataFrame:
@@ -116,10 +132,10 @@ def payment_history(payments: DataFrame) -> DataFrame:
 
     A loan that passed from one client to another counts in full for both.
     """
+    skew = _Skew.of(payments)
     # Stating once what the joins below would each infer lets both uses of the flags share one shuffle.
-    flagged = _flagged(payments.where(F.col(CLIENT).isNotNull() & F.col(LOAN).isNotNull()))
-    (hot_loans,) = hot_groups(payments, [LOAN])
-    holdings = look_up(payments.select(CLIENT, LOAN).distinct(), loan_profiles(flagged), [LOAN], hot_loans)
+    flagged = _flagged(payments.where(F.col(CLIENT).isNotNull() & F.col(LOAN).isNotNull()), skew)
+    holdings = look_up(payments.select(CLIENT, LOAN).distinct(), loan_profiles(flagged), [LOAN], skew.loans)
     over_loans = holdings.groupBy(CLIENT).agg(*statistics(dict.fromkeys(LOAN_MEASURES, ROLL_UP), "inst_glob_{}"))
     aggregates = [
         aggregate

@@ -52,26 +52,17 @@ def _slice_sample(frame: DataFrame) -> DataFrame | None:
     return frame.sample(fraction=min(1.0, _SAMPLES_PER_SLICE * slices / rows), seed=0)
 
 
-def _slices_filled(frame: DataFrame, keys: Sequence[Column]) -> list[dict]:
-    """For each of some expressions of one type, the slices that each value fills, if that is two or more."""
-    filled = [{} for _ in keys]
+def hot_groups(frame: DataFrame, *groupings: Sequence[str]) -> list[HotGroups]:
+    """The groups that fill two slices or more under each list of key columns, from one count and one sample."""
+    filled = [{} for _ in groupings]
     if (sample := _slice_sample(frame)) is not None:
-        counts = sample.select(F.posexplode(F.array(*keys)).alias("at", "key")).dropna().groupBy("at", "key").count()
+        hashes = F.posexplode(F.array(*(F.xxhash64(*keys) for keys in groupings))).alias("at", "key")
+        counts = sample.select(hashes).groupBy("at", "key").count()
         for at, key, count in counts.where(F.col("count") >= 2 * _SAMPLES_PER_SLICE).collect():
             filled[at][key] = count // _SAMPLES_PER_SLICE
     return filled
 
 
-def hot_keys(frame: DataFrame, key: str) -> list:
-    """The non-null values of ``key`` that fill two slices or more. There are fewer of them than slices."""
-    return sorted(_slices_filled(frame, [F.col(key)])[0])
-
-
-def hot_groups(frame: DataFrame, *groupings: Sequence[str]) -> list[HotGroups]:
-    """The groups that fill two slices or more under each list of key columns, from one sample."""
-    return _slices_filled(frame, [F.xxhash64(*keys) for keys in groupings])
-
-
 @dataclass(frozen=True)
 class CutPoints:
     """Ascending values that cut a table into slices. ``repeat`` tells that copies of one value fill a slice."""

@@ -12,6 +12,7 @@ from riskframe.features.mart import DERIVED_FEATURES, build_mart, feature_column
 from riskframe.features.payments import flag_payments, payment_history
 from riskframe.features.previous import decision_history
 from riskframe.features.short_list import SHORT_LIST
+from riskframe.operators import skew
 from riskframe.sources.schemas import MART_SOURCES
 from riskframe.sources.tables import Tables
 from tests.helpers import assert_same_table, plan_of, rows_of, session_settings, table_of
@@ -130,3 +131,12 @@ def test_payments_are_shuffled_once_for_all_of_their_features(spark, tiny_dir):
     history = payment_history(Tables(spark, tiny_dir)["installments_payments"])
     history.collect()
     assert len(re.findall(r"FileScan.*amt_payment", plan_of(history))) == 1
+
+
+def test_a_hot_client_costs_one_sample_and_no_further_scans(spark, awkward_dir, small_slices, monkeypatch):
+    samples, draw = [], skew._slice_sample
+    monkeypatch.setattr(skew, "_slice_sample", lambda frame: samples.append(frame) or draw(frame))
+    history = payment_history(Tables(spark, awkward_dir)["installments_payments"])
+    history.collect()
+    assert len(samples) == 1 and "Union" in plan_of(history)
+    assert len(re.findall("FileScan", plan_of(history))) == 2

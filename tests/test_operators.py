@@ -14,7 +14,7 @@ from riskframe.operators.dictionary import apply_dictionary, learn_dictionary
 from riskframe.operators.joins import having_keys, join_all, look_up
 from riskframe.operators.ordered import OrderedGroups, first_rows, newest_first, with_row_number
 from riskframe.operators.quantiles import exact_quantiles
-from riskframe.operators.skew import are_small_groups, hot_keys, in_passes
+from riskframe.operators.skew import are_small_groups, hot_groups, in_passes
 from riskframe.sources.small_tables import small_table
 from tests.helpers import assert_same_table, plan_of, rows_of, session_settings
 
@@ -88,9 +88,10 @@ def test_first_rows_are_limited_before_the_shuffle(spark):
 
 def test_hot_keys_are_sought_only_in_large_tables(spark, request):
     frame = spark.range(9000).selectExpr("IF(id % 3 = 0, -1, id) AS key")
-    assert hot_keys(frame, "key") == []
+    assert hot_groups(frame, ["key"]) == [{}]
     request.getfixturevalue("small_slices")
-    assert hot_keys(frame, "key") == [-1]
+    (hot,) = hot_groups(frame, ["key"])
+    assert list(hot) == list(spark.sql("SELECT xxhash64(-1L)").first())
 
 
 def test_a_look_up_without_hot_keys_reuses_the_partitioning_of_an_aggregate(spark, small_slices):
