@@ -22,9 +22,10 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/{COMMIT_MARKER}")
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside ``folder``; none if the folder is absent."""
+def numbered_children(spark: SparkSession, folder: str, column: str) -> list[int]:
+    """The ascending numbers of the partitions ``<column>=<number>`` in ``folder``; none if the folder is absent."""
     file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    names = (status.getPath().getName().partition("=") for status in file_system.listStatus(location))
+    return sorted(int(number) for name, _, number in names if name == column)

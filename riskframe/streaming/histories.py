@@ -7,6 +7,7 @@ from riskframe.features.delinquency import LATE_CODE, SEVERE_CODE, coded_reports
 from riskframe.features.payments import DUE_DAY, PAID_DAY, instalment_aggregates, rank_due_days
 from riskframe.functions.arithmetic import days_past_due, flag
 from riskframe.names import CLIENT, CREDIT, INSTALMENT
+from riskframe.sources.buckets import buckets_of
 from riskframe.sources.small_tables import small_table
 from riskframe.sources.versions import KeyedTable
 from riskframe.streaming.runtime import RunningStream, append_rows, for_each_batch, upsert_aggregate
@@ -105,7 +106,8 @@ def track_latest_payments(payments: DataFrame, folder: str, every: str | None =
 
     def merge(batch: DataFrame, number: int) -> None:
         arrived = _as_day_summaries(batch)
-        known = table.read(before=number).join(arrived.select(CLIENT).distinct(), CLIENT, "left_semi")
+        stored = table.read(before=number, buckets=buckets_of(arrived, CLIENT))
+        known = stored.join(arrived.select(CLIENT).distinct(), CLIENT, "left_semi")
         table.upsert(_latest_per_client(arrived.unionByName(known.select(CLIENT, F.inline("due_days")))), number)
 
     return RunningStream((for_each_batch(payments, merge, folder, every),), lambda: table.read().drop("due_days"))

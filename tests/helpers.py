@@ -1,14 +1,16 @@
 """Building small tables, comparing results, and brute-force versions of the metrics."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from riskframe.sources.buckets import BUCKET
 from riskframe.sources.schemas import SCHEMAS, ddl
 from riskframe.sources.small_tables import small_table
 
@@ -74,6 +76,15 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def spoil_other_buckets(folder: Path, buckets: Collection[int]) -> int:
+    """Overwrite the files of all other buckets with made-up bytes, so that reading one fails. Returns their number."""
+    spared = {f"{BUCKET}={bucket}" for bucket in buckets}
+    files = [file for file in folder.rglob(f"{BUCKET}=*/*.parquet") if file.parent.name not in spared]
+    for file in files:
+        file.write_bytes(b"?" * file.stat().st_size)
+    return len(files)
+
+
 def plan_of(frame: DataFrame) -> str:
     """The physical plan; after an action on this very DataFrame, the one that adaptive execution ended with."""
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

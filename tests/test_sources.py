@@ -1,18 +1,22 @@
 import csv
 import math
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from riskframe.sources import intake
+from riskframe.sources.buckets import BUCKETS_SETTING, BucketedCopy, buckets_of
 from riskframe.sources.csv_files import read_csv, read_source_csv, write_csv
+from riskframe.sources.files import exists
 from riskframe.sources.small_tables import small_table
 from riskframe.sources.tables import Tables, read_table, write_table
 from riskframe.sources.versions import KeyedTable, VersionedTable
-from riskframe.sources.workspace import CHECKPOINT_SETTING, new_folder, shared_folder
-from tests.helpers import rows_of, session_settings, table_of
+from riskframe.sources.workspace import CHECKPOINT_SETTING, new_folder, scratch_tables, shared_folder
+from tests.helpers import rows_of, session_settings, spoil_other_buckets, table_of
 
 RECORD = {"id": "bigint", "name": "string", "size": "int", "amount": "double"}
 
@@ -118,7 +122,7 @@ def test_a_version_counts_only_once_it_is_committed(spark, tmp_path):
     assert table.read().count() == 0
     table.write(spark.range(2), 0)
     table.write(spark.range(5, 9), 10)
-    (tmp_path / "version=10" / "_SUCCESS").unlink()
+    (tmp_path / "era=0" / "version=10" / "_SUCCESS").unlink()
     assert rows_of(table.read()) == [(0, 0), (1, 0)]
     table.write(spark.range(5, 6), 10)
     assert rows_of(table.read()) == [(0, 0), (1, 0), (5, 10)]
@@ -134,6 +138,43 @@ def test_upserts_behave_like_a_dictionary_across_snapshots(spark, tmp_path):
     assert [rows_of(table.read(before=version)) for version in range(6)] == [sorted(state.items()) for state in states]
 
 
+def test_the_latest_versions_are_found_without_looking_at_old_eras(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), {"id": "bigint"})
+    for version in (5, 199, 200, 1234):
+        table.write(spark.range(1), version)
+    assert table.versions() == [5, 199, 200, 1234] and table.latest(before=5) == -1
+    # Listing the first era would now fail.
+    (tmp_path / "era=0" / "version=unreadable").mkdir()
+    assert (table.latest(), table.latest(before=200), table.versions(after=99)) == (1234, 199, [199, 200, 1234])
+
+
+def test_only_changed_buckets_are_compacted_and_only_wanted_ones_are_read(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], {"id": "bigint", "value": "int"}, snapshot_every=2)
+    for version, (ids, buckets) in enumerate([(200, 8), (100, 8), (1, 2), (1, 64), (1, 32)]):
+        with session_settings(spark, {BUCKETS_SETTING: str(buckets)}):
+            table.upsert(spark.range(ids).selectExpr("id", f"{version} AS value"), version)
+    assert [len(list(tmp_path.glob(f"snapshots/*/version={version}/*=*"))) for version in (1, 3)] == [8, 1]
+    assert rows_of(table.read()) == [(0, 4), *((key, int(key < 100)) for key in range(1, 200))]
+    wanted = buckets_of(spark.range(1), "id")
+    assert spoil_other_buckets(tmp_path, wanted)
+    assert (0, 4) in rows_of(table.read(buckets=wanted))
+
+
+def test_a_look_up_opens_only_the_buckets_of_its_batch(spark):
+    copy, batch = BucketedCopy.of(spark.range(200), "id"), small_table(spark, "id int", [(7,), (7,)])
+    folder = Path(urlsplit(copy.stored.inputFiles()[0]).path).parent.parent
+    assert spoil_other_buckets(folder, buckets_of(batch, "id"))
+    assert rows_of(copy.matching(batch)) == [(7,)] and rows_of(copy.matching(batch.limit(0))) == []
+
+
+def test_scratch_tables_are_deleted_even_after_a_failure(spark):
+    with pytest.raises(ZeroDivisionError), scratch_tables(spark) as stage:
+        files = stage(spark.range(3)).inputFiles()
+        assert all(exists(spark, file) for file in files)
+        raise ZeroDivisionError
+    assert files and not any(exists(spark, file) for file in files)
+
+
 def test_scratch_space_follows_the_sessions_checkpoint_folder(spark, tmp_path):
     other = SimpleNamespace(sparkContext=spark.sparkContext, conf={CHECKPOINT_SETTING: f"file://{tmp_path}/"})
     assert str(tmp_path) in shared_folder(other) == shared_folder(other)
