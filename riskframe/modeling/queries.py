@@ -10,7 +10,7 @@ from riskframe.features.mart import build_mart, feature_columns
 from riskframe.features.short_list import SHORT_LIST
 from riskframe.modeling import cross_validation, curves, importance, selection, shapley, store
 from riskframe.modeling.adversarial import OriginScores
-from riskframe.modeling.budgets import QUICK, Budget
+from riskframe.modeling.budgets import FULL, Budget
 from riskframe.modeling.folds import TrainingSet, assign_folds, in_sample, train_and_oos, with_class_weights
 from riskframe.modeling.model import DefaultModel, fit_fold_models, fit_model
 from riskframe.modeling.settings import FINAL_MODEL, SELECTION_MODEL, TUNED_MODEL, BoostingSettings
@@ -141,19 +141,19 @@ def early_stopping(spark: SparkSession, data_dir: str, settings: BoostingSetting
     return curves.stopping_table(spark, fits)
 
 
-def validation_curve(spark: SparkSession, data_dir: str, budget: Budget = QUICK) -> DataFrame:
+def validation_curve(spark: SparkSession, data_dir: str, budget: Budget = FULL) -> DataFrame:
     """Training and held-out ROC AUC for seven shares of rows sampled per tree."""
     return curves.vary_setting(_training_set(_train_mart(spark, data_dir)), settings=budget.curve_model)
 
 
-def feature_set_score(spark: SparkSession, data_dir: str, budget: Budget = QUICK) -> DataFrame:
+def feature_set_score(spark: SparkSession, data_dir: str, budget: Budget = FULL) -> DataFrame:
     """Cross-validated and OOS ROC AUC of the form alone, the short list and the whole mart."""
     mart = _train_mart(spark, data_dir, features=None)
     sets = {"form": list(FORM_COLUMNS), "short_list": SHORT_LIST, "all": feature_columns(mart)}
     return cross_validation.compare_feature_sets(*train_and_oos(mart, sets["all"]), sets, budget.comparison_model)
 
 
-def gain_elimination(spark: SparkSession, data_dir: str, budget: Budget = QUICK) -> DataFrame:
+def gain_elimination(spark: SparkSession, data_dir: str, budget: Budget = FULL) -> DataFrame:
     """The whole mart thinned out in batches by split gain, with the scores of each smaller set."""
     mart = _train_mart(spark, data_dir, features=None)
     training, oos = train_and_oos(mart, feature_columns(mart))
@@ -162,7 +162,7 @@ def gain_elimination(spark: SparkSession, data_dir: str, budget: Budget = QUICK)
     return write_table(history, new_folder(spark, "selection"), "gain_history")
 
 
-def permutation_elimination(spark: SparkSession, data_dir: str, budget: Budget = QUICK) -> DataFrame:
+def permutation_elimination(spark: SparkSession, data_dir: str, budget: Budget = FULL) -> DataFrame:
     """The short list thinned out one feature at a time by permutation importance, with the scores of each set."""
     training, oos = train_and_oos(_train_mart(spark, data_dir), SHORT_LIST)
     settings, step = budget.permutation_model, budget.permutation_step

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskframe.features.applications import all_applications, labelled_applications
 from riskframe.features.mart import pack_mart, pack_short_list
 from riskframe.features.short_list import SHORT_LIST
-from riskframe.modeling.budgets import QUICK, SKETCH, Budget
+from riskframe.modeling.budgets import FULL, Budget
 from riskframe.modeling.settings import FINAL_MODEL, BoostingSettings
 from riskframe.names import CLIENT, DATASET, SAMPLE, SCORE, TARGET
 from riskframe.plans import backtest, development, marts, refresh, searches, training
@@ -61,13 +61,13 @@ def cross_validated_evaluation(
     return training.evaluate_model(spark, folder, folder, settings=settings).metrics
 
 
-def feature_selection(spark: SparkSession, data_dir: str, budget: Budget = QUICK) -> DataFrame:
+def feature_selection(spark: SparkSession, data_dir: str, budget: Budget = FULL) -> DataFrame:
     """The history of reducing the whole mart to a short list, first by gain and then by permutation importance."""
     folder = _folder_with_train_mart(spark, data_dir, features=None)
     return searches.select_features(spark, folder, folder, budget)
 
 
-def hyperparameter_search(spark: SparkSession, data_dir: str, budget: Budget = QUICK) -> DataFrame:
+def hyperparameter_search(spark: SparkSession, data_dir: str, budget: Budget = FULL) -> DataFrame:
     """The log of a search for the settings with the best cross-validated ROC AUC."""
     folder = _folder_with_train_mart(spark, data_dir, SHORT_LIST)
     return searches.tune_model(spark, folder, folder, search=budget.search).drop("min_split_gain")
@@ -78,7 +78,7 @@ def score_backtest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.backtest_report(with_legacy_scores(Tables(spark, data_dir)), new_folder(spark, "backtest"))
 
 
-def model_development_run(spark: SparkSession, data_dir: str, budget: Budget = SKETCH) -> DataFrame:
+def model_development_run(spark: SparkSession, data_dir: str, budget: Budget = FULL) -> DataFrame:
     """Develop a model from the raw sources, and return every figure of its report by section, item and measure."""
     return development.develop_model(spark, data_dir, new_folder(spark, "development"), budget)
 
