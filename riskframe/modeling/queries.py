@@ -1,6 +1,7 @@
 """Modelling queries over a folder of the lender's tables. Each builds the mart it needs and fits its own models."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from riskframe.operators.dictionary import apply_dictionary, learn_dictionary
 from riskframe.sources.schemas import CATEGORICAL_FORM_COLUMNS, FORM_COLUMNS
 from riskframe.sources.small_tables import small_table
 from riskframe.sources.tables import Tables, write_table
-from riskframe.sources.workspace import materialize, new_folder, stage_table
+from riskframe.sources.workspace import materialize, new_folder, scratch_tables
 from riskframe.validation.calibration import reliability_with_overall_brier
 
 
@@ -28,18 +29,32 @@ def _train_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return in_sample(labelled_applications(Tables(spark, data_dir)), TRAIN).select(CLIENT, TARGET)
 
 
-def _train_mart(spark: SparkSession, data_dir: str, features: Sequence[str] | None = SHORT_LIST) -> DataFrame:
+@contextmanager
+def _train_mart(spark: SparkSession, data_dir: str, features: Sequence[str] | None = SHORT_LIST) -> Iterator[DataFrame]:
+    """The mart of the labelled applications, stored for the length of a block."""
     tables = Tables(spark, data_dir)
-    return stage_table(build_mart(labelled_applications(tables), tables, features), "train-mart")
+    with scratch_tables(spark) as stage:
+        yield stage(build_mart(labelled_applications(tables), tables, features))
 
 
 def _training_set(mart: DataFrame) -> TrainingSet:
     return TrainingSet.prepare(in_sample(mart, TRAIN), feature_columns(mart))
 
 
-def _model_and_mart(spark: SparkSession, data_dir: str, settings: BoostingSettings) -> tuple[DefaultModel, DataFrame]:
-    mart = _train_mart(spark, data_dir)
-    return fit_model(_training_set(mart), settings), mart
+def _short_list_training(spark: SparkSession, data_dir: str) -> TrainingSet:
+    with _train_mart(spark, data_dir) as mart:
+        return _training_set(mart)
+
+
+def _both_samples(spark: SparkSession, data_dir: str, features: Sequence[str] | None) -> tuple[TrainingSet, DataFrame]:
+    with _train_mart(spark, data_dir, features) as mart:
+        return train_and_oos(mart, feature_columns(mart))
+
+
+def _model_and_oos(spark: SparkSession, data_dir: str, settings: BoostingSettings) -> tuple[DefaultModel, DataFrame]:
+    with _train_mart(spark, data_dir) as mart:
+        training, oos = _training_set(mart), materialize(in_sample(mart, OOS))
+    return fit_model(training, settings), oos
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,24 +83,25 @@ def two_sample_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_save_and_reload(spark: SparkSession, data_dir: str, settings: BoostingSettings = FINAL_MODEL) -> DataFrame:
     """A model's metadata after saving and loading it, with the number of applications whose score changed."""
-    model, mart = _model_and_mart(spark, data_dir, settings)
     folder = new_folder(spark, "model")
-    store.save_model(spark, model, folder)
-    both = store.load_model(spark, folder).score(model.score(mart), "pd_loaded")
-    changed = both.agg(F.count_if(F.abs(F.col(SCORE) - F.col("pd_loaded")) > 1e-12)).first()[0]
+    with _train_mart(spark, data_dir) as mart:
+        model = fit_model(_training_set(mart), settings)
+        store.save_model(spark, model, folder)
+        both = store.load_model(spark, folder).score(model.score(mart), "pd_loaded")
+        changed = both.agg(F.count_if(F.abs(F.col(SCORE) - F.col("pd_loaded")) > 1e-12)).first()[0]
     return store.read_metadata(spark, folder).withColumn("n_changed", F.lit(changed).cast("bigint"))
 
 
 def model_calibration_check(spark: SparkSession, data_dir: str, settings: BoostingSettings = FINAL_MODEL) -> DataFrame:
     """A newly fitted model's reliability table and Brier score on the OOS applications."""
-    model, mart = _model_and_mart(spark, data_dir, settings)
-    return reliability_with_overall_brier(materialize(model.score(in_sample(mart, OOS)).select(TARGET, SCORE)))
+    model, oos = _model_and_oos(spark, data_dir, settings)
+    return reliability_with_overall_brier(materialize(model.score(oos).select(TARGET, SCORE)))
 
 
 def shapley_contributions(spark: SparkSession, data_dir: str, settings: BoostingSettings = FINAL_MODEL) -> DataFrame:
     """Each OOS application's log-odds, split into the additive contributions of its features."""
-    model, mart = _model_and_mart(spark, data_dir, settings)
-    return shapley.explain_scores(model, in_sample(mart, OOS))
+    model, oos = _model_and_oos(spark, data_dir, settings)
+    return shapley.explain_scores(model, oos)
 
 
 def shapley_summary(spark: SparkSession, data_dir: str, settings: BoostingSettings = FINAL_MODEL) -> DataFrame:
@@ -95,23 +111,24 @@ def shapley_summary(spark: SparkSession, data_dir: str, settings: BoostingSettin
 
 def shapley_directions(spark: SparkSession, data_dir: str, settings: BoostingSettings = FINAL_MODEL) -> DataFrame:
     """Whether higher and missing values of each feature raise or lower the OOS scores."""
-    model, mart = _model_and_mart(spark, data_dir, settings)
-    return shapley.effect_directions(model, in_sample(mart, OOS))
+    model, oos = _model_and_oos(spark, data_dir, settings)
+    return shapley.effect_directions(model, oos)
 
 
 def oof_predictions(spark: SparkSession, data_dir: str, settings: BoostingSettings = FINAL_MODEL) -> DataFrame:
     """Every TRAIN, OOS and test application, scored only by fold models that never saw it."""
     tables = Tables(spark, data_dir)
-    mart = stage_table(build_mart(all_applications(tables), tables, SHORT_LIST), "mart")
-    training = _training_set(mart)
-    unseen = {"oos": in_sample(mart, OOS), "test": mart.where(F.col(DATASET) == "test")}
-    run = cross_validation.score_run(fit_fold_models(training, settings), training, unseen)
-    return cross_validation.unseen_scores(run)
+    with scratch_tables(spark) as stage:
+        mart = stage(build_mart(all_applications(tables), tables, SHORT_LIST))
+        training = _training_set(mart)
+        unseen = {"oos": in_sample(mart, OOS), "test": mart.where(F.col(DATASET) == "test")}
+        run = cross_validation.score_run(fit_fold_models(training, settings), training, unseen)
+        return materialize(cross_validation.unseen_scores(run))
 
 
 def feature_importance(spark: SparkSession, data_dir: str, settings: BoostingSettings = FINAL_MODEL) -> DataFrame:
     """The short list ranked by the fold models' mean split gain, with running shares."""
-    models = fit_fold_models(_training_set(_train_mart(spark, data_dir)), settings)
+    models = fit_fold_models(_short_list_training(spark, data_dir), settings)
     return importance.rank_features(importance.gain_importances(spark, models))
 
 
@@ -119,7 +136,7 @@ def permutation_importance(
     spark: SparkSession, data_dir: str, settings: BoostingSettings = SELECTION_MODEL
 ) -> DataFrame:
     """How far held-out ROC AUC falls when each short-list feature is shuffled: three times in each of two halves."""
-    halves = _training_set(_train_mart(spark, data_dir)).refolded(2)
+    halves = _short_list_training(spark, data_dir).refolded(2)
     falls = importance.Shuffles.draw(halves).importances(fit_fold_models(halves, settings))
     ranked = importance.rank_features(small_table(spark, "feature string, importance double", falls.items()))
     return ranked.select("feature", "importance", "feature_rank")
@@ -127,13 +144,13 @@ def permutation_importance(
 
 def learning_curve(spark: SparkSession, data_dir: str, settings: BoostingSettings = TUNED_MODEL) -> DataFrame:
     """TRAIN and OOS ROC AUC tree by tree, which shows where more trees only overfit."""
-    training, oos = train_and_oos(_train_mart(spark, data_dir), SHORT_LIST)
+    training, oos = _both_samples(spark, data_dir, SHORT_LIST)
     return curves.trace_learning(fit_model(training, settings), training, oos)
 
 
 def early_stopping(spark: SparkSession, data_dir: str, settings: BoostingSettings = TUNED_MODEL) -> DataFrame:
     """Each fold's held-out ROC AUC until 30 trees bring no gain. The fold models are saved at their best size."""
-    fits = curves.fit_folds_with_early_stop(_training_set(_train_mart(spark, data_dir)), settings)
+    fits = curves.fit_folds_with_early_stop(_short_list_training(spark, data_dir), settings)
     folder = new_folder(spark, "fold-models")
     map_concurrently(
         spark, lambda fold: store.save_model(spark, fits[fold].model, f"{folder}/fold_{fold}"), range(len(fits))
@@ -143,20 +160,19 @@ def early_stopping(spark: SparkSession, data_dir: str, settings: BoostingSetting
 
 def validation_curve(spark: SparkSession, data_dir: str, budget: Budget = FULL) -> DataFrame:
     """Training and held-out ROC AUC for seven shares of rows sampled per tree."""
-    return curves.vary_setting(_training_set(_train_mart(spark, data_dir)), settings=budget.curve_model)
+    return curves.vary_setting(_short_list_training(spark, data_dir), settings=budget.curve_model)
 
 
 def feature_set_score(spark: SparkSession, data_dir: str, budget: Budget = FULL) -> DataFrame:
     """Cross-validated and OOS ROC AUC of the form alone, the short list and the whole mart."""
-    mart = _train_mart(spark, data_dir, features=None)
-    sets = {"form": list(FORM_COLUMNS), "short_list": SHORT_LIST, "all": feature_columns(mart)}
-    return cross_validation.compare_feature_sets(*train_and_oos(mart, sets["all"]), sets, budget.comparison_model)
+    training, oos = _both_samples(spark, data_dir, features=None)
+    sets = {"form": list(FORM_COLUMNS), "short_list": SHORT_LIST, "all": training.encoding.features}
+    return cross_validation.compare_feature_sets(training, oos, sets, budget.comparison_model)
 
 
 def gain_elimination(spark: SparkSession, data_dir: str, budget: Budget = FULL) -> DataFrame:
     """The whole mart thinned out in batches by split gain, with the scores of each smaller set."""
-    mart = _train_mart(spark, data_dir, features=None)
-    training, oos = train_and_oos(mart, feature_columns(mart))
+    training, oos = _both_samples(spark, data_dir, features=None)
     candidates = selection.eliminate_by_gain(training, oos, budget.gain_model, schedule=budget.gain_schedule)
     history = selection.history_table(spark, candidates).drop("weakest")
     return write_table(history, new_folder(spark, "selection"), "gain_history")
@@ -164,7 +180,7 @@ def gain_elimination(spark: SparkSession, data_dir: str, budget: Budget = FULL)
 
 def permutation_elimination(spark: SparkSession, data_dir: str, budget: Budget = FULL) -> DataFrame:
     """The short list thinned out one feature at a time by permutation importance, with the scores of each set."""
-    training, oos = train_and_oos(_train_mart(spark, data_dir), SHORT_LIST)
+    training, oos = _both_samples(spark, data_dir, SHORT_LIST)
     settings, step = budget.permutation_model, budget.permutation_step
     candidates = selection.eliminate_by_permutation(training, oos, settings, step=step)
     history = selection.history_table(spark, candidates).drop("n_positive")

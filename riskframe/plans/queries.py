@@ -1,6 +1,10 @@
-"""The end-to-end jobs as queries over a folder of the lender's tables, writing to shared scratch space."""
+"""The end-to-end jobs as queries over a folder of the lender's tables, writing to shared scratch space.
 
-from collections.abc import Sequence
+A mart that only feeds a job is deleted when the job is done.
+"""
+
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,20 +17,24 @@ from riskframe.modeling.settings import FINAL_MODEL, BoostingSettings
 from riskframe.names import CLIENT, DATASET, SAMPLE, SCORE, TARGET
 from riskframe.plans import backtest, development, marts, refresh, searches, training
 from riskframe.sources.tables import Tables
-from riskframe.sources.workspace import new_folder
+from riskframe.sources.workspace import new_folder, scratch_folder
 from riskframe.validation.samples import with_legacy_scores
 
 
-def _folder_with_train_mart(spark: SparkSession, data_dir: str, features: Sequence[str] | None) -> str:
-    tables, folder = Tables(spark, data_dir), new_folder(spark, "run")
-    marts.store_mart(labelled_applications(tables).withColumn(DATASET, F.lit("train")), tables, folder, features)
-    return folder
+@contextmanager
+def _train_mart_folder(spark: SparkSession, data_dir: str, features: Sequence[str] | None) -> Iterator[str]:
+    tables = Tables(spark, data_dir)
+    with scratch_folder(spark) as folder:
+        marts.store_mart(labelled_applications(tables).withColumn(DATASET, F.lit("train")), tables, folder, features)
+        yield folder
 
 
-def _folder_with_short_list_marts(spark: SparkSession, data_dir: str) -> str:
-    tables, folder = Tables(spark, data_dir), new_folder(spark, "run")
-    marts.store_mart(all_applications(tables), tables, folder, SHORT_LIST)
-    return folder
+@contextmanager
+def _short_list_marts_folder(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    tables = Tables(spark, data_dir)
+    with scratch_folder(spark) as folder:
+        marts.store_mart(all_applications(tables), tables, folder, SHORT_LIST)
+        yield folder
 
 
 def feature_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,36 +49,39 @@ def adversarial_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_and_score(spark: SparkSession, data_dir: str, settings: BoostingSettings = FINAL_MODEL) -> DataFrame:
     """Train and save the final model on the short list, and score every labelled application."""
-    folder = _folder_with_train_mart(spark, data_dir, SHORT_LIST)
-    return training.train_final_model(spark, folder, folder, settings=settings).select(CLIENT, SAMPLE, TARGET, SCORE)
+    with _train_mart_folder(spark, data_dir, SHORT_LIST) as mart:
+        scored = training.train_final_model(spark, mart, new_folder(spark, "training"), settings=settings)
+    return scored.select(CLIENT, SAMPLE, TARGET, SCORE)
 
 
 def score_new_applications(spark: SparkSession, data_dir: str, settings: BoostingSettings = FINAL_MODEL) -> DataFrame:
     """Train and save the final model, then score the test applications with the saved copy."""
-    folder = _folder_with_short_list_marts(spark, data_dir)
-    model_folder = f"{folder}/{training.MODEL_FOLDER}"
-    training.fit_and_save(marts.read_mart(spark, folder), model_folder, settings=settings)
-    return training.score_with_saved_model(marts.read_mart(spark, folder, "test"), model_folder, folder)
+    output = new_folder(spark, "scoring")
+    model_folder = f"{output}/{training.MODEL_FOLDER}"
+    with _short_list_marts_folder(spark, data_dir) as mart:
+        training.fit_and_save(marts.read_mart(spark, mart), model_folder, settings=settings)
+        return training.score_with_saved_model(marts.read_mart(spark, mart, "test"), model_folder, output)
 
 
 def cross_validated_evaluation(
     spark: SparkSession, data_dir: str, settings: BoostingSettings = FINAL_MODEL
 ) -> DataFrame:
     """The metrics table of a five-fold evaluation, which also writes scores, importances and a submission."""
-    folder = _folder_with_short_list_marts(spark, data_dir)
-    return training.evaluate_model(spark, folder, folder, settings=settings).metrics
+    with _short_list_marts_folder(spark, data_dir) as mart:
+        return training.evaluate_model(spark, mart, new_folder(spark, "evaluation"), settings=settings).metrics
 
 
 def feature_selection(spark: SparkSession, data_dir: str, budget: Budget = FULL) -> DataFrame:
     """The history of reducing the whole mart to a short list, first by gain and then by permutation importance."""
-    folder = _folder_with_train_mart(spark, data_dir, features=None)
-    return searches.select_features(spark, folder, folder, budget)
+    with _train_mart_folder(spark, data_dir, features=None) as mart:
+        return searches.select_features(spark, mart, new_folder(spark, "selection"), budget)
 
 
 def hyperparameter_search(spark: SparkSession, data_dir: str, budget: Budget = FULL) -> DataFrame:
     """The log of a search for the settings with the best cross-validated ROC AUC."""
-    folder = _folder_with_train_mart(spark, data_dir, SHORT_LIST)
-    return searches.tune_model(spark, folder, folder, search=budget.search).drop("min_split_gain")
+    with _train_mart_folder(spark, data_dir, SHORT_LIST) as mart:
+        trials = searches.tune_model(spark, mart, new_folder(spark, "tuning"), search=budget.search)
+    return trials.drop("min_split_gain")
 
 
 def score_backtest_report(spark: SparkSession, data_dir: str) -> DataFrame:

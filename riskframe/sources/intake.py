@@ -14,7 +14,7 @@ from riskframe.operators.ordered import with_row_number
 from riskframe.sources.quarantine import set_aside
 from riskframe.sources.schemas import SCHEMAS, Schema
 from riskframe.sources.tables import write_table
-from riskframe.sources.workspace import stage_table
+from riskframe.sources.workspace import scratch_tables, stage_table
 
 _LINE_COLUMNS = tuple(SCHEMAS["application_lines"])
 
@@ -93,9 +93,10 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
 def ingest_lines(lines: DataFrame, schema: Schema, output_folder: str) -> DataFrame:
     """Parse the lines once, write the tables ``accepted`` and ``quarantine``, and return the former."""
     checked = check_lines(lines, schema).withColumn("line_text", F.expr("IF(reason IS NULL, NULL, line_text)"))
-    stored = stage_table(checked, "checked-lines")
-    set_aside(rejected_lines(stored), output_folder, "quarantine")
-    return write_table(accepted_rows(stored), output_folder, "accepted")
+    with scratch_tables(lines.sparkSession) as stage:
+        stored = stage(checked)
+        set_aside(rejected_lines(stored), output_folder, "quarantine")
+        return write_table(accepted_rows(stored), output_folder, "accepted")
 
 
 def infer_column_types(lines: DataFrame, schema: Schema) -> DataFrame:

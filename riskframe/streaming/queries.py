@@ -9,7 +9,7 @@ from riskframe.modeling.settings import FINAL_MODEL, BoostingSettings
 from riskframe.plans.training import fit_and_save
 from riskframe.sources.schemas import SCHEMAS
 from riskframe.sources.tables import Tables
-from riskframe.sources.workspace import new_folder, stage_table
+from riskframe.sources.workspace import new_folder, scratch_tables
 from riskframe.streaming import applications, histories
 from riskframe.streaming.runtime import arriving_files
 
@@ -30,8 +30,9 @@ def stream_score_applications(
 ) -> DataFrame:
     """Train and save the final model, then score the new applications with it as they arrive."""
     tables, model_folder = Tables(spark, data_dir), new_folder(spark, "model")
-    mart = stage_table(build_mart(labelled_applications(tables), tables, SHORT_LIST), "train-mart")
-    fit_and_save(mart, model_folder, settings=settings)
+    with scratch_tables(spark) as stage:
+        mart = stage(build_mart(labelled_applications(tables), tables, SHORT_LIST))
+        fit_and_save(mart, model_folder, settings=settings)
     arrivals = _streamed(spark, data_dir, "application_test")
     return applications.score_arrivals(arrivals, tables, model_folder, new_folder(spark, "scores")).finish()
 
