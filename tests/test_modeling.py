@@ -99,7 +99,8 @@ def test_small_categories_of_opposite_risk_are_told_apart(spark):
     kind = "CASE WHEN id < 190 THEN 'bad' WHEN id < 380 THEN 'good' ELSE 'usual' END AS kind"
     target = "int(id < 190 OR id >= 380 AND id % 10 = 0) AS target"
     rows = spark.range(10_000).selectExpr("id AS sk_id_curr", kind, target)
-    scored = fit_model(TrainingSet.prepare(rows, ["kind"]), SMALL_MODEL).score(rows)
+    settings = replace(SMALL_MODEL, max_child_share=FINAL_MODEL.max_child_share)
+    scored = fit_model(TrainingSet.prepare(rows, ["kind"]), settings).score(rows)
     scores = dict(scored.select("kind", "pd").distinct().collect())
     assert scores["good"] < 0.05 < scores["usual"] < 0.9 < scores["bad"]
 
