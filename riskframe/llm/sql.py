@@ -6,19 +6,25 @@ _LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefg
 _WORD = r"[^\x20\x09-\x0D]+"
 _ALPHANUMERIC_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+
+def _following(count: int) -> str:
+    """Each place in ``docs`` with the ``count`` words from there on, padded with nulls."""
+    words = ", ".join(f"lead(word, {step}) OVER onward" for step in range(count))
+    return f"""
+        SELECT doc, place, [{words}] AS following
+        FROM (SELECT doc, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs)
+        WINDOW onward AS (PARTITION BY doc ORDER BY place)"""
+
+
 QUALITY_REPORT = rf"""
 WITH docs AS (
     SELECT row_number() OVER () AS doc, doc_id, coalesce(text, '') AS body,
         regexp_extract_all(body, '{_WORD}') AS words,
         [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '{_WORD}')] AS lines
     FROM documents
-), placed AS (
-    SELECT doc, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs
-), phrases AS (
-    SELECT doc, place, word || ' ' || lead(word) OVER onward || ' ' || lead(word, 2) OVER onward AS phrase
-    FROM placed WINDOW onward AS (PARTITION BY doc ORDER BY place)
 ), repeated AS (
-    SELECT doc, place FROM phrases WHERE phrase IS NOT NULL QUALIFY count(*) OVER (PARTITION BY doc, phrase) > 1
+    SELECT doc, place FROM ({_following(3)})
+    WHERE following[3] IS NOT NULL QUALIFY count(*) OVER (PARTITION BY doc, following) > 1
 ), covered AS (
     SELECT doc, count(DISTINCT place + step) AS n FROM repeated, range(3) AS steps(step) GROUP BY doc
 ), measured AS (
@@ -49,9 +55,7 @@ WITH docs AS (
     SELECT item_id, width, unnest([words[i:i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS phrase
     FROM items WHERE width > 0
 ), phrases AS (
-    SELECT doc, unnest(range(1, len(words) - width + 2)) AS place,
-        unnest([words[i:i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS phrase
-    FROM docs, (SELECT DISTINCT width FROM windows)
+    SELECT doc, place, following[1:width] AS phrase FROM ({_following(10)}), (SELECT DISTINCT width FROM windows)
 ), hits AS (
     SELECT doc, count(DISTINCT word) AS n_hit, list_sort(list_distinct(list(CAST(item_id AS VARCHAR)))) AS item_ids
     FROM (SELECT doc, item_id, unnest(range(place, place + width)) AS word FROM phrases JOIN windows USING (phrase))
@@ -66,8 +70,8 @@ NEAR_DUPLICATE_GROUPS = f"""
 WITH RECURSIVE docs AS (
     SELECT row_number() OVER () AS doc, doc_id, regexp_extract_all({_LOWERED}, '{_WORD}') AS words FROM documents
 ), shingles AS (
-    SELECT DISTINCT doc, unnest([words[i:i + 4] FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
-    FROM docs WHERE len(words) > 0
+    SELECT DISTINCT doc, array_to_string(following, ' ') AS shingle
+    FROM ({_following(5)}) WHERE place = 1 OR following[5] IS NOT NULL
 ), sized AS (
     SELECT *, count(*) OVER (PARTITION BY doc) AS size FROM shingles
 ), links AS (

@@ -53,7 +53,8 @@ def test_hits_equal_a_search_for_every_window(spark, block_bytes):
 def test_case_and_punctuation_hide_nothing_and_no_match_crosses_documents(spark):
     docs = documents(spark, ["Ünï: WHAT is\n(two+two)? Four.", "so what is", "two two"]).coalesce(1).sort("doc_id")
     checked = decontaminate(docs, small_table(spark, "item_id string, text string", [("sum", "What is two + two?")]))
-    assert by_id(checked, "kept_text", "item_ids") == [("Ünï: )? Four.", ["sum"]), ("so what is", []), ("two two", [])]
+    expected = [("Ünï: )? Four.", ["sum"]), ("so what is", []), ("two two", [])]
+    assert by_id(checked, "kept_text", "item_ids") == expected
 
 
 def test_an_empty_benchmark_hits_nothing_and_documents_are_not_shuffled(spark):

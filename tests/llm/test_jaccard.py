@@ -1,5 +1,6 @@
 import random
 from fractions import Fraction
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +41,7 @@ def test_the_block_product_counts_rare_and_common_members():
 def test_components_of_chains_stars_and_loops(spark, small_slices):
     chance = random.Random(0)
     path = chance.sample(range(40), 40)
-    links = [*zip(path, path[1:], strict=False), *((node, 499) for node in range(200, 499)), (50, 50), (60, 61), (61, 60)]
+    links = [*pairwise(path), *((node, 499) for node in range(200, 499)), (50, 50), (60, 61), (61, 60)]
     links += [(chance.randrange(70, 200), chance.randrange(70, 200)) for _ in range(80)]
     expected = brute_force.components(500, links)
     assert local_components(500, *np.array(links).T).tolist() == expected
@@ -77,7 +78,8 @@ def test_one_row_of_each_group_stays_even_without_usable_ids(spark):
     first, second, third = (prose(seed, 200) for seed in range(3))
     rows = [(5, first), (5, first), (7, edited(first, 0, 1)), (None, first), (5, second), (None, third), (None, third)]
     docs = identified(spark, [*rows, (8, ""), (9, None)])
-    assert rows_of(drop_near_duplicates(docs)) == [(None, third), *sorted([(5, first), (5, second)]), (8, ""), (9, None)]
+    staying = [(None, third), *sorted([(5, first), (5, second)]), (8, ""), (9, None)]
+    assert rows_of(drop_near_duplicates(docs)) == staying
     groups = rows_of(with_near_duplicate_groups(docs), "doc_id", "component_id")
     assert groups == [(None, None), (None, None), (None, 5), (5, 5), (5, 5), (5, 5), (7, 5), (8, 8), (9, 9)]
 

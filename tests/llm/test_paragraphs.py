@@ -51,7 +51,7 @@ def test_pasted_passages_go_and_short_boilerplate_stays(spark):
     got = by_id(remove_repeated_passages(documents(spark, texts)), "removed_spans", "kept_text")
     removed = [[text[start:end] for start, end in spans] for text, (spans, _) in zip(texts, got, strict=True)]
     assert removed == [[], [passage], [], [stanzas], [], [], [], [long], [twice]]
-    assert [kept for _, kept in got] == [brute_force.without(text, row[0]) for text, row in zip(texts, got, strict=True)]
+    assert all(kept == brute_force.without(text, spans) for text, (spans, kept) in zip(texts, got, strict=True))
     assert got[-1][1].startswith(twice)
 
 

@@ -16,8 +16,8 @@ OWN_COLUMNS = ("kept", "contaminated", "secrets", "row", "digest", "copy")
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     # The password is made up for the test.
-    texts = [CLEAN, edited(CLEAN, 0, 1), f"{prose(6, 90)} {QUESTION}", f"{CONFIG} password=Xk29fLq07Zp", LONG, *ODD_TEXTS]
-    rows = [(number, text, "en", "web", len(text or "")) for number, text in enumerate(texts)]
+    texts = [CLEAN, edited(CLEAN, 0, 1), f"{prose(6, 90)} {QUESTION}", f"{CONFIG} password=Xk29fLq07Zp", LONG]
+    rows = [(number, text, "en", "web", len(text or "")) for number, text in enumerate([*texts, *ODD_TEXTS])]
     docs = small_table(spark, DOCUMENTS, [*rows, rows[0], (None, UNNAMED, None, None, None)])
     folder = str(tmp_path_factory.mktemp("corpus"))
     write_table(docs.withColumns({name: F.lit("mine") for name in OWN_COLUMNS}), folder, "documents")
