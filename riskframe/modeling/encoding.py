@@ -8,8 +8,9 @@ The last bits of a distributed sum depend on the order of its terms. Narrowing t
 zero as zero, keeps that noise out of the splits, so a rebuilt mart gives the same model.
 """
 
+import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -30,19 +31,22 @@ MAX_CATEGORIES = 4096
 MAX_CATEGORY_BYTES = 1 << 20
 MISSING_NUMBER = -(2.0**127)
 _LARGEST_NUMBER = 2.0**126
-_SMALLEST_NUMBER = 1e-9
+# What counts as zero, in a feature's unit.
+_NOISE = 1e-9
 
 
 @dataclass(frozen=True)
 class FeatureEncoding:
     """A model's features in order, the known values of the categorical ones, and the ``marked`` numbers.
 
-    A number is marked if it was missing in some row of the training data.
+    A number is marked if it was missing in some row of the training data. Its unit is 1, unless all its values were
+    smaller; ``units`` then has the power of ten just below the largest.
     """
 
     features: tuple[str, ...]
     categories: Mapping[str, tuple[str, ...]]
     marked: tuple[str, ...] = ()
+    units: Mapping[str, float] = field(default_factory=dict)
 
     @classmethod
     def learn(cls, rows: DataFrame, features: Sequence[str]) -> "FeatureEncoding":
@@ -50,10 +54,12 @@ class FeatureEncoding:
         if not features or len(set(features) - set(IDENTITY_COLUMNS)) < len(features):
             raise ValueError(f"features must be one or more distinct columns other than {', '.join(IDENTITY_COLUMNS)}")
         texts = [name for name in categorical_columns(rows) if name in features]
-        unmarked = cls(tuple(features), _categories(rows, texts) if texts else {})
-        cells = unmarked.encode(rows).select(F.posexplode(VALUES).alias("place", "value"))
-        gaps = cells.where(F.col("value") == MISSING_NUMBER).select("place").distinct().collect()
-        return replace(unmarked, marked=tuple(features[place] for (place,) in sorted(gaps)))
+        coded = cls(tuple(features), _categories(rows, texts) if texts else {})
+        cells = rows.selectExpr(f"posexplode({coded._numbers_sql()}) AS (place, x)")
+        figures = F.expr("any(x IS NULL OR isnan(x))"), F.expr("coalesce(max(nanvl(abs(x), 0)), 0)")
+        found = [(features[place], *rest) for place, *rest in sorted(cells.groupBy("place").agg(*figures).collect())]
+        units = {name: 10.0 ** math.floor(math.log10(largest)) for name, _, largest in found if 0 < largest < 1}
+        return replace(coded, marked=tuple(name for name, has_gaps, _ in found if has_gaps), units=units)
 
     @property
     def sources(self) -> list[int]:
@@ -72,7 +78,8 @@ class FeatureEncoding:
             raise ValueError(f"not among the encoded features: {', '.join(sorted(unknown))}")
         kept = tuple(name for name in self.features if name in features)
         categories = {name: self.categories[name] for name in kept if name in self.categories}
-        return FeatureEncoding(kept, categories, tuple(name for name in self.marked if name in features))
+        units = {name: self.units[name] for name in kept if name in self.units}
+        return FeatureEncoding(kept, categories, tuple(name for name in self.marked if name in features), units)
 
     def encode(self, frame: DataFrame) -> DataFrame:
         """Add the column :data:`VALUES`, finding the features by name. Input that lacks one is refused."""
@@ -83,13 +90,16 @@ class FeatureEncoding:
         mistyped = [name for name in self.features if (name in texts) != (name in self.categories)]
         if mistyped:
             raise ValueError(f"these features changed between text and number: {', '.join(mistyped)}")
+        floors = ", ".join(f"{_NOISE * self.units.get(name, 1)!r}D" for name in self.features)
         narrowed = f"""CAST(CASE
             WHEN x IS NULL OR isnan(x) THEN {MISSING_NUMBER}
-            WHEN abs(x) < {_SMALLEST_NUMBER} THEN 0
+            WHEN abs(x) < array({floors})[at] THEN 0
             ELSE greatest(least(x, {_LARGEST_NUMBER}), {-_LARGEST_NUMBER})
             END AS FLOAT)"""
-        numbers = ", ".join(f"CAST({self._number_sql(feature)} AS DOUBLE)" for feature in self.features)
-        return frame.withColumn(VALUES, F.expr(f"transform(array({numbers}), x -> {narrowed})"))
+        return frame.withColumn(VALUES, F.expr(f"transform({self._numbers_sql()}, (x, at) -> {narrowed})"))
+
+    def _numbers_sql(self) -> str:
+        return f"array({', '.join(f'CAST({self._number_sql(feature)} AS DOUBLE)' for feature in self.features)})"
 
     def _number_sql(self, feature: str) -> str:
         if feature not in self.categories:

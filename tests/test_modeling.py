@@ -161,6 +161,11 @@ def test_noise_in_the_last_bits_of_a_mart_does_not_reach_the_model(mart, trainin
     assert_same_table(*(training.encoding.encode(rows).select("sk_id_curr", F.hash(VALUES)) for rows in (noisy, exact)))
 
 
+def test_a_feature_in_tiny_units_keeps_its_signal(mart, model):
+    shrunk = mart.withColumn("strong", F.col("strong") * 2.0**-50)
+    assert scores_of(fit_model(train_and_oos(shrunk, FEATURES)[0], SMALL_MODEL), shrunk) == scores_of(model, mart)
+
+
 def test_scoring_finds_features_by_name_and_loses_no_row(spark, mart, model):
     assert scores_of(model, mart.select(mart.columns[::-1])) == scores_of(model, mart)
     strangers = small_table(spark, FEATURE_SCHEMA, [(None,) * 6, (math.inf, math.nan, 0.0, "never seen", 1e308, 0)])
