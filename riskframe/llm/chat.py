@@ -26,6 +26,8 @@ _STATES = 2 * len(ROLES)
 _START = _STATES
 _FEATURE_ROWS = _START + 1 + bounds_of(FEATURE_SIZES)
 _SMOOTHING = 0.1
+# Layout differs between corpora. This share of its probability is spread evenly, so that it cannot outvote a marker.
+_LAYOUT_DOUBT = 0.2
 _TURNS = "array<struct<role: string, content: string>>"
 
 
@@ -50,7 +52,8 @@ class RoleModel:
             counts.flat[cell] += events
         before, after = np.indices((_START + 1, _STATES))
         moves = counts[: _START + 1] * ((after % 2 == 0) | (after // 2 == before // 2))
-        shown = [part / part.sum(axis=0) for part in np.split(counts, _FEATURE_ROWS)[1:-1]]
+        markers, *layout = (part / part.sum(axis=0) for part in np.split(counts, _FEATURE_ROWS)[1:-1])
+        shown = [markers, *((1 - _LAYOUT_DOUBT) * part + _LAYOUT_DOUBT / len(part) for part in layout)]
         with np.errstate(divide="ignore"):
             return cls(np.log(np.vstack([moves / moves.sum(axis=1, keepdims=True), *shown])))
 

@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 ROLES = ("system", "user", "assistant")
@@ -18,16 +18,18 @@ ROLE_NAMES = {
 MARKER_SHAPES = (r"<\|NAME\|>", r"<NAME>", r"\[NAME\]:?", r"\*\*NAME(?::\*\*|\*\*:)", r"#{1,6} NAME(?::|$)", "NAME:")
 
 _NAME = r"([^\W\d_][\w.-]{0,23}(?: [\w.-]{1,23})?)"
-_CLOCK = r"(?:\[\d\d?:\d\d(?::\d\d)?\] )?"
+_CLOCK = r"(\[\d\d?:\d\d(?::\d\d)?\] )?"
 _MARKER = re.compile(f"{_CLOCK}(?:{'|'.join(MARKER_SHAPES).replace('NAME', _NAME)})(?: |$|(?<=>))")
+# A shape is the number of the group that holds the name, and whether a time comes first. Prose has "name:" too.
+_PLAINEST_SHAPE = (_MARKER.groups, False)
 _ROLE_OF_NAME = {name: role for role, names in ROLE_NAMES.items() for name in names}
 
-# Whom a marker names. Names that say nothing of a role are told apart by the order in which they first speak.
-_SPEAKERS = (*ROLES, "first", "second", "later")
+# Whom a marker names. Of the names that say nothing of a role, the two most frequent go by who speaks first.
+_SPEAKERS = (*ROLES, "first", "second", "other")
 _LONGEST_CLASS = 5
 
-# The number of values of each feature of a line: marker, familiarity of its name, what precedes, length, ending.
-FEATURE_SIZES = (2 + 2 * len(_SPEAKERS), 3, 3, _LONGEST_CLASS + 1, 3)
+# The number of values of each feature of a line: all that is known of its marker, what precedes, length, ending.
+FEATURE_SIZES = (2 + 4 * len(_SPEAKERS), 3, _LONGEST_CLASS + 1, 3)
 
 
 class Line(NamedTuple):
@@ -38,32 +40,47 @@ class Line(NamedTuple):
     features: tuple[int, ...]
 
 
+class _Marker(NamedTuple):
+    name: str
+    shape: tuple[int, bool]
+    length: int
+    in_code: bool
+
+
 def read_lines(transcript: str) -> Iterator[Line]:
     """The lines of a transcript. Whether a marker really opens a turn is left to the model.
 
-    A marker counts for less if its shape is not that of the transcript's first one, or if it is inside a code fence.
+    The model learns what it means if a marker lacks the transcript's usual shape, or stands inside a code fence.
     """
     lines = transcript.replace("\r\n", "\n").split("\n")
-    markers = list(map(_MARKER.match, lines))
-    usual_shape = next((marker.lastindex for marker in markers if marker), None)
-    uses = Counter(_name(marker) for marker in markers if marker and marker.lastindex == usual_shape)
-    strangers = dict(zip((name for name in uses if name not in _ROLE_OF_NAME), ("first", "second"), strict=False))
-    fences_left, in_code, preceding = sum(line.startswith("```") for line in lines) // 2 * 2, False, 0
+    markers = list(_markers(lines))
+    in_prose = [marker for marker in markers if marker and not marker.in_code]
+    votes = Counter()
+    for marker in in_prose:
+        votes[marker.shape] += 1 + (marker.name in _ROLE_OF_NAME) + (marker.shape != _PLAINEST_SHAPE)
+    usual_shape = max(votes, key=votes.get, default=None)
+    uses = Counter(marker.name for marker in in_prose if marker.shape == usual_shape or marker.shape != _PLAINEST_SHAPE)
+    talkers = [name for name, _ in uses.most_common() if name not in _ROLE_OF_NAME][:2]
+    strangers = dict(zip((name for name in uses if name in talkers), ("first", "second"), strict=False))
+    preceding = 0
     for line, marker in zip(lines, markers, strict=True):
-        kind = familiarity = 0
+        kind = 0
         if marker:
-            name = _name(marker)
-            speaker = _SPEAKERS.index(_ROLE_OF_NAME.get(name) or strangers.get(name, "later"))
-            kind = 1 if in_code else 2 + 2 * speaker + (marker.lastindex == usual_shape)
-            familiarity = 1 + (name in _ROLE_OF_NAME or uses[name] > 1)
-        elif line.startswith("```") and fences_left:
-            fences_left, in_code = fences_left - 1, not in_code
+            speaker = _SPEAKERS.index(_ROLE_OF_NAME.get(marker.name) or strangers.get(marker.name, "other"))
+            unlike_prose = marker.name in _ROLE_OF_NAME or uses[marker.name] > 1 or marker.shape != _PLAINEST_SHAPE
+            kind = 1 if marker.in_code else 2 + 4 * speaker + 2 * unlike_prose + (marker.shape == usual_shape)
         visible = line.strip()
         length = min((len(visible).bit_length() + 1) // 2, _LONGEST_CLASS)
         ending = 2 if visible.endswith("?") else int(visible.endswith((".", "!")))
-        yield Line(line, marker.end() if marker else 0, (kind, familiarity, preceding, length, ending))
+        yield Line(line, marker.length if marker else 0, (kind, preceding, length, ending))
         preceding = 2 if visible else 1
 
 
-def _name(marker: re.Match) -> str:
-    return marker[marker.lastindex].lower()
+def _markers(lines: Sequence[str]) -> Iterator[_Marker | None]:
+    """What looks like a marker at the start of each line. A code fence that is never closed counts for nothing."""
+    fences_left, in_code = sum(line.startswith("```") for line in lines) // 2 * 2, False
+    for line in lines:
+        if line.startswith("```") and fences_left:
+            fences_left, in_code = fences_left - 1, not in_code
+        found = _MARKER.match(line)
+        yield found and _Marker(found[found.lastindex].lower(), (found.lastindex, bool(found[1])), found.end(), in_code)
