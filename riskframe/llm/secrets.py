@@ -15,10 +15,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from riskframe.llm.documents import digest_of, pack, unpack, whole_text
 from riskframe.llm.shards import on_shards
-from riskframe.llm.spans import merge_spans, replace_spans
+from riskframe.llm.spans import merge_spans, replace_spans, span
 from riskframe.operators.joins import look_up, look_up_measured
 from riskframe.sources.workspace import materialize
 
@@ -49,8 +50,11 @@ PLACEHOLDER = re.compile("example|sample|dummy|changeme|placeholder|redacted|you
 EXAMPLE, LIVE, SHARED, WEAK = "example", "live", "shared", "weak"
 REDACTION = "[SECRET]"
 
-_CANDIDATES = "array<struct<kind: string, start: bigint, end: bigint, fingerprint: binary, looks_random: boolean>>"
-_BYTES_PER_SECRET = 160
+_PLACES = ("start", "end", "value_start", "value_end")
+_CANDIDATES = pa.list_(
+    pa.struct({"kind": "string", **dict.fromkeys(_PLACES, "int64"), "fingerprint": "binary", "looks_random": "bool"})
+)
+_BYTES_PER_SECRET = 240
 
 
 @dataclass(frozen=True)
@@ -73,8 +77,7 @@ class SecretPolicy:
         any_pattern = "|".join(f"(?:{pattern})" for pattern in self.patterns.values())
         suspects = pc.if_else(pc.match_substring_regex(texts, any_pattern), texts, "").to_pylist()
         found = [sorted(self._matches(text), key=lambda match: match[1]) if text else [] for text in suspects]
-        fields = {"kind": "string", "start": "int64", "end": "int64", "fingerprint": "binary", "looks_random": "bool"}
-        return pa.array(found, pa.list_(pa.struct(fields)))
+        return pa.array(found, _CANDIDATES)
 
     def verdict(self) -> Column:
         """The verdict on a row with ``n_owners``, ``n_repositories`` and ``looks_random``."""
@@ -91,7 +94,7 @@ class SecretPolicy:
             for match in re.finditer(pattern, text, re.ASCII):
                 if value := match[1]:
                     looks_random = _entropy(value) >= self.random_bits and not PLACEHOLDER.search(value)
-                    yield kind, *match.span(1), hashlib.sha256(value.encode()).digest(), looks_random
+                    yield kind, *match.span(), *match.span(1), hashlib.sha256(value.encode()).digest(), looks_random
 
 
 def scan_secrets(
@@ -99,9 +102,10 @@ def scan_secrets(
 ) -> DataFrame:
     """Add ``secrets``: every match, leftmost and without overlap within its kind, by start and then by kind.
 
-    Each has its ``kind``, ``start`` and ``end`` in code points, the ``n_repositories`` and ``n_owners`` that have the
-    same value anywhere in ``docs``, and a ``verdict``: ``example`` if it is widely copied, or else ``weak`` if it does
-    not look random, ``shared`` if several owners have it, and ``live`` if only one does.
+    Each has its ``kind``, its ``start`` and ``end`` in code points, the ``value_start`` and ``value_end`` of the secret
+    within it, and the ``n_repositories`` and ``n_owners`` that have the same value anywhere in ``docs``. The
+    ``verdict`` is ``example`` if the value is widely copied, or else ``weak`` if it does not look random, ``shared`` if
+    several owners have it, and ``live`` if only one does.
 
     ``repository`` and ``owner`` name columns. Without an ``owner``, it is the repository's name up to any ``/``. Nulls
     there count as nobody, and repeated rows add no owner. A null or empty text has no secrets.
@@ -111,7 +115,7 @@ def scan_secrets(
         whole_text().alias("text"),
         F.col(repository).alias("repository"),
         holder.alias("owner"),
-        on_shards(policy.candidates, _CANDIDATES, whole_text()).alias("candidates"),
+        on_shards(policy.candidates, from_arrow_type(_CANDIDATES).simpleString(), whole_text()).alias("candidates"),
     )
     suspects = found.where(F.size("candidates") > 0).withColumn("digest", digest_of(F.col("text"))).drop("text")
     matches = suspects.select("*", F.posexplode("candidates").alias("number", "match"))
@@ -125,7 +129,7 @@ def scan_secrets(
 
     in_texts = materialize(matches.drop("repository", "owner").distinct())
     judged = look_up(in_texts, ownership, ["fingerprint"]).withColumn("verdict", policy.verdict())
-    secret = F.struct("kind", "start", "end", "n_repositories", "n_owners", "verdict").alias("secret")
+    secret = F.struct("kind", *_PLACES, "n_repositories", "n_owners", "verdict").alias("secret")
     by_text = judged.groupBy("digest").agg(F.sort_array(F.collect_list(F.struct("number", secret))).alias("found"))
     rows = pack(docs, digest=digest_of(whole_text()))
     rows = look_up_measured(rows, by_text, ["digest"], in_texts.count() * _BYTES_PER_SECRET)
@@ -133,11 +137,13 @@ def scan_secrets(
 
 
 def redact(scanned: DataFrame, spare: Sequence[str] = (EXAMPLE,), filler: str = REDACTION) -> DataFrame:
-    """To the rows of :func:`scan_secrets`, add the secrets whose verdict is not spared as merged ``removed_spans``, and
-    the ``kept_text`` with ``filler`` in their place.
+    """Add ``removed_spans`` and ``kept_text`` to the rows of :func:`scan_secrets`.
+
+    ``filler`` takes the place of each value whose verdict is not spared. Values that overlap get one filler.
     """
     secrets = F.filter("secrets", lambda secret: ~secret["verdict"].isin(*spare))
-    marked = scanned.withColumn("removed_spans", merge_spans(secrets))
+    values = F.transform(secrets, lambda secret: span(secret["value_start"], secret["value_end"]))
+    marked = scanned.withColumn("removed_spans", merge_spans(values))
     return marked.withColumn("kept_text", replace_spans(whole_text(), F.col("removed_spans"), filler))
 
 
