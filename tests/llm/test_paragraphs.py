@@ -6,7 +6,7 @@ from riskframe.llm.paragraphs import remove_repeated_passages
 from riskframe.llm.ragged import Ragged
 from tests.helpers import rows_of
 from tests.llm import brute_force
-from tests.llm.made_up import by_id, documents, edited, identified, prose
+from tests.llm.made_up import by_id, documents, identified, prose
 
 
 def test_tuned_bands_reach_their_recall_on_the_threshold_and_spare_distant_pairs():
