@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from riskframe.llm.documents import whole_text
+from riskframe.llm.documents import whole_text, with_fields
 from riskframe.llm.piece_model import from_piece, serialize_model, to_piece
-from riskframe.llm.ragged import Ragged
+from riskframe.llm.ragged import Ragged, struct_array
 from riskframe.llm.shards import on_shards
 
 # The pre-tokens that merges stay within: contractions, letters, digits, other signs and white space.
@@ -60,6 +60,11 @@ class Tokenizer:
         ids = F.col(TOKEN_IDS).cast("array<int>")
         return rows.withColumn("decoded", on_shards(_Coder(self).decode, "binary", ids))
 
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """:meth:`encode` and then :meth:`decode`, shard by shard in one Python worker instead of two."""
+        results = f"struct<{TOKEN_IDS}: array<int>, n_tokens: bigint, decoded: binary>"
+        return with_fields(docs, on_shards(_Coder(self).round_trip, results, whole_text()))
+
 
 class _Coder:
     """One task's copy of the model, which is loaded on first use, and the pre-tokens that it has lately encoded."""
@@ -96,6 +101,10 @@ class _Coder:
         tokens = Ragged.of_bytes(self._tokens.take(ids.values))
         return Ragged(tokens.values, tokens.bounds[ids.bounds]).to_bytes()
 
+    def round_trip(self, texts: pa.Array) -> pa.Array:
+        ids = self.encode(texts)
+        return struct_array(token_ids=ids, n_tokens=ids.value_lengths(), decoded=self.decode(ids))
+
     def _learn(self, pre_tokens: list[str]) -> None:
         """A pre-token that is in the vocabulary is that one token, even if no chain of merges leads to it."""
         pieces = [to_piece(pre_token.encode()) for pre_token in pre_tokens]

@@ -47,8 +47,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its token ids and of the bytes that they decode to."""
-    tokenizer = Tokenizer.from_rank_file(rank_file)
-    return tokenizer.decode(tokenizer.encode(_documents(spark, data_dir))).select(
+    return Tokenizer.from_rank_file(rank_file).round_trip(_documents(spark, data_dir)).select(
         DOC_ID,
         "n_tokens",
         _list_digest(F.col(TOKEN_IDS)).alias("ids_sha256"),
