@@ -34,31 +34,39 @@ def _duplicate_lines(text: Column, _: Column) -> Column:
     return let(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
-def _repeated_words(_: Column, words: Column) -> Column:
-    """The words inside three-word phrases that occur twice or more. Sorting brings equal phrases together."""
+def _starts_of_twins(entries: Column, key: Callable[[Column], Column], start: Callable[[Column], Column]) -> Column:
+    """The starts of the entries whose key occurs twice or more. Entries must sort by their key."""
+
+    def among_neighbours(ordered: Column) -> Column:
+        return F.filter(ordered, lambda entry, at: key(entry).isin(*(key(F.get(ordered, at + by)) for by in (-1, 1))))
+
+    return F.transform(let(F.sort_array(entries), among_neighbours), start)
 
-    def phrase(_: Column, at: Column) -> Column:
-        text = F.concat_ws(" ", *(words[at + step] for step in range(_PHRASE_WORDS)))
-        return F.struct(text.alias("text"), at.alias("start"))
 
-    def starts_of_repeats(phrases: Column) -> Column:
-        def has_twin(phrase: Column, at: Column) -> Column:
-            return phrase["text"].isin(F.get(phrases, at - 1)["text"], F.get(phrases, at + 1)["text"])
+def _repeated_words(_: Column, words: Column) -> Column:
+    """The words inside three-word phrases that occur twice or more.
+
+    A sort of plain numbers, each a phrase's hash above its start, leaves few suspects to be compared by their words.
+    """
 
-        return F.sort_array(F.filter(phrases, has_twin)["start"])
+    def phrase(start: Column) -> list[Column]:
+        return [words[start + step] for step in range(_PHRASE_WORDS)]
 
     def words_covered(starts: Column) -> Column:
         added = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(_PHRASE_WORDS)))
         return F.aggregate(added, F.lit(0), lambda total, count: total + count)
 
     first_words = F.slice(words, 1, F.greatest(F.size(words) - _PHRASE_WORDS + 1, F.lit(0)))
-    return let(let(F.sort_array(F.transform(first_words, phrase)), starts_of_repeats), words_covered)
+    hashed = F.transform(first_words, lambda _, at: F.shiftleft(F.xxhash64(*phrase(at)), 32) + at)
+    suspects = _starts_of_twins(hashed, lambda n: F.shiftright(n, 32), lambda n: n.bitwiseAND(2**31 - 1).cast("int"))
+    spelt = F.transform(suspects, lambda at: F.struct(F.concat_ws(" ", *phrase(at)).alias("text"), at.alias("start")))
+    repeats = _starts_of_twins(spelt, lambda entry: entry["text"], lambda entry: entry["start"])
+    return let(F.sort_array(repeats), words_covered)
 
 
 def _insults(text: Column, _: Column) -> Column:
     """How many different insults the text has."""
-    found = F.regexp_extract_all(text, F.lit(rf"(?i)(?<!\p{{L}})(?:{'|'.join(INSULTS)})(?!\p{{L}})"), 0)
-    return F.size(F.array_distinct(F.transform(found, F.lower)))
+    return F.size(F.array_intersect(F.split(F.lower(text), r"\P{L}+"), F.lit(list(INSULTS))))
 
 
 MEASURES: dict[str, Measure] = {
