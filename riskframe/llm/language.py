@@ -21,8 +21,7 @@ from riskframe.llm.ragged import Ragged, bounds_of, flat, mix, ranges, run_bound
 from riskframe.llm.shards import on_shards
 from riskframe.llm.words import Words
 from riskframe.names import SEED
-from riskframe.operators.ordered import first_rows
-from riskframe.sources.workspace import materialize
+from riskframe.sources.small_tables import small_table
 
 LANG = "lang"
 UNDETERMINED = "und"
@@ -39,6 +38,7 @@ class LanguageTraining:
     """How a model is fitted. The sample has at most ``max_languages * texts_per_language * excerpt_chars`` characters.
 
     Attributes:
+        texts_per_language: About how many distinct texts of each language are sampled.
         excerpt_chars: How much of a sampled text is used, from a random place in it.
         lexicon_words: How many of a language's most frequent words make its lexicon.
         run_words: The mean number of words before a training sequence goes on with another text.
@@ -166,18 +166,19 @@ def _train(model: LanguageModel, words: Words, labels: np.ndarray, training: Lan
 
 
 def _excerpts(labelled: DataFrame, training: LanguageTraining) -> pa.Table:
-    """For each language, excerpts of the distinct texts with the smallest hashes. Only hashes are ranked."""
+    """Excerpts of the texts whose hash falls under their language's cut-off, which follows from its distinct texts."""
     rows = labelled.select(F.col(LANG).cast("string").alias(LANG), whole_text().alias(TEXT))
     rows = rows.where(F.col(LANG).isNotNull() & F.col(TEXT).rlike(r"\p{L}"))
-    rows = rows.withColumn("draw", F.xxhash64(F.lit(training.seed), TEXT))
-    drawn = first_rows(rows.select(LANG, "draw").distinct(), [LANG], ["draw"], training.texts_per_language, "place")
-    drawn = materialize(drawn)
-    if drawn.where(F.col("place") == 1).count() > training.max_languages:
+    rows = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64(F.lit(training.seed), TEXT), 1))
+    sizes = rows.groupBy(LANG).agg(F.count_distinct("draw")).limit(training.max_languages + 1).collect()
+    if len(sizes) > training.max_languages:
         raise ValueError(f"there are more than max_languages = {training.max_languages} languages")
+    rows = rows.join(F.broadcast(small_table(labelled.sparkSession, f"{LANG} string, texts bigint", sizes)), LANG)
+    expected_rank = (F.col("draw") / 2.0**63 * F.col("texts")).alias("rank")
     start = F.pmod("draw", F.greatest(F.length(TEXT) - training.excerpt_chars + 1, F.lit(1))).cast("int") + 1
-    excerpt = F.substring(TEXT, start, training.excerpt_chars).alias(TEXT)
-    sample = rows.join(F.broadcast(drawn), [LANG, "draw"], "left_semi").select(LANG, excerpt).distinct()
-    return sample.toArrow().sort_by([(LANG, "ascending"), (TEXT, "ascending")])
+    drawn = rows.select(expected_rank, LANG, F.substring(TEXT, start, training.excerpt_chars).alias(TEXT))
+    sample = drawn.where(F.col("rank") < training.texts_per_language).distinct()
+    return sample.orderBy(*sample.columns).limit(len(sizes) * training.texts_per_language).toArrow()
 
 
 def _split(texts: pa.Array) -> Words:
