@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.features import applications, bureau, delinquency, mart, payments, previous
+from riskframe.features import applications, backfill, bureau, delinquency, mart, payments, previous
+from riskframe.features.roll_rates import roll_rates
 from riskframe.features.short_list import SHORT_LIST
 from riskframe.functions.statistics import statistic_names
 from riskframe.names import CLIENT, DATASET
 from riskframe.operators.columns import narrow_numbers, stack_columns
-from riskframe.sources.tables import Tables
+from riskframe.sources.tables import Tables, write_table
 from riskframe.sources.workspace import new_folder
 
 
@@ -92,6 +93,11 @@ def bureau_balance_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_columns(history, [CLIENT], "statistic", delinquency.STATISTIC_PATTERNS, delinquency.CREDIT_MEASURES)
 
 
+def delinquency_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often bureau credits recover, stay or fall further behind after one, three and six months."""
+    return roll_rates(Tables(spark, data_dir)["bureau_balance"])
+
+
 def instalment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instalment's number of payments, and the total paid beside the amount due."""
     return payments.reconcile_instalments(Tables(spark, data_dir)["installments_payments"])
@@ -117,3 +123,10 @@ def short_list_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's 64 inputs for every application, computing no other feature. The last 20 come as one array."""
     tables = Tables(spark, data_dir)
     return mart.pack_short_list(mart.build_mart(applications.all_applications(tables), tables, SHORT_LIST))
+
+
+def point_in_time_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nine features of the client's history as it stood at each earlier credit decision, written as a table."""
+    tables = Tables(spark, data_dir)
+    features = backfill.history_at_decisions(*(tables[name] for name in backfill.SOURCES))
+    return write_table(features, new_folder(spark, "backfill"), "backfilled_features")

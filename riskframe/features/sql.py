@@ -262,3 +262,49 @@ SHORT_LIST_MART = f"""
 SELECT dataset, sk_id_curr, target, "sample", {", ".join(SHORT_LIST[:44])},
     {_array(list(SHORT_LIST[44:]))} AS last_20_values
 FROM ({MART_WITHOUT_MONTHLY_REPORTS})"""
+
+DELINQUENCY_ROLL_RATES = """
+WITH states AS (
+    SELECT sk_id_bureau, months_balance, arg_max(status, strpos('XC012345', status)) AS status
+    FROM bureau_balance WHERE regexp_full_match(status, '[0-5CX]') GROUP BY ALL),
+moves AS (
+    SELECT horizon, early.status AS from_status, late.status AS to_status, count(*) AS n
+    FROM (SELECT *, unnest([1, 3, 6]) AS horizon FROM states) early
+    JOIN states late ON late.sk_id_bureau = early.sk_id_bureau AND late.months_balance = early.months_balance + horizon
+    GROUP BY ALL)
+SELECT *, n / sum(n) OVER (PARTITION BY horizon, from_status) AS roll_rate FROM moves"""
+
+
+def _known_at_decisions(table: str, day: str) -> str:
+    return f"""
+    SELECT decision.sk_id_prev AS decision, known.*
+    FROM previous_application decision
+    JOIN {table} known ON known.sk_id_curr = decision.sk_id_curr AND known.{day} < decision.days_decision"""
+
+
+POINT_IN_TIME_BACKFILL = f"""
+SELECT sk_id_prev, sk_id_curr, days_decision, coalesce(n_approved, 0) AS n_approved,
+    coalesce(n_refused, 0) AS n_refused, approved_annuity_max, coalesce(n_credits, 0) AS n_credits, credit_sum_mean,
+    coalesce(n_payments, 0) AS n_payments, dpd_max, ovr_payment_mean, last6_dpd_mean
+FROM previous_application
+LEFT JOIN (
+    SELECT decision AS sk_id_prev,
+        count(*) FILTER (WHERE name_contract_status = 'Approved') AS n_approved,
+        count(*) FILTER (WHERE name_contract_status = 'Refused') AS n_refused,
+        max(amt_annuity) FILTER (WHERE name_contract_status = 'Approved') AS approved_annuity_max
+    FROM ({_known_at_decisions("previous_application", "days_decision")}) GROUP BY 1
+) USING (sk_id_prev)
+LEFT JOIN (
+    SELECT decision AS sk_id_prev, count(*) AS n_credits, avg(amt_credit_sum) AS credit_sum_mean
+    FROM ({_known_at_decisions("bureau", "days_credit")}) GROUP BY 1
+) USING (sk_id_prev)
+LEFT JOIN (
+    SELECT decision AS sk_id_prev, count(*) AS n_payments, max(dpd)::DOUBLE AS dpd_max,
+        avg((dpd > 0)::INT) AS ovr_payment_mean,
+        avg(dpd) FILTER (WHERE days_instalment NOT NULL AND due_rank <= 6) AS last6_dpd_mean
+    FROM (
+        SELECT decision, days_instalment, greatest(days_entry_payment - days_instalment, 0) AS dpd,
+            rank() OVER (PARTITION BY decision ORDER BY days_instalment DESC NULLS LAST) AS due_rank
+        FROM ({_known_at_decisions("installments_payments", "days_entry_payment")}))
+    GROUP BY 1
+) USING (sk_id_prev)"""
