@@ -11,7 +11,7 @@ from riskframe.sources.csv_files import write_csv
 from riskframe.sources.schemas import CATEGORICAL_FORM_COLUMNS
 from riskframe.sources.tables import Tables
 from riskframe.sources.workspace import new_folder
-from riskframe.validation import backtests, calibration, fold_reports, ranking, samples
+from riskframe.validation import backtests, calibration, fold_reports, grades, ranking, samples
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,6 +130,12 @@ def fold_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     return fold_reports.ensemble_scores(Tables(spark, data_dir)["legacy_fold_scores"])
 
 
+def risk_grade_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run's scores in ten risk grades, with approvals, defaults and credit volume at each cut-off."""
+    tables = Tables(spark, data_dir)
+    return grades.grade_run(tables["legacy_fold_scores"], tables, new_folder(spark, "grades"))
+
+
 def prediction_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run's out-of-fold, OOS and test predictions, written as CSV files and read back."""
     run, folder = Tables(spark, data_dir)["legacy_fold_scores"], new_folder(spark, "predictions")

@@ -127,3 +127,22 @@ FROM legacy_fold_scores WHERE split IN ('oos', 'test') GROUP BY 1, 2"""
 PREDICTION_EXPORT = """
 SELECT replace(split, 'valid', 'oof') AS dataset, sk_id_curr, avg(pd) AS prediction
 FROM legacy_fold_scores WHERE split IN ('valid', 'oos', 'test') GROUP BY 1, 2"""
+
+RISK_GRADE_REPORT = """
+WITH means AS (SELECT split, sk_id_curr, round(avg(pd), 12) AS pd FROM legacy_fold_scores GROUP BY ALL),
+scores AS (
+    SELECT split, pd, amt_credit, target FROM means JOIN application_train USING (sk_id_curr)
+    WHERE split IN ('valid', 'oos')
+    UNION ALL SELECT split, pd, amt_credit, NULL FROM means JOIN application_test USING (sk_id_curr)
+    WHERE split = 'test'),
+edges AS (
+    SELECT [ordered[ceil(k * len(ordered) / 10)::BIGINT] FOR k IN range(1, 10)] AS cuts
+    FROM (SELECT list(pd ORDER BY pd) AS ordered FROM scores WHERE split = 'valid' HAVING count(*) > 0)),
+grades AS (
+    SELECT split, (1 + len([cut FOR cut IN cuts IF cut < pd]))::INT AS grade, count(*) AS n, avg(pd) AS mean_pd,
+        avg(target) AS default_rate, sum(coalesce(amt_credit, 0)) AS credit,
+        sum(pd * coalesce(amt_credit, 0)) AS expected_default_credit
+    FROM scores, edges GROUP BY 1, 2)
+SELECT *, sum(n) OVER approved / sum(n) OVER (PARTITION BY split) AS approval_rate,
+    sum(n * default_rate) OVER approved / sum(n) OVER approved AS approved_default_rate
+FROM grades WINDOW approved AS (PARTITION BY split ORDER BY grade)"""
