@@ -9,6 +9,7 @@ from riskframe.features.short_list import SHORT_LIST
 from riskframe.names import DATASET, SAMPLE, TRAIN
 from riskframe.operators.columns import numeric_columns
 from riskframe.quality import keys, profiles
+from riskframe.quality.correlations import train_correlations
 from riskframe.sources.schemas import CATEGORICAL_FORM_COLUMNS, NUMERIC_FORM_COLUMNS
 from riskframe.sources.tables import Tables
 
@@ -59,3 +60,9 @@ def single_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each numeric form column alone ranks the defaults of the TRAIN sample."""
     applications = clean_form(labelled_applications(Tables(spark, data_dir)))
     return profiles.ranking_power(applications.where(F.col(SAMPLE) == TRAIN), NUMERIC_FORM_COLUMNS)
+
+
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson's correlation of every pair of the mart's numeric features on TRAIN, which shows the redundant ones."""
+    tables = Tables(spark, data_dir)
+    return train_correlations(build_mart(labelled_applications(tables), tables))
