@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from riskframe.features.applications import all_applications, clean_form, labelled_applications
 from riskframe.features.mart import build_mart, feature_columns
 from riskframe.features.short_list import SHORT_LIST
-from riskframe.modeling import cross_validation, curves, importance, selection, shapley, store
+from riskframe.modeling import cross_validation, curves, dependence, importance, selection, shapley, store
 from riskframe.modeling.adversarial import OriginScores
 from riskframe.modeling.budgets import FULL, Budget
 from riskframe.modeling.folds import TrainingSet, assign_folds, in_sample, train_and_oos, with_class_weights
@@ -115,6 +115,13 @@ def shapley_directions(spark: SparkSession, data_dir: str, settings: BoostingSet
     return shapley.effect_directions(model, oos)
 
 
+def partial_dependence(spark: SparkSession, data_dir: str, settings: BoostingSettings = FINAL_MODEL) -> DataFrame:
+    """The mean OOS score when one feature is set to null, to each of its categories or to each of its deciles."""
+    with _train_mart(spark, data_dir) as mart:
+        model = fit_model(_training_set(mart), settings)
+        return materialize(dependence.response_curves(model, in_sample(mart, TRAIN), in_sample(mart, OOS)))
+
+
 def oof_predictions(spark: SparkSession, data_dir: str, settings: BoostingSettings = FINAL_MODEL) -> DataFrame:
     """Every TRAIN, OOS and test application, scored only by fold models that never saw it."""
     tables = Tables(spark, data_dir)
