@@ -18,6 +18,7 @@ from riskframe.names import CLIENT, DATASET, SAMPLE, SCORE, TARGET
 from riskframe.plans import backtest, development, marts, refresh, searches, training
 from riskframe.sources.tables import Tables
 from riskframe.sources.workspace import new_folder, scratch_folder
+from riskframe.validation.comparison import challenge
 from riskframe.validation.samples import with_legacy_scores
 
 
@@ -63,6 +64,12 @@ def score_new_applications(spark: SparkSession, data_dir: str, settings: Boostin
         return training.score_with_saved_model(marts.read_mart(spark, mart, "test"), model_folder, output)
 
 
+def champion_challenger(spark: SparkSession, data_dir: str, settings: BoostingSettings = FINAL_MODEL) -> DataFrame:
+    """Whether a newly trained model beats the old scorecard on the same OOS applications, by a paired bootstrap."""
+    champion = Tables(spark, data_dir)["legacy_scores"]
+    return challenge(champion, train_and_score(spark, data_dir, settings), new_folder(spark, "challenge"))
+
+
 def cross_validated_evaluation(
     spark: SparkSession, data_dir: str, settings: BoostingSettings = FINAL_MODEL
 ) -> DataFrame:
