@@ -8,18 +8,16 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from riskframe.llm.documents import whole_text, with_fields
 from riskframe.llm.piece_model import from_piece, serialize_model, to_piece
+from riskframe.llm.pre_tokens import SPLIT_PATTERN, Splitter
 from riskframe.llm.ragged import Ragged, struct_array
 from riskframe.llm.shards import on_shards
 
-# The pre-tokens that merges stay within: contractions, letters, digits, other signs and white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 TOKEN_IDS = "token_ids"
 
@@ -71,6 +69,7 @@ class _Coder:
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._tokenizer = tokenizer
+        self._splitter = Splitter(tokenizer.pattern)
         self._encoded: dict[str, bytes] = {}
         self._encoded_bytes = 0
 
@@ -87,10 +86,13 @@ class _Coder:
         return pa.array(map(from_piece, self._pieces), pa.large_binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        pre_tokens = list(map(regex.compile(self._tokenizer.pattern).findall, texts.to_pylist()))
+        pre_tokens = list(map(self._splitter.split, texts.to_pylist()))
         if len(self._encoded) > _REMEMBERED_PRE_TOKENS or self._encoded_bytes > _REMEMBERED_BYTES:
             self._encoded, self._encoded_bytes = {}, 0
-        self._learn(list(set().union(*pre_tokens).difference(self._encoded)))
+        unseen = list(set().union(*pre_tokens).difference(self._encoded))
+        if self._splitter.review(unseen):
+            return self.encode(texts)
+        self._learn(unseen)
         ids = pa.array((b"".join(map(self._encoded.get, each)) for each in pre_tokens), pa.large_binary())
         return Ragged.of_bytes(ids, np.int32).to_lists()
 

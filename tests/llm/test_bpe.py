@@ -6,7 +6,8 @@ import pytest
 import tiktoken
 from pyspark.errors import PythonException
 
-from riskframe.llm.bpe import MULTILINGUAL_RANKS, SPLIT_PATTERN, Tokenizer
+from riskframe.llm.bpe import MULTILINGUAL_RANKS, Tokenizer
+from riskframe.llm.pre_tokens import SPLIT_PATTERN
 from riskframe.sources.small_tables import small_table
 from tests.llm.made_up import ODD_TEXTS, by_id, documents, prose
 
@@ -37,6 +38,14 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, name):
     assert got == [(encode(text or ""), (text or "").encode()) for text in texts]
 
 
+def test_the_latest_letters_and_digits_split_as_in_tiktoken(spark):
+    points = [point for point in range(0x34000) if not 0xD800 <= point < 0xE000]
+    texts = ["".join(f"{chr(point)}'s " for point in points[at : at + 500]) for at in range(0, len(points), 500)]
+    got = by_id(Tokenizer.from_rank_file().encode(documents(spark, texts)), "token_ids")
+    encode = tiktoken_encoding().encode_ordinary
+    assert not [text[0] for text, ids in zip(texts, got, strict=True) if ids != encode(text)]
+
+
 def test_a_whole_pre_token_is_used_even_if_no_merge_leads_to_it(spark, tmp_path):
     tokenizer = Tokenizer.from_rank_file(_rank_file(tmp_path, [*SINGLE_BYTES, b"abc"]))
     assert by_id(tokenizer.encode(documents(spark, ["abc", "abcd"])), "token_ids") == [[256], [97, 98, 99, 100]]
