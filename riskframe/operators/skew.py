@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, BinaryType, StringType
 
 from riskframe.session import shuffle_width
 
@@ -22,6 +22,8 @@ MAX_SLICES = 16_384
 MAX_TASK_ROWS = 2_000_000
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 32
+# The most characters of a text that a cut point holds.
+CUT_CHARACTERS = 128
 
 # The number of slices that each large group fills, by the xxhash64 of its keys.
 HotGroups = Mapping[int, int]
@@ -72,16 +74,26 @@ class CutPoints:
     repeat: bool
 
 
+def _shortened(positions: DataFrame) -> DataFrame:
+    """Bound the bytes of each position. Any ascending values cut a table, so a text's beginning can stand for it."""
+    position = F.col("position")
+    for field in positions.schema["position"].dataType:
+        if isinstance(field.dataType, StringType | BinaryType):
+            position = position.withField(field.name, F.substring(F.col("position")[field.name], 1, CUT_CHARACTERS))
+    return positions.select(position.alias("position"))
+
+
 def cut_points(frame: DataFrame, position: Column) -> CutPoints | None:
     """Where to cut the large groups of ``frame``; ``None`` if it has none.
 
     ``position`` is a struct that orders the table, and whose first field ``group`` tells the groups apart. A group is
-    large if it holds two successive slice boundaries. All other groups stay whole.
+    large if it holds two successive slice boundaries. All other groups stay whole, and so do texts that agree in
+    their first ``CUT_CHARACTERS`` and go on; rows are still ordered by their whole texts.
     """
     sample = _slice_sample(frame)
     if sample is None:
         return None
-    positions = sample.select(position.alias("position"))
+    positions = _shortened(sample.select(position.alias("position")))
     boundaries = f"filter(sort_array(collect_list(position)), (_, at) -> (at + 1) % {_SAMPLES_PER_SLICE} = 0)"
     in_large_groups = "filter(cuts, (cut, at) -> cut.group IN (get(cuts, at - 1).group, get(cuts, at + 1).group))"
     cuts = positions.selectExpr(f"{boundaries} AS cuts").selectExpr(f"{in_large_groups} AS cuts")

@@ -14,7 +14,7 @@ from riskframe.operators.dictionary import apply_dictionary, learn_dictionary
 from riskframe.operators.joins import having_keys, join_all, look_up
 from riskframe.operators.ordered import OrderedGroups, first_rows, newest_first, with_row_number
 from riskframe.operators.quantiles import exact_quantiles
-from riskframe.operators.skew import are_small_groups, hot_groups, in_passes
+from riskframe.operators.skew import CUT_CHARACTERS, are_small_groups, cut_points, hot_groups, in_passes
 from riskframe.sources.small_tables import small_table
 from tests.helpers import assert_same_table, plan_of, rows_of, session_settings
 
@@ -56,6 +56,16 @@ def test_one_huge_group_is_numbered_by_many_tasks(spark, small_slices, day):
     assert max(Counter(tasks).values()) < 20_000 / 3
 
 
+def test_long_texts_are_cut_by_short_values_and_ordered_whole(spark, small_slices):
+    texts = [None, *(f"{number % 200:03}{'é' * 1000}{number * 7 % 2000}" for number in range(2000))]
+    frame = small_table(spark, "text string", zip(texts))
+    cuts = cut_points(frame, F.struct(F.lit(0).alias("group"), "text"))
+    lengths = [len(cut.text) for cut in frame.select(cuts.values).first()[0]]
+    assert len(lengths) > 10 and max(lengths) == CUT_CHARACTERS
+    numbered = with_row_number(frame, [], ["text"], "n")
+    assert rows_of(numbered, "n", "text") == list(enumerate([None, *sorted(texts[1:])], start=1))
+
+
 def test_results_hold_when_a_recomputed_partition_comes_in_another_order(spark, small_slices):
     rows = spark.range(0, 9000, 1, 6).selectExpr("IF(id % 3 = 0, id, -1) AS key", "IF(id % 2 = 0, id, 7) AS day")
     unsteady = rows.sortWithinPartitions(F.expr("java_method('java.lang.Math', 'random')"))
