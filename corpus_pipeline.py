@@ -4,6 +4,9 @@ Every stage takes all that the one before it kept. All but the last return the c
 null, empty or short text go in the first stage, and repeated rows in the second; an empty table stays empty.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +16,8 @@ from riskframe.llm.documents import TEXT, pack, unpack
 from riskframe.llm.jaccard import drop_near_duplicates
 from riskframe.llm.quality import assess_quality
 from riskframe.llm.secrets import redact, scan_secrets
+from riskframe.session import build_session
+from riskframe.sources.files import is_committed, numbered_children
 from riskframe.sources.tables import read_table
 from riskframe.sources.workspace import scratch_tables, stage_table
 
@@ -62,3 +67,37 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = store(stage(spark, docs, sf_dir))
         return stage_table(last_stage(spark, docs, sf_dir), last_name)
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, run_folder: str) -> dict[str, str]:
+    """Apply the stages, keep each one's table in ``run_folder``, and return where these are, by stage.
+
+    ``run_folder`` belongs to one run on one set of documents. Called again, the job goes on at the first stage whose
+    write was not committed. Every attempt at a stage has its own folder, so nothing is overwritten or deleted.
+    """
+    docs, paths, is_done = read_table(spark, sf_dir, "documents"), {}, True
+    for name, stage in STAGES:
+        folder = f"{run_folder}/{name}"
+        latest = max(numbered_children(spark, folder, "attempt"), default=0)
+        is_done = is_done and is_committed(spark, f"{folder}/attempt={latest}")
+        paths[name] = f"{folder}/attempt={latest if is_done else latest + 1}"
+        if not is_done:
+            stage(spark, docs, sf_dir).write.parquet(paths[name])
+        docs = spark.read.parquet(paths[name])
+    return paths
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and tell how many documents each stage kept."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--master", help="Spark master, such as local[8]; leave it out under spark-submit")
+    parser.add_argument("sources", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for the tables of the stages")
+    options = parser.parse_args(arguments)
+    spark = build_session(options.master)
+    for name, path in run_resumably(spark, options.sources, options.output).items():
+        print(f"{name}: {spark.read.parquet(path).count()} documents in {path}")
+
+
+if __name__ == "__main__":
+    main()
