@@ -1,4 +1,5 @@
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -40,3 +41,22 @@ def test_each_stage_alone_takes_odd_rows_own_columns_and_an_empty_table(spark, f
     assert output.dtypes == docs.dtypes or number == len(corpus_pipeline.STAGES) - 1
     empty = stage(spark, docs.limit(0), folder)
     assert empty.dtypes == output.dtypes and empty.collect() == []
+
+
+def test_a_stopped_run_goes_on_at_the_stage_that_failed(spark, folder, tmp_path, monkeypatch, capsys):
+    def failing(spark, docs, sf_dir):
+        return docs.withColumn("text", F.raise_error(F.lit("stopped")).cast("string"))
+
+    (first_name, first), (last_name, last) = corpus_pipeline.STAGES[-2:]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(first_name, first), (last_name, failing)])
+    with pytest.raises(PySparkException, match="stopped"):
+        corpus_pipeline.run_resumably(spark, folder, str(tmp_path))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(first_name, failing), (last_name, last)])
+    paths = corpus_pipeline.run_resumably(spark, folder, str(tmp_path))
+    assert list(paths.values()) == [f"{tmp_path}/{first_name}/attempt=1", f"{tmp_path}/{last_name}/attempt=2"]
+    expected = rows_of(last(spark, spark.read.parquet(paths[first_name]), folder))
+    assert rows_of(spark.read.parquet(paths[last_name])) == expected
+
+    corpus_pipeline.main([folder, str(tmp_path)])
+    assert f"{len(expected)} documents in {paths[last_name]}" in capsys.readouterr().out
