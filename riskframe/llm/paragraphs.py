@@ -9,6 +9,9 @@ own to be similar to any other.
 Paragraphs with equal shingle sets are collapsed. The rest get MinHash band keys, those that collide are compared by
 their exact Jaccard similarity (``set_join``), and the verified links are closed into components. The earliest paragraph
 of each component stays.
+
+A quote from the middle of other shared text has no paragraph to be similar to. So the long runs of shared shingles are
+also searched for exact repeats, window by window and across line breaks (``verbatim``).
 """
 
 from dataclasses import dataclass
@@ -27,6 +30,7 @@ from riskframe.llm.ragged import Ragged, bounds_of, ranges, true_runs
 from riskframe.llm.set_join import BLOCK_SETS, SIMILARITY, SetJoin, as_fraction
 from riskframe.llm.shards import on_shards
 from riskframe.llm.spans import SPANS, merge_spans, no_spans, replace_spans, span
+from riskframe.llm.verbatim import verbatim_copies
 from riskframe.llm.words import SHINGLE_WORDS, Words, shingles
 from riskframe.operators.joins import look_up
 from riskframe.sources.workspace import Stage, materialize, scratch_tables
@@ -35,7 +39,11 @@ MIN_PASSAGE_WORDS = 50
 
 _ALL_WORDS = 2**31
 _SIGNED_MEMBERS = 1 << 16
-_PARAGRAPHS = f"rank bigint, tie bigint, {TEXT_ID} bigint, start bigint, end bigint, set binary, members array<bigint>"
+# A paragraph has a ``set`` and its ``members``. A run of shared shingles has the ``hashes`` of its words instead.
+_CANDIDATES = (
+    f"rank bigint, tie bigint, {TEXT_ID} bigint, start bigint, end bigint, "
+    "set binary, members array<bigint>, hashes array<bigint>"
+)
 
 
 def remove_repeated_passages(
@@ -50,8 +58,11 @@ def remove_repeated_passages(
 
     Adds ``removed_spans``, in code points, and ``kept_text``. A heading or a licence line on its own thus stays, and
     ``min_words=1`` removes every later copy. A pair on the threshold is found with probability ``recall``, a more
-    similar one more surely, and an equal one always. No pair below the threshold is ever linked. A paragraph that only
-    loops on itself has no second copy, and stays.
+    similar one more surely, and an equal one always. No pair below the threshold is ever linked.
+
+    Any ``min_words`` words in a row, but at least a shingle, also go if the same words stand earlier, wherever the
+    lines break. A text that loops on itself stays up to where so many words come again without overlapping their
+    first occurrence.
 
     Earlier means a smaller ``doc_id``, null counting as the largest, or an earlier start in the same text. Different
     texts with one ``doc_id`` are ordered by their SHA-256. Rows with the same ``doc_id`` and text are one document and
@@ -63,9 +74,13 @@ def remove_repeated_passages(
     banding = Banding.tuned(threshold, recall)
     with scratch_tables(docs.sparkSession) as stage:
         corpus = Corpus.of(docs, stage)
-        paragraphs = stage(corpus.map_with_counts(cutter.shingle_keys, cutter.candidates, _PARAGRAPHS))
+        candidates = stage(corpus.map_with_counts(cutter.shingle_keys, cutter.candidates, _CANDIDATES))
+        paragraphs = candidates.where(F.col("set").isNotNull()).drop("hashes")
+        runs = candidates.where(F.col("set").isNull()).drop("set", "members")
+        verbatim = stage(verbatim_copies(runs, cutter.window_words))
         later = _later_copies(stage(_with_components(paragraphs, banding, cutter.threshold, stage, block_sets)))
-        by_text = later.groupBy(TEXT_ID).agg(F.collect_list(F.struct("start", "end")).alias("words"))
+        copies = later.select(verbatim.columns).union(verbatim)
+        by_text = copies.groupBy(TEXT_ID).agg(F.collect_list(F.struct("start", "end")).alias("words"))
         texts = corpus.texts.join(by_text.withColumn("words", merge_spans(F.col("words"))), TEXT_ID, "left")
         texts = materialize(texts.select(DIGEST, FIRST_ID, "words"))
     whole_copy = F.when(~F.col(DOC_ID).eqNullSafe(F.col(FIRST_ID)), F.array(span(F.lit(0), F.lit(_ALL_WORDS))))
@@ -100,6 +115,13 @@ def _later_copies(paragraphs: DataFrame) -> DataFrame:
     return look_up(paragraphs, originals, ["component"]).where(is_copy)
 
 
+def _placed(shard: pa.Table, words: Words, starts: np.ndarray, ends: np.ndarray, **columns: pa.Array) -> pa.Table:
+    """Ranges of a shard's words as places in their texts, beside some more ``columns``."""
+    text = words.text_of(starts)
+    owners = {name: shard[name].take(text) for name in ("rank", "tie", TEXT_ID)}
+    return pa.table({**owners, "start": starts - words.bounds[text], "end": ends - words.bounds[text], **columns})
+
+
 @dataclass(frozen=True)
 class _ParagraphCutter:
     """The work of the tasks that read texts. Paragraphs are ranges of word numbers."""
@@ -108,34 +130,26 @@ class _ParagraphCutter:
     threshold: Fraction
     shingle_words: int
 
+    @property
+    def window_words(self) -> int:
+        """The length of the shortest exact repeat that goes without being a paragraph."""
+        return max(self.min_words, self.shingle_words)
+
     def shingle_keys(self, texts: pa.ChunkedArray) -> np.ndarray:
         """Every shingle of these texts, across line breaks too."""
         words = Words.split(texts)
         return shingles(words.hashes(), words.bounds[:-1], words.bounds[1:], self.shingle_words).values
 
     def candidates(self, shard: pa.Table, magnitudes_of: Magnitudes) -> pa.Table:
-        """The paragraphs that may have a near duplicate, with their shingle sets and a 128-bit name for each set."""
+        """The paragraphs that may have a near duplicate, and the runs that may hold an exact repeat."""
         words = Words.split(shard[TEXT])
         hashes = words.hashes()
         running = shingles(hashes, words.bounds[:-1], words.bounds[1:], self.shingle_words)
         magnitudes = np.zeros(len(hashes), np.uint8)
         magnitudes[ranges(words.bounds[:-1], running.lengths)] = magnitudes_of(running.values)
         magnitudes[np.repeat(words.counts < self.shingle_words, words.counts)] = 0
-        line_breaks = np.flatnonzero(words.texts.values == ord("\n"))
-        lines = np.union1d(words.bounds, np.searchsorted(words.starts, line_breaks))
-        pasted = [self._pasted(lines, magnitudes > level) for level in range(1, magnitudes.max(initial=0))]
-        starts, ends = np.unique(np.hstack([self._mostly_shared(lines, magnitudes > 1), *pasted]), axis=1)
-        sets = shingles(hashes, starts, ends, self.shingle_words).as_sets()
-        text = words.text_of(starts)
-        return pa.table(
-            {
-                **{name: shard[name].take(text) for name in ("rank", "tie", TEXT_ID)},
-                "start": starts - words.bounds[text],
-                "end": ends - words.bounds[text],
-                "set": pa.array(map(xxhash.xxh3_128_digest, sets.to_bytes().to_pylist()), pa.binary()),
-                "members": Ragged(sets.values.view(np.int64), sets.bounds).to_lists(),
-            }
-        )
+        found = [self._paragraphs(shard, words, hashes, magnitudes), self._runs(shard, words, hashes, magnitudes > 1)]
+        return pa.concat_tables(found, promote_options="default")
 
     def passage_spans(self, texts: pa.Array, word_ranges: pa.Array) -> pa.Array:
         """The spans in code points of those ranges of each text's words that are long enough."""
@@ -145,6 +159,25 @@ class _ParagraphCutter:
         is_long = ends - starts >= self.min_words
         return words.spans(starts[is_long], ends[is_long])
 
+    def _paragraphs(self, shard: pa.Table, words: Words, hashes: np.ndarray, magnitudes: np.ndarray) -> pa.Table:
+        """The lines and pasted passages worth comparing, with their shingle sets and a 128-bit name for each set."""
+        line_breaks = np.flatnonzero(words.texts.values == ord("\n"))
+        lines = np.union1d(words.bounds, np.searchsorted(words.starts, line_breaks))
+        pasted = [self._pasted(lines, magnitudes > level) for level in range(1, magnitudes.max(initial=0))]
+        starts, ends = np.unique(np.hstack([self._mostly_shared(lines, magnitudes > 1), *pasted]), axis=1)
+        sets = shingles(hashes, starts, ends, self.shingle_words).as_sets()
+        names = pa.array(map(xxhash.xxh3_128_digest, sets.to_bytes().to_pylist()), pa.binary())
+        members = Ragged(sets.values.view(np.int64), sets.bounds)
+        return _placed(shard, words, starts, ends, set=names, members=members.to_lists())
+
+    def _runs(self, shard: pa.Table, words: Words, hashes: np.ndarray, is_shared: np.ndarray) -> pa.Table:
+        """The runs of shared shingles that hold a window. Each occurrence of a repeated window lies in one."""
+        starts, ends = true_runs(is_shared)
+        ends = ends + self.shingle_words - 1
+        starts, ends = np.stack([starts, ends])[:, ends - starts >= self.window_words]
+        content = Ragged(hashes.view(np.int64)[ranges(starts, ends - starts)], bounds_of(ends - starts))
+        return _placed(shard, words, starts, ends, hashes=content.to_lists())
+
     def _mostly_shared(self, lines: np.ndarray, is_shared: np.ndarray) -> np.ndarray:
         """The lines that share enough of their shingles to reach the threshold, or are too short to tell."""
         starts, ends, shared_before = lines[:-1], lines[1:], bounds_of(is_shared)

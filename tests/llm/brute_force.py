@@ -91,6 +91,16 @@ def repeated_runs(texts: Iterable[str | None], width: int) -> list[list[tuple[in
     return results
 
 
+def repeated_words(texts: Iterable[Sequence], width: int) -> set[tuple[int, int]]:
+    """The text and place of each word among ``width`` in a row that also stand wholly before these."""
+    earliest, found = {}, set()
+    for number, words in enumerate(texts):
+        for start in range(len(words) - width + 1):
+            if earliest.setdefault(tuple(words[start : start + width]), (number, start + width)) <= (number, start):
+                found.update((number, place) for place in range(start, start + width))
+    return found
+
+
 def without[Content: (str, bytes)](content: Content, spans: Iterable[tuple[int, int]]) -> Content:
     for start, end in sorted(spans, reverse=True):
         content = content[:start] + content[end:]

@@ -55,6 +55,22 @@ def test_pasted_passages_go_and_short_boilerplate_stays(spark):
     assert got[-1][1].startswith(twice)
 
 
+@pytest.mark.parametrize("line_words", [60, 7])
+def test_a_quote_from_a_source_with_near_copies_goes(spark, line_words):
+    source = prose(1, 200).split()
+    near_copy = " ".join([*source[:-1], "changed"])
+    quote = "\n".join(" ".join(source[70:130][start : start + line_words]) for start in range(0, 60, line_words))
+    before, after = prose(2, 70), prose(3, 70)
+    docs = documents(spark, [" ".join(source), near_copy, f"{before} {quote} {after}"])
+    assert by_id(remove_repeated_passages(docs), "kept_text") == [" ".join(source), "", f"{before}  {after}"]
+
+
+def test_a_loop_goes_only_where_a_whole_passage_comes_again(spark):
+    passage, chant = prose(1, 55), " ".join([prose(2, 3)] * 30)
+    docs = documents(spark, [" ".join([passage] * 3), chant])
+    assert by_id(remove_repeated_passages(docs), "kept_text") == [f"{passage} ", chant]
+
+
 def test_copies_of_a_document_go_whole_unless_they_are_short_or_the_same_row(spark):
     text = prose(1, 50, line_words=20)
     docs = identified(spark, [(None, text), (2, text), (2, text), (3, text), (4, "a short one"), (5, "a short one")])
