@@ -3,8 +3,8 @@
 A paragraph is a line with a word; words and shingles are those of ``jaccard``. A passage that was pasted into the
 middle of a line would drown in its surroundings. So shingles are first counted over the corpus, and where shared
 shingles run on for ``min_words`` words, each line's part of that run counts as a paragraph too. So does a run that is
-more frequent than its shared surroundings. The same counts rule out the paragraphs that have too many shingles of their
-own to be similar to any other.
+more frequent than its shared surroundings, and so do runs that only edited words keep apart. The same counts rule out
+the paragraphs that have too many shingles of their own to be similar to any other.
 
 Paragraphs with equal shingle sets are collapsed. The rest get MinHash band keys, those that collide are compared by
 their exact Jaccard similarity (``set_join``), and the verified links are closed into components. The earliest paragraph
@@ -14,6 +14,7 @@ A quote from the middle of other shared text has no paragraph to be similar to.
 also searched for exact repeats, window by window and across line breaks (``verbatim``).
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -163,8 +164,9 @@ class _ParagraphCutter:
         """The lines and pasted passages worth comparing, with their shingle sets and a 128-bit name for each set."""
         line_breaks = np.flatnonzero(words.texts.values == ord("\n"))
         lines = np.union1d(words.bounds, np.searchsorted(words.starts, line_breaks))
-        pasted = [self._pasted(lines, magnitudes > level) for level in range(1, magnitudes.max(initial=0))]
-        starts, ends = np.unique(np.hstack([self._mostly_shared(lines, magnitudes > 1), *pasted]), axis=1)
+        pasted = [self._pasted(words, lines, magnitudes > level) for level in range(1, magnitudes.max(initial=0))]
+        offered = np.hstack([np.stack([lines[:-1], lines[1:]]), *pasted])
+        starts, ends = np.unique(self._mostly_shared(*offered, magnitudes > 1), axis=1)
         sets = shingles(hashes, starts, ends, self.shingle_words).as_sets()
         names = pa.array(map(xxhash.xxh3_128_digest, sets.to_bytes().to_pylist()), pa.binary())
         members = Ragged(sets.values.view(np.int64), sets.bounds)
@@ -178,20 +180,42 @@ class _ParagraphCutter:
         content = Ragged(hashes.view(np.int64)[ranges(starts, ends - starts)], bounds_of(ends - starts))
         return _placed(shard, words, starts, ends, hashes=content.to_lists())
 
-    def _mostly_shared(self, lines: np.ndarray, is_shared: np.ndarray) -> np.ndarray:
-        """The lines that share enough of their shingles to reach the threshold, or are too short to tell."""
-        starts, ends, shared_before = lines[:-1], lines[1:], bounds_of(is_shared)
+    def _mostly_shared(self, starts: np.ndarray, ends: np.ndarray, is_shared: np.ndarray) -> np.ndarray:
+        """The ranges that share enough of their shingles to reach the threshold, or are too short to tell."""
+        shared_before = bounds_of(is_shared)
         count = np.maximum(ends - starts - self.shingle_words + 1, 0)
         shared = shared_before[starts + count] - shared_before[starts]
         return np.stack([starts, ends])[:, shared * self.threshold.denominator >= count * self.threshold.numerator]
 
-    def _pasted(self, lines: np.ndarray, is_shared: np.ndarray) -> np.ndarray:
-        """The long runs of shared shingles, cut at line breaks."""
+    def _pasted(self, words: Words, lines: np.ndarray, is_shared: np.ndarray) -> np.ndarray:
+        """The long runs of shared shingles, unbroken or bridged, cut at line breaks."""
         starts, ends = true_runs(is_shared)
         ends = ends + self.shingle_words - 1
+        starts, ends = np.hstack([np.stack([starts, ends]), *self._bridged(starts, ends, words.text_of(starts))])
         starts, ends = np.stack([starts, ends])[:, ends - starts >= self.min_words]
         first_line = np.searchsorted(lines, starts, side="right") - 1
         counts = np.searchsorted(lines, ends) - first_line
         line = ranges(first_line, counts)
         starts, ends = np.repeat(starts, counts), np.repeat(ends, counts)
         return np.stack([np.maximum(starts, lines[line]), np.minimum(ends, lines[line + 1])])
+
+    def _bridged(self, starts: np.ndarray, ends: np.ndarray, text: np.ndarray) -> Iterator[np.ndarray]:
+        """The stretches that neighbouring runs of a text grow into, across narrow gaps first and then ever wider ones.
+
+        Each side must reach the threshold's share of shared words together with the gap. A stock phrase near a
+        passage thus draws no unrelated words into it. A stretch too short for either of its gaps becomes part of them.
+        """
+        part, whole = self.threshold.as_integer_ratio()
+        unshared_before = bounds_of(np.maximum(starts[1:] - ends[:-1], 0))
+        # Over a range of words, this balance rises exactly if more than the threshold's share of them is in runs.
+        opening, closing = ((whole - part) * places - whole * unshared_before for places in (starts, ends))
+        first, last, reach = np.arange(len(starts)), np.arange(len(starts)), 1
+        while len(first) > 1:
+            left, right = last[:-1], first[1:]
+            gain, loss = closing[last] - opening[first], closing[left] - opening[right]
+            bears_next, bears_previous = ((text[left] == text[right]) & (own >= loss) for own in (gain[:-1], gain[1:]))
+            joins = bears_next & bears_previous & (starts[right] - ends[left] <= reach)
+            stays = np.r_[bears_next, False] | np.r_[False, bears_previous]
+            from_stretch, to_stretch = true_runs(joins)
+            yield np.stack([starts[first[from_stretch]], ends[last[to_stretch]]])
+            first, last, reach = first[stays & np.r_[True, ~joins]], last[stays & np.r_[~joins, True]], 2 * reach

@@ -65,6 +65,32 @@ def test_a_quote_from_a_source_with_near_copies_goes(spark, line_words):
     assert by_id(remove_repeated_passages(docs), "kept_text") == [" ".join(source), "", f"{before}  {after}"]
 
 
+def test_edited_passages_inside_lines_go_if_they_reach_the_threshold(spark):
+    # The words of a passage, and the ranges of them that give way to so many new ones.
+    cases = [
+        (90, [(44, 45, 1)]),
+        (90, [(44, 45, 0)]),
+        (90, [(45, 45, 8)]),
+        (60, [(47, 48, 1)]),
+        (140, [(93, 94, 1), (46, 47, 1)]),
+        (90, [(60, 61, 1), (30, 31, 1)]),
+    ]
+    texts, expected, similar = [], [], []
+    for at, (length, edits) in enumerate(cases):
+        passage = prose(at, length)
+        words = passage.split()
+        for start, end, count in edits:
+            words[start:end] = [f"new{at}x{start + step}" for step in range(count)]
+        copy = " ".join(words)
+        similar.append(bool(brute_force.similar_pairs(list(map(brute_force.shingle_set, [passage, copy])))))
+        before, after = prose(100 + at, 70), f"{prose(200 + at, 4)} {prose(99, 5)} {prose(300 + at, 70)}"
+        source = f"{prose(400 + at, 70)} {passage} {prose(500 + at, 70)}"
+        texts += [source, f"{before} {copy} {after}"]
+        expected += [source, f"{before}  {after}" if similar[-1] else texts[-1]]
+    assert similar == [True] * 5 + [False]
+    assert by_id(remove_repeated_passages(documents(spark, texts)), "kept_text") == expected
+
+
 def test_a_loop_goes_only_where_a_whole_passage_comes_again(spark):
     passage, chant = prose(1, 55), " ".join([prose(2, 3)] * 30)
     docs = documents(spark, [" ".join([passage] * 3), chant])
