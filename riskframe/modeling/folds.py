@@ -14,7 +14,11 @@ from riskframe.operators.ordered import with_row_number
 from riskframe.sources.workspace import materialize
 
 N_FOLDS = 5
-ROWS_PER_FIT_TASK = 8192
+# A tree level over so many rows outweighs the cost of starting its task and merging its histograms.
+ROWS_PER_FIT_TASK = 144_000
+# A small fit still spreads over a few tasks, as long as each has about so many rows.
+_FEW_FIT_TASKS = 4
+_ROWS_PER_SMALL_FIT_TASK = 8192
 
 _DRAW = "_draw"
 
@@ -55,11 +59,12 @@ def in_sample(mart: DataFrame, sample: str) -> DataFrame:
 
 
 def fit_partitions(rows: int) -> int:
-    """The number of tasks in a fit. Each sends a histogram per tree level, which must stay smaller than its rows.
+    """The number of tasks in a fit. Each is started anew and reports back for every tree level, so they are large.
 
     The count depends on the data alone, because MLlib samples by partition: equal rows then give equal models.
     """
-    return math.ceil(rows / ROWS_PER_FIT_TASK)
+    few = min(math.ceil(rows / _ROWS_PER_SMALL_FIT_TASK), _FEW_FIT_TASKS)
+    return max(few, math.ceil(rows / ROWS_PER_FIT_TASK))
 
 
 @dataclass(frozen=True)

@@ -338,6 +338,13 @@ def test_the_tasks_of_a_fit_grow_in_proportion_to_its_rows():
     assert fit_partitions(1) == 1 and fit_partitions(10**9) == pytest.approx(1000 * fit_partitions(10**6), rel=0.01)
 
 
+def test_a_large_fit_has_few_tasks_to_start_and_hear_from_per_tree_level(spark):
+    rows = spark.range(100_000).selectExpr("id AS sk_id_curr", "id % 7 AS x", "int(id % 10 = 0) AS target")
+    training = TrainingSet.prepare(rows, ["x"])
+    assert (training.size, training.rows.rdd.getNumPartitions()) == (100_000, 4)
+    assert fit_partitions(10**7) < 100
+
+
 def test_patience_runs_out_before_a_later_gain():
     assert curves.best_tree_count([0.6, 0.7, 0.7, 0.65, 0.9], patience=2) == 2
     assert curves.best_tree_count([0.6, 0.7, 0.7, 0.75, 0.9], patience=2) == 5
