@@ -13,7 +13,7 @@ from riskframe.features.payments import DUE_DAY, PAID_DAY
 from riskframe.functions.arithmetic import days_past_due, flag
 from riskframe.names import CLIENT, LOAN
 from riskframe.operators.joins import look_up
-from riskframe.operators.skew import hot_groups
+from riskframe.operators.skew import condense_hot_groups, task_count
 
 SOURCES = ("previous_application", "bureau", "installments_payments")
 DECISION_DAY = "days_decision"
@@ -98,18 +98,18 @@ def _merged(entries: DataFrame) -> DataFrame:
 
 
 def _timeline(events: DataFrame, latest: int) -> DataFrame:
-    """One entry per client, day and due day, partitioned by client.
+    """One entry per client, day and due day, partitioned by client into tasks of bounded size.
 
     A client with too many rows for one task is first condensed all over the cluster, to at most ``latest + 1`` entries
     per calendar day: of one day's payments, only the ``latest`` due days can ever be among the client's latest.
     """
-    (large,) = hot_groups(events, [CLIENT])
-    if large:
-        is_large = F.xxhash64(CLIENT).isin(*large)
-        place = F.row_number().over(Window.partitionBy(CLIENT, _DAY).orderBy(F.desc(DUE_DAY)))
-        thinned = _merged(events.where(is_large)).withColumn(DUE_DAY, F.when(place <= latest, F.col(DUE_DAY)))
-        events = events.where(~is_large).unionByName(_merged(thinned))
-    return _merged(events.repartition(CLIENT))
+    place = F.row_number().over(Window.partitionBy(CLIENT, _DAY).orderBy(F.desc(DUE_DAY)))
+
+    def thinned(of_large: DataFrame) -> DataFrame:
+        return _merged(_merged(of_large).withColumn(DUE_DAY, F.when(place <= latest, F.col(DUE_DAY))))
+
+    tasks = task_count(events.sparkSession, events.count())
+    return _merged(condense_hot_groups(events, CLIENT, thinned).repartition(tasks, CLIENT))
 
 
 def _before(day: str) -> WindowSpec:

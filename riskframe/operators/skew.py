@@ -6,7 +6,7 @@ never depend on it, and its size is bounded by ``MAX_SLICES`` however large the
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -82,6 +82,15 @@ def hot_groups(frame: DataFrame, *groupings: Sequence[str]) -> list[HotGroups]:
     return filled
 
 
+def condense_hot_groups(frame: DataFrame, key: str, condense: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Have ``condense`` shrink the groups that are too large for one task, so that ``frame`` can be dealt by key."""
+    (large,) = hot_groups(frame, [key])
+    if not large:
+        return frame
+    is_large = F.xxhash64(key).isin(*large)
+    return frame.where(~is_large).unionByName(condense(frame.where(is_large)))
+
+
 @dataclass(frozen=True)
 class CutPoints:
     """Ascending values that cut a table into slices. ``repeat`` tells that copies of one value fill a slice."""

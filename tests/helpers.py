@@ -1,6 +1,7 @@
 """Building small tables, comparing results, and brute-force versions of the metrics."""
 
 import math
+import uuid
 from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -90,6 +91,23 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def widest_stage(spark: SparkSession, job_group: str) -> int:
+    """The most tasks that any stage of these jobs had."""
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(job_group) for stage in tracker.getJobInfo(job).stageIds]
+    return max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage)
+
+
+def rows_and_widest_stage(frame: DataFrame, *columns: str) -> tuple[list[tuple], int]:
+    """:func:`rows_of`, and the :func:`widest_stage` that computing them took."""
+    context, job_group = frame.sparkSession.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", job_group)
+    try:
+        return rows_of(frame, *columns), widest_stage(frame.sparkSession, job_group)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
 def pairwise_auc(labels: Sequence[int], scores: Sequence[float]) -> float | None:
     """ROC AUC by looking at every pair of a default and a non-default."""
     labels, scores = np.asarray(labels), np.asarray(scores)

@@ -8,7 +8,7 @@ import pytest
 from riskframe.features.backfill import SOURCES, history_at_decisions
 from riskframe.features.roll_rates import roll_rates
 from riskframe.features.sql import POINT_IN_TIME_BACKFILL
-from tests.helpers import assert_same_table, plan_of, rows_of, table_of
+from tests.helpers import assert_same_table, plan_of, rows_and_widest_stage, rows_of, table_of
 
 
 def test_a_move_takes_the_highest_status_of_exactly_its_two_months(spark):
@@ -66,3 +66,12 @@ def test_a_decision_without_history_has_zero_counts_and_no_statistics(spark):
     features = history_at_decisions(previous, *(table_of(spark, name) for name in SOURCES[1:]), latest=1)
     assert rows_of(features) == [(1, 2, -3, 0, 0, None, 0, None, 0, None, None, None)]
     assert features.columns[-1] == "last1_dpd_mean"
+
+
+def test_the_tasks_of_a_backfill_grow_with_the_history(spark, small_slices):
+    previous = table_of(spark, SOURCES[0], [{"sk_id_prev": 1, "sk_id_curr": 2, "days_decision": -3}])
+    days = "-9 AS days_instalment", "-7 AS days_entry_payment"
+    payments = spark.range(24_000).selectExpr("id DIV 4 AS sk_id_curr", *days)
+    features = history_at_decisions(previous, table_of(spark, "bureau"), payments)
+    rows, tasks = rows_and_widest_stage(features, "n_payments", "last6_dpd_mean")
+    assert rows == [(4, 2.0)] and tasks >= 50
