@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.names import CREDIT
+from riskframe.operators.skew import condense_hot_groups, task_count
 
 # Monthly statuses from the mildest: unknown, closed, on time, and ever further behind.
 RISING_STATUSES = ("X", "C", "0", "1", "2", "3", "4", "5")
@@ -19,7 +20,8 @@ def roll_rates(balance: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFr
     needs a state in both of its months, and none in between.
 
     Each report is sent to its own month and to the months whose moves end with it. One aggregate by credit and month
-    then has both ends of every move, with no join and no window over a credit.
+    then has both ends of every move, with no join and no window over a credit. Reports compress so well
+    that one file split can hold tens of millions, so they are first dealt by credit into tasks of bounded size.
     """
     if not horizons or min(horizons) < 1 or len(set(horizons)) < len(horizons):
         raise ValueError(f"horizons must be distinct positive numbers of months, not {list(horizons)}")
@@ -27,7 +29,8 @@ def roll_rates(balance: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFr
     reports = balance.where(F.col("status").isin(*RISING_STATUSES)).dropna(subset=[CREDIT, "months_balance"])
     level = F.array_position(statuses, F.col("status")).cast("int")
     months = (
-        reports.select(CREDIT, "months_balance", level.alias("level"))
+        condense_hot_groups(reports.select(CREDIT, "months_balance", level.alias("level")), CREDIT, _highest_per_month)
+        .repartition(task_count(balance.sparkSession, balance.count()), CREDIT)
         .withColumn("lag", F.explode(F.lit(lags)))
         .groupBy(CREDIT, F.col("months_balance").cast("bigint") - F.col("lag"))
         .agg(*(F.max(F.when(F.col("lag") == lag, F.col("level"))).alias(f"after_{lag}") for lag in lags))
@@ -45,3 +48,7 @@ def roll_rates(balance: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFr
             (F.col("n") / F.sum("n").over(Window.partitionBy("horizon", "start"))).alias("roll_rate"),
         )
     )
+
+
+def _highest_per_month(reports: DataFrame) -> DataFrame:
+    return reports.groupBy(CREDIT, "months_balance").agg(F.max("level").alias("level"))

@@ -75,3 +75,10 @@ def test_the_tasks_of_a_backfill_grow_with_the_history(spark, small_slices):
     features = history_at_decisions(previous, table_of(spark, "bureau"), payments)
     rows, tasks = rows_and_widest_stage(features, "n_payments", "last6_dpd_mean")
     assert rows == [(4, 2.0)] and tasks >= 50
+
+
+def test_the_tasks_of_roll_rates_grow_with_the_reports_and_a_huge_credit_counts_once(spark, small_slices):
+    credit, status = "least(id DIV 2, 6000) AS sk_id_bureau", "IF(id = 23999, '2', '0') AS status"
+    reports = spark.range(24_000).selectExpr(credit, "id % 2 AS months_balance", status)
+    rows, tasks = rows_and_widest_stage(roll_rates(reports), "horizon", "to_status", "n")
+    assert rows == [(1, "0", 6000), (1, "2", 1)] and tasks >= 50
