@@ -7,6 +7,7 @@ from riskframe.features.delinquency import LATE_CODE, SEVERE_CODE, coded_reports
 from riskframe.features.payments import DUE_DAY, PAID_DAY, instalment_aggregates, rank_due_days
 from riskframe.functions.arithmetic import days_past_due, flag
 from riskframe.names import CLIENT, CREDIT, INSTALMENT
+from riskframe.operators.skew import condense_hot_groups, task_count
 from riskframe.sources.buckets import buckets_of
 from riskframe.sources.small_tables import small_table
 from riskframe.sources.versions import KeyedTable
@@ -75,11 +76,14 @@ def _as_day_summaries(payments: DataFrame) -> DataFrame:
     )
 
 
+def _by_due_day(summaries: DataFrame) -> DataFrame:
+    return summaries.groupBy(CLIENT, DUE_DAY).agg(*(merge(name).alias(name) for name, merge in _DAY_SUMMARY.items()))
+
+
 def _latest_per_client(summaries: DataFrame) -> DataFrame:
     """Merge summaries by due day, and keep each client's latest days, at most six, with the features they give."""
-    days = summaries.groupBy(CLIENT, DUE_DAY).agg(*(merge(name).alias(name) for name, merge in _DAY_SUMMARY.items()))
     return (
-        rank_due_days(days)
+        rank_due_days(_by_due_day(summaries))
         .where(F.col("due_rank") <= LATEST_ROWS)
         .groupBy(CLIENT)
         .agg(
@@ -98,7 +102,8 @@ def track_latest_payments(payments: DataFrame, folder: str, every: str | None =
     """Keep each client's lateness over their six latest payments by due day, ties included, current.
 
     A day that has dropped out of the latest can never return, so a client's state is at most six daily summaries. It
-    is stored beside the features and merged by ordinary aggregates, which reduce a large client's rows in every task.
+    is stored beside the features and merged by ordinary aggregates. A batch is dealt by client into tasks of bounded
+    size, after a large client's rows were reduced to one per due day all over the cluster.
     """
     spark = payments.sparkSession
     schema = dict(_latest_per_client(_as_day_summaries(small_table(spark, payments.schema))).dtypes)
@@ -108,6 +113,7 @@ def track_latest_payments(payments: DataFrame, folder: str, every: str | None =
         arrived = _as_day_summaries(batch)
         stored = table.read(before=number, buckets=buckets_of(arrived, CLIENT))
         known = stored.join(arrived.select(CLIENT).distinct(), CLIENT, "left_semi")
-        table.upsert(_latest_per_client(arrived.unionByName(known.select(CLIENT, F.inline("due_days")))), number)
+        days = condense_hot_groups(arrived, CLIENT, _by_due_day).unionByName(known.select(CLIENT, F.inline("due_days")))
+        table.upsert(_latest_per_client(days.repartition(task_count(spark, batch.count()), CLIENT)), number)
 
     return RunningStream((for_each_batch(payments, merge, folder, every),), lambda: table.read().drop("due_days"))
