@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from riskframe.functions.identifiers import quoted, text_literal
 from riskframe.names import IDENTITY_COLUMNS, SAMPLE, TRAIN
 from riskframe.operators.columns import numeric_columns
+from riskframe.session import compilable_stages
+from riskframe.sources.workspace import materialize
 
 # A column whose highest and lowest values are closer than this counts as constant.
 MIN_RANGE = 1e-6
@@ -114,9 +116,10 @@ def pairwise_correlations(frame: DataFrame, columns: Sequence[str], min_range: f
 
 
 def train_correlations(mart: DataFrame) -> DataFrame:
-    """:func:`pairwise_correlations` of a mart's numeric features, on its TRAIN rows."""
+    """:func:`pairwise_correlations` of a mart's numeric features, on its TRAIN rows, computed at once."""
     features = [name for name in numeric_columns(mart) if name not in IDENTITY_COLUMNS]
-    return pairwise_correlations(mart.where(F.col(SAMPLE) == TRAIN), features)
+    with compilable_stages(mart.sparkSession):
+        return materialize(pairwise_correlations(mart.where(F.col(SAMPLE) == TRAIN), features))
 
 
 def _pooled(parts: DataFrame, min_range: float) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from riskframe.plans import marts
+from riskframe.quality import correlations
 from riskframe.session import METHOD_LIMIT_SETTING
 from riskframe.sources.workspace import scratch_tables
 from tests.helpers import session_settings
@@ -30,3 +31,10 @@ def test_marts_are_written_by_methods_that_the_jvm_can_compile(spark, own_limit,
     with scratch_tables(spark) as stage:
         stage(marts.store_mart(spark.range(1), {}, str(tmp_path), []))
     assert limits == [own_limit or "8000"] * 2
+
+
+def test_correlations_are_computed_by_methods_that_the_jvm_can_compile(spark, own_limit, monkeypatch):
+    limits = []
+    monkeypatch.setattr(correlations, "materialize", lambda _: limits.append(spark.conf.get(METHOD_LIMIT_SETTING)))
+    correlations.train_correlations(spark.range(3).selectExpr("id AS x", "-id AS y", "'TRAIN' AS sample"))
+    assert limits == [own_limit or "8000"]
