@@ -126,6 +126,21 @@ def test_leaving_out_an_unused_column_of_many_categories_changes_no_score(mart):
     assert scores_of(fit_model(training, settings, FEATURES), branched) == scores_of(wide, branched)
 
 
+def test_numbers_with_the_same_gaps_share_a_marker_and_give_the_same_scores(mart):
+    further = {"twin": F.expr("gappy + noise"), "apart": F.expr("IF(sk_id_curr % 7 = 0, NULL, gappy)")}
+    wider = mart.withColumns(further)
+    training = TrainingSet.prepare(in_sample(wider, "TRAIN"), [*FEATURES, *further])
+    shared = fit_model(training, SMALL_MODEL)
+    assert shared.encoding.marked == ("gappy", "apart")
+    separate = fit_model(replace(training, encoding=replace(training.encoding, gap_patterns={})), SMALL_MODEL)
+    assert separate.encoding.marked == ("gappy", "twin", "apart")
+    unlike = wider.withColumn("twin", F.col("noise"))
+    assert scores_of(shared, unlike) == scores_of(separate, unlike)
+    assert training.encoding.only(["twin", "apart"]).without_repeated_markers().marked == ("twin", "apart")
+    sampled = fit_model(training, replace(SMALL_MODEL, n_estimators=1, colsample_bytree=0.5))
+    assert sampled.encoding.marked == separate.encoding.marked
+
+
 @pytest.mark.parametrize("features", [["sk_id_curr"], ["strong", "target"], ["sample"], ["weak", "weak"], []])
 def test_ids_and_labels_are_never_features(mart, features):
     with pytest.raises(ValueError, match="features must be"):
