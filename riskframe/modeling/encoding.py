@@ -33,6 +33,9 @@ MISSING_NUMBER = -(2.0**127)
 _LARGEST_NUMBER = 2.0**126
 # What counts as zero, in a feature's unit.
 _NOISE = 1e-9
+# An empty array. Its lambda keeps a projection out of whole-stage code, where all columns would share one method that
+# is too long for the JVM to compile. The columns themselves stay outside the lambda, which Spark interprets.
+_IN_SHORT_METHODS = "filter(array(0F), x -> false)"
 
 
 @dataclass(frozen=True)
@@ -102,13 +105,18 @@ class FeatureEncoding:
         mistyped = [name for name in self.features if (name in texts) != (name in self.categories)]
         if mistyped:
             raise ValueError(f"these features changed between text and number: {', '.join(mistyped)}")
-        floors = ", ".join(f"{_NOISE * self.units.get(name, 1)!r}D" for name in self.features)
-        narrowed = f"""CAST(CASE
-            WHEN x IS NULL OR isnan(x) THEN {MISSING_NUMBER}
-            WHEN abs(x) < array({floors})[at] THEN 0
-            ELSE greatest(least(x, {_LARGEST_NUMBER}), {-_LARGEST_NUMBER})
-            END AS FLOAT)"""
-        return frame.withColumn(VALUES, F.expr(f"transform({self._numbers_sql()}, (x, at) -> {narrowed})"))
+        values = f"array({', '.join(f'CAST({self._value_sql(name)} AS FLOAT)' for name in self.features)})"
+        return frame.withColumn(VALUES, F.expr(f"concat({values}, {_IN_SHORT_METHODS})"))
+
+    def _value_sql(self, feature: str) -> str:
+        if feature in self.categories:
+            return self._number_sql(feature)
+        number = f"CAST({quoted(feature)} AS DOUBLE)"
+        return f"""CASE
+            WHEN {number} IS NULL OR isnan({number}) THEN {MISSING_NUMBER}
+            WHEN abs({number}) < {_NOISE * self.units.get(feature, 1)!r}D THEN 0
+            ELSE greatest(least({number}, {_LARGEST_NUMBER}), {-_LARGEST_NUMBER})
+            END"""
 
     def _numbers_sql(self) -> str:
         return f"array({', '.join(f'CAST({self._number_sql(feature)} AS DOUBLE)' for feature in self.features)})"
